@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.drift import histogram, long_values, psi_from_counts, train_baseline, window_checkpoints
+from riskweave.operators.drift import (
+    histogram,
+    long_values,
+    psi_from_counts,
+    train_baseline,
+    window_checkpoints,
+    window_overlap,
+)
 from riskweave.functions.calendar import FEATURES, with_calendar
 from riskweave.operators.splits import feature_rows
 from riskweave.plans.preparation import ordered_transactions
@@ -154,3 +161,58 @@ DAILY_PSI_SQL = "WITH " + SPLIT_FEATURES_CTE + "," + TRAIN_BINS_CTE + "," + _psi
     "JOIN feats f ON f.TRANSACTION_ID = l.TRANSACTION_ID WHERE l.split = 'drift'",
     "day",
 )
+
+
+def stored_psi_sql(actual: str, keys: list[str], baseline_id: int) -> str:
+    """PSI per (keys, feature) of ``actual`` (keys, feature, value rows) against a stored baseline."""
+    k = "".join(f"{c}, " for c in keys)
+    ak = "".join(f"a.{c}, " for c in keys)
+    gk = "".join(f"g.{c}, " for c in keys)
+    on = "".join(f"a.{c} IS NOT DISTINCT FROM g.{c} AND " for c in keys)
+    return f"""
+actual AS ({actual}),
+base AS (SELECT DISTINCT feature, bins, counts FROM feature_baselines WHERE baseline_id = {baseline_id}),
+grid AS (
+  SELECT feature, (i - 1)::INTEGER AS bin, bins[i] AS lo, bins[i + 1] AS hi, len(bins) - 1 AS nb,
+         counts[i]::DOUBLE / list_sum(counts) AS e, bins[1] AS first_edge, bins[len(bins)] AS last_edge
+  FROM base, range(1, 1000) t(i) WHERE i < len(bins)
+),
+groups AS (
+  SELECT {k}a.feature, count(*) AS n,
+         count(*) FILTER (WHERE a.value IS NOT NULL AND NOT isnan(a.value)
+           AND (a.value < b.bins[1] OR a.value > b.bins[len(b.bins)])) AS n_out_of_range
+  FROM actual a JOIN base b ON b.feature = a.feature GROUP BY {k}a.feature
+),
+cells AS (
+  SELECT {gk}g.feature, g.n, g.n_out_of_range, c.bin, c.e,
+         (SELECT count(*) FROM actual a WHERE {on}a.feature = g.feature AND a.value >= c.lo
+            AND (a.value < c.hi OR (c.bin = c.nb - 1 AND a.value = c.hi)))::DOUBLE / greatest(g.n, 1) AS a
+  FROM groups g JOIN grid c ON c.feature = g.feature
+)
+SELECT {k}feature, sum((a - e) * ln((a + 1e-6) / (e + 1e-6))) AS psi, any_value(n) AS n,
+       any_value(n_out_of_range) AS n_out_of_range
+FROM cells GROUP BY {k}feature
+"""
+
+
+
+PSI_STORED_BASELINE_SQL = "WITH " + SPLIT_FEATURES_CTE + "," + stored_psi_sql(
+    "SELECT feature, value FROM long WHERE split = 'drift'", [], 43
+)
+
+ROLLING_PSI_SQL = "WITH " + SPLIT_FEATURES_CTE + "," + TRAIN_BINS_CTE + """,
+drift_num AS (
+  SELECT *, row_number() OVER (ORDER BY TX_DATETIME, TRANSACTION_ID) AS rn, count(*) OVER () AS n_rec
+  FROM feats WHERE split = 'drift'
+),
+checkpoints AS (
+  SELECT DISTINCT c FROM drift_num, range(10, 100000000, 10) t(c) WHERE c <= n_rec AND c >= rn AND c - 19 <= rn
+),
+windowed AS (
+  SELECT p.c AS checkpoint, w.* FROM checkpoints p JOIN drift_num w ON w.rn BETWEEN greatest(1, p.c - 19) AND p.c
+),""" + _psi_sql(
+    "SELECT checkpoint, feature, value FROM (SELECT checkpoint, TX_AMOUNT, TX_TIME_SECONDS, TX_HOUR, TX_DAY, "
+    "TX_DAYOFWEEK, TX_MONTH, TX_IS_WEEKEND FROM windowed) UNPIVOT INCLUDE NULLS (value FOR feature IN "
+    "(TX_AMOUNT, TX_TIME_SECONDS, TX_HOUR, TX_DAY, TX_DAYOFWEEK, TX_MONTH, TX_IS_WEEKEND))",
+    "checkpoint",
+)

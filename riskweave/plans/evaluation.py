@@ -188,24 +188,25 @@ SELECT run_id, best_trial, best_cv_auc FROM best
 """
 
 
-def _curve_sql(where: str, keys: str) -> str:
+def _curve_sql(where: str, keys: str, prefix: str = "") -> str:
+    p = prefix
     return f"""
-per_score AS (
+{p}per_score AS (
   SELECT {keys}, fraud_probability AS s, count(*) FILTER (WHERE TX_FRAUD = 1) AS pos,
          count(*) FILTER (WHERE TX_FRAUD = 0) AS neg
   FROM scored WHERE {where} GROUP BY {keys}, fraud_probability
 ),
-curve AS (
+{p}curve AS (
   SELECT {keys}, s AS threshold,
     sum(pos) OVER (PARTITION BY {keys} ORDER BY s DESC ROWS UNBOUNDED PRECEDING)::BIGINT AS tp,
     sum(neg) OVER (PARTITION BY {keys} ORDER BY s DESC ROWS UNBOUNDED PRECEDING)::BIGINT AS fp,
     sum(pos) OVER (PARTITION BY {keys}) AS positives
-  FROM per_score
+  FROM {p}per_score
 ),
-metrics AS (
-  SELECT *, tp / (tp + fp) AS precision, CASE WHEN positives > 0 THEN tp / positives END AS recall FROM curve
+{p}metrics AS (
+  SELECT *, tp / (tp + fp) AS precision, CASE WHEN positives > 0 THEN tp / positives END AS recall FROM {p}curve
 ),
-scored_curve AS (SELECT *, 2 * precision * recall / (precision + recall + 1e-8) AS f1 FROM metrics)
+{p}scored_curve AS (SELECT *, 2 * precision * recall / (precision + recall + 1e-8) AS f1 FROM {p}metrics)
 """
 
 
@@ -247,11 +248,11 @@ SELECT run_id, split, decision_threshold, tp, fp, fn, tn, precision, recall,
 FROM m
 """
 
-RUN_TEST_REPORT_SQL = "WITH " + SCORED_CTE + "," + TRIAL_AUC_CTE + "," + _curve_sql("split = 'test'", "run_id") + """,
+RUN_TEST_REPORT_SQL = "WITH " + SCORED_CTE + "," + TRIAL_AUC_CTE + "," + _curve_sql("split = 'test'", "run_id", "t_") + """,
 chosen AS (
   SELECT run_id, arg_max(threshold, (f1, -threshold)) AS decision_threshold, max(f1) AS test_f1,
          arg_max(precision, (f1, -threshold)) AS test_precision, arg_max(recall, (f1, -threshold)) AS test_recall
-  FROM scored_curve WHERE positives > 0 GROUP BY run_id
+  FROM t_scored_curve WHERE positives > 0 GROUP BY run_id
 )
 SELECT c.run_id, b.best_cv_auc, c.decision_threshold, c.test_f1, c.test_precision, c.test_recall
 FROM chosen c LEFT JOIN best b ON b.run_id = c.run_id

@@ -169,3 +169,7 @@ FROM grid g LEFT JOIN long l ON l.feature = g.feature AND NOT isnan(l.value)
   AND l.value >= g.lo AND (l.value < g.hi OR (g.bin = g.nb - 1 AND l.value = g.hi))
 GROUP BY g.feature, g.bin, g.lo, g.hi
 """
+
+BASELINE_STORE_SQL = """
+SELECT DISTINCT baseline_id, feature, mean, std, quantiles, bins, counts FROM feature_baselines
+"""

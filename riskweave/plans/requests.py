@@ -9,7 +9,7 @@ from riskweave.functions.calendar import FEATURES
 from riskweave.functions.request_body import validate
 from riskweave.operators.drift import histogram, long_values, psi_from_counts
 from riskweave.operators.ranking import join_on_keys, running_totals
-from riskweave.plans.drift import checked_baseline, rolling_from_records
+from riskweave.plans.drift import checked_baseline, rolling_from_records, stored_psi_sql
 from riskweave.sources.tables import load_table
 
 REQUEST_ORDER = ["received_at", "request_id"]
@@ -84,3 +84,109 @@ def request_daily_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43)
     valid = valid_requests(spark, data_dir).withColumn("day", F.to_date("received_at"))
     counts = histogram(long_values(valid, ["day"]), baseline, ["day"])
     return psi_from_counts(counts, baseline, ["day"]).select("day", "feature", "psi", "n", "n_out_of_range")
+
+
+# Reference SQL (DuckDB).  Validation uses DuckDB's JSON type inspection; the
+# drift queries bin window values against the stored baseline directly.
+_FIELD_TYPES = [
+    ("TX_AMOUNT", "DOUBLE"), ("TX_TIME_SECONDS", "BIGINT"), ("TX_HOUR", "INTEGER"), ("TX_DAY", "INTEGER"),
+    ("TX_DAYOFWEEK", "INTEGER"), ("TX_MONTH", "INTEGER"), ("TX_IS_WEEKEND", "INTEGER"),
+]
+
+
+def _field_sql(name: str, sql_type: str) -> tuple[str, str]:
+    t = f"json_type(payload, '$.{name}')"
+    txt = f"try_cast(json_extract_string(payload, '$.{name}') AS DECIMAL(38,9))"
+    if sql_type == "DOUBLE":
+        v = (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(payload, '$.{name}')::DOUBLE "
+             f"WHEN {t} = 'VARCHAR' AND {txt} IS NOT NULL THEN try_cast(json_extract_string(payload, '$.{name}') AS DOUBLE) END")
+    else:
+        num = f"try_cast(json_extract(payload, '$.{name}')::VARCHAR AS DECIMAL(38,9))"
+        d = (f"(CASE WHEN {t} = 'BOOLEAN' THEN CASE WHEN json_extract(payload, '$.{name}')::VARCHAR = 'true' THEN 1 ELSE 0 END "
+             f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {num} WHEN {t} = 'VARCHAR' THEN {txt} END)")
+        v = f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {sql_type}) END"
+    cols = f"CASE WHEN is_obj THEN {t} END AS {name}_t, CASE WHEN is_obj THEN {v} END AS {name}_v"
+    err = (f"CASE WHEN {name}_t IS NULL THEN '{name}:missing' WHEN {name}_t = 'NULL' THEN '{name}:null' "
+           f"WHEN {name}_v IS NULL THEN '{name}:type' END")
+    return cols, err
+
+
+_FIELDS = [_field_sql(n, t) for n, t in _FIELD_TYPES]
+
+VALIDATED_CTE = f"""
+r0 AS (
+  SELECT request_id, received_at, terminal_id,
+         CASE WHEN coalesce(json_valid(payload), false) THEN payload ELSE 'null' END AS payload
+  FROM score_requests
+),
+r AS (SELECT *, json_type(payload) = 'OBJECT' AS is_obj FROM r0),
+f AS (SELECT *, {", ".join(c for c, _ in _FIELDS)} FROM r),
+e AS (
+  SELECT *, CASE WHEN is_obj THEN list_filter([{", ".join(e for _, e in _FIELDS)}], lambda x: x IS NOT NULL)
+         ELSE ['body'] END AS errors
+  FROM f
+),
+validated AS (
+  SELECT request_id, received_at, terminal_id, len(errors) = 0 AS valid, errors,
+         {", ".join(f"CASE WHEN len(errors) = 0 THEN {n}_v END AS {n}" for n, _ in _FIELD_TYPES)}
+  FROM e
+)
+"""
+
+VALIDATE_REQUESTS_SQL = "WITH " + VALIDATED_CTE + """
+SELECT request_id, received_at, valid, errors, TX_AMOUNT, TX_TIME_SECONDS, TX_HOUR, TX_DAY, TX_DAYOFWEEK,
+       TX_MONTH, TX_IS_WEEKEND FROM validated
+"""
+
+REQUEST_REJECTION_SUMMARY_SQL = "WITH " + VALIDATED_CTE + """
+SELECT code, count(*) AS n_requests
+FROM (SELECT request_id, unnest(list_distinct(errors)) AS code, row_number() OVER () AS rid FROM validated WHERE NOT valid)
+GROUP BY code
+"""
+
+
+def _long_valid(extra: str) -> str:
+    cols = ", ".join(f"{n}::DOUBLE AS {n}" for n, _ in _FIELD_TYPES)
+    names = ", ".join(n for n, _ in _FIELD_TYPES)
+    return (f"SELECT * FROM (SELECT {extra}, {cols} FROM numbered) "
+            f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({names}))")
+
+
+def _rolling_requests_sql(partition: str, keys: list[str]) -> str:
+    part = f"PARTITION BY {partition} " if partition else ""
+    key_sel = "".join(f"{c}, " for c in keys)
+    numbered = f"""
+numbered AS (
+  SELECT *, row_number() OVER ({part}ORDER BY received_at, request_id) AS rn,
+         count(*) OVER ({part.strip()}) AS n_rec
+  FROM valid
+),
+checkpoints AS (SELECT DISTINCT {key_sel}c FROM numbered, range(10, 100000000, 10) t(c) WHERE c <= n_rec AND c >= rn AND c - 19 <= rn),
+windowed AS (
+  SELECT {"".join(f"p.{c}, " for c in keys)}p.c AS checkpoint, w.* EXCLUDE ({", ".join(keys + ["rn", "n_rec"]) if keys else "rn, n_rec"})
+  FROM checkpoints p JOIN numbered w ON {"".join(f"w.{c} = p.{c} AND " for c in keys)}w.rn BETWEEN greatest(1, p.c - 19) AND p.c
+)
+"""
+    names = ", ".join(n for n, _ in _FIELD_TYPES)
+    cols = ", ".join(f"{n}::DOUBLE AS {n}" for n, _ in _FIELD_TYPES)
+    actual = (f"SELECT * FROM (SELECT {key_sel}checkpoint, {cols} FROM windowed) "
+              f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({names}))")
+    return numbered + "," + stored_psi_sql(actual, keys + ["checkpoint"], 43)
+
+
+REQUEST_ROLLING_PSI_SQL = (
+    "WITH " + VALIDATED_CTE + ", valid AS (SELECT * FROM validated WHERE valid),"
+    + _rolling_requests_sql("", []).replace(
+        "SELECT checkpoint, feature, sum(", "SELECT checkpoint, feature, sum("
+    )
+)
+
+ROLLING_PSI_BY_TERMINAL_SQL = (
+    "WITH " + VALIDATED_CTE + ", valid AS (SELECT * FROM validated WHERE valid AND terminal_id IS NOT NULL),"
+    + _rolling_requests_sql("terminal_id", ["terminal_id"])
+)
+
+REQUEST_DAILY_PSI_SQL = "WITH " + VALIDATED_CTE + """,
+numbered AS (SELECT received_at::DATE AS day, * FROM validated WHERE valid),""" + stored_psi_sql(
+    _long_valid("day"), ["day"], 43
+)
