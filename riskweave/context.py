@@ -45,3 +45,30 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def target_partitions(spark: SparkSession) -> int:
     """Partition count for explicit range exchanges: the session's shuffle setting."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (the stateful drift function) need it;
+    the archive is written once per application under the shared folder.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_path(spark, "pyfiles").removeprefix("file:")
+    archive = os.path.join(target, "riskweave.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("riskweave", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
