@@ -37,57 +37,51 @@ def _kind(value: Column) -> Column:
     return F.when(t.startswith("DECIMAL"), F.lit("NUMBER")).when(t.isin(*NUMBER_TYPES), F.lit("NUMBER")).otherwise(t)
 
 
-def _parsed_number(value: Column, kind: Column) -> Column:
+def _number(value: Column, kind: Column) -> Column:
     """The value as a wide decimal when it is a JSON number or numeric text, else null."""
-    as_text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(kind == "NUMBER", F.try_variant_get(value, "$", WIDE_DECIMAL))
-        .when(kind == "STRING", as_text.try_cast(WIDE_DECIMAL))
+    return F.when(kind == "NUMBER", F.try_variant_get(value, "$", WIDE_DECIMAL)).when(
+        kind == "STRING", F.try_variant_get(value, "$", "string").try_cast(WIDE_DECIMAL)
     )
 
 
-def _integer_check(v: Column, name: str, sql_type: str) -> tuple[Column, Column]:
-    value = F.variant_get(v, f"$.{name}", "variant")
-    kind = _kind(value)
-    number = _parsed_number(value, kind)
-    whole = number.isNotNull() & (number == F.floor(number))
-    as_int = F.when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), 1).otherwise(0)).when(
-        whole, number.try_cast(sql_type)
-    )
-    error = (
-        F.when(value.isNull(), F.lit(f"{name}:missing"))
-        .when(F.is_variant_null(value), F.lit(f"{name}:null"))
-        .when(as_int.isNull(), F.lit(f"{name}:type"))
-    )
-    return as_int.cast(sql_type), error
-
-
-def _amount_check(v: Column) -> tuple[Column, Column]:
-    value = F.variant_get(v, f"$.{AMOUNT}", "variant")
-    kind = _kind(value)
-    number = _parsed_number(value, kind)
-    as_double = F.when(kind == "NUMBER", F.try_variant_get(value, "$", "double")).when(
-        (kind == "STRING") & number.isNotNull(), F.try_variant_get(value, "$", "string").try_cast("double")
-    )
-    error = (
-        F.when(value.isNull(), F.lit(f"{AMOUNT}:missing"))
-        .when(F.is_variant_null(value), F.lit(f"{AMOUNT}:null"))
-        .when(as_double.isNull(), F.lit(f"{AMOUNT}:type"))
-    )
-    return as_double, error
-
-
 def validate(requests: DataFrame, payload: str = "payload") -> DataFrame:
-    """Append ``valid``, ``errors`` and the seven typed fields (null unless valid)."""
-    parsed = requests.withColumn("_body", F.try_parse_json(F.col(payload)))
-    v = F.col("_body")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    amount, amount_err = _amount_check(v)
-    checks = {AMOUNT: (amount, amount_err)}
-    for name, sql_type in INTEGER_FIELDS.items():
-        checks[name] = _integer_check(v, name, sql_type)
-    field_errors = F.array_compact(F.array(*[checks[f][1] for f in FEATURES]))
-    errors = F.when(is_object, field_errors).otherwise(F.array(F.lit("body")))
-    out = parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-    typed = {f: F.when(F.col("valid"), checks[f][0]) for f in FEATURES}
-    return out.withColumns(typed).drop("_body")
+    """Append ``valid``, ``errors`` and the seven typed fields (null unless valid).
+
+    The work is staged in projections -- parse once, extract each field once,
+    classify it once -- so every expression stays small and is shared.
+    """
+    body = requests.withColumn("_body", F.try_parse_json(F.col(payload)))
+    body = body.withColumn("_object", F.col("_body").isNotNull() & F.schema_of_variant("_body").startswith("OBJECT"))
+    fields = body.withColumns({f"_v_{f}": F.variant_get("_body", f"$.{f}", "variant") for f in FEATURES})
+    kinds = fields.withColumns({f"_k_{f}": _kind(F.col(f"_v_{f}")) for f in FEATURES})
+    numbers = kinds.withColumns({f"_n_{f}": _number(F.col(f"_v_{f}"), F.col(f"_k_{f}")) for f in FEATURES})
+
+    typed = {}
+    for f in FEATURES:
+        v, k, n = F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_n_{f}")
+        if f == AMOUNT:
+            typed[f"_t_{f}"] = F.when(k == "NUMBER", F.try_variant_get(v, "$", "double")).when(
+                (k == "STRING") & n.isNotNull(), F.try_variant_get(v, "$", "string").try_cast("double")
+            )
+        else:
+            sql_type = INTEGER_FIELDS[f]
+            typed[f"_t_{f}"] = F.when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1).otherwise(0)).when(
+                n.isNotNull() & (n == F.floor(n)), n.try_cast(sql_type)
+            ).cast(sql_type)
+    converted = numbers.withColumns(typed)
+
+    def error(f: str) -> Column:
+        v, t = F.col(f"_v_{f}"), F.col(f"_t_{f}")
+        return (
+            F.when(v.isNull(), F.lit(f"{f}:missing"))
+            .when(F.is_variant_null(v), F.lit(f"{f}:null"))
+            .when(t.isNull(), F.lit(f"{f}:type"))
+        )
+
+    errors = F.when(F.col("_object"), F.array_compact(F.array(*[error(f) for f in FEATURES]))).otherwise(
+        F.array(F.lit("body"))
+    )
+    out = converted.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    out = out.withColumns({f: F.when(F.col("valid"), F.col(f"_t_{f}")) for f in FEATURES})
+    helpers = ["_body", "_object"] + [f"_{p}_{f}" for p in "vknt" for f in FEATURES]
+    return out.drop(*helpers)

@@ -200,6 +200,7 @@ def running_totals(
     inclusive: bool = True,
     rows_per_bucket: int = 1 << 20,
     broadcast_offsets: bool = True,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Append running sums of ``sum_cols`` in order within each group.
 
@@ -211,7 +212,7 @@ def running_totals(
     group_cols = list(group_cols)
     idx, bucket = "_rt_idx", "_rt_bucket"
     numbered = with_position(
-        df, order_cols, group_cols, out=idx, broadcast_offsets=broadcast_offsets
+        df, order_cols, group_cols, out=idx, broadcast_offsets=broadcast_offsets, sample_from=sample_from
     ).withColumn(bucket, F.floor(F.col(idx) / F.lit(rows_per_bucket)).cast("long"))
 
     w = Window.partitionBy(*group_cols, bucket).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)

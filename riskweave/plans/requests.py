@@ -45,7 +45,10 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def numbered_copies(valid: DataFrame, group_cols: list[str] | None = None, broadcast_offsets: bool = True) -> DataFrame:
+def numbered_copies(
+    valid: DataFrame, group_cols: list[str] | None = None, broadcast_offsets: bool = True,
+    key_sample: DataFrame | None = None,
+) -> DataFrame:
     """Distinct valid requests with ``copies`` (retries of the same row) and ``first``, the
     number from 1 of the first copy in (received_at, request_id) order, plus ``n_records``.
 
@@ -56,17 +59,23 @@ def numbered_copies(valid: DataFrame, group_cols: list[str] | None = None, broad
     collapsed = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
     cum = running_totals(
         collapsed, REQUEST_ORDER, ["copies"], group_cols, prefix="_before_", inclusive=False,
-        broadcast_offsets=broadcast_offsets,
+        broadcast_offsets=broadcast_offsets, sample_from=key_sample,
     )
     totals = collapsed.groupBy(*group_cols).agg(F.sum("copies").alias("n_records"))
     joined = join_on_keys(cum, totals, group_cols, broadcast=broadcast_offsets)
     return joined.withColumn("first", F.col("_before_copies") + 1).drop("_before_copies")
 
 
+def request_keys(spark: SparkSession, data_dir: str, group_cols: list[str] | None = None) -> DataFrame:
+    """Ordering keys of the raw request log: a cheap scan to draw rank buckets from."""
+    cols = [*(group_cols or []), *REQUEST_ORDER]
+    return load_table(spark, data_dir, "score_requests").select(*cols).dropna()
+
+
 def request_rolling_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43) -> DataFrame:
     """Rolling request drift in batch: PSI over the last 20 valid requests at every 10th."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
-    records = numbered_copies(valid_requests(spark, data_dir).drop("terminal_id"))
+    records = numbered_copies(valid_requests(spark, data_dir).drop("terminal_id"), key_sample=request_keys(spark, data_dir))
     return rolling_from_records(records, baseline, "first", "n_records", copies="copies")
 
 
@@ -74,7 +83,9 @@ def rolling_psi_by_terminal(spark: SparkSession, data_dir: str, baseline_id: int
     """Rolling request drift with a separate count window per sending terminal."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
     valid = valid_requests(spark, data_dir).filter(F.col("terminal_id").isNotNull())
-    records = numbered_copies(valid, ["terminal_id"], broadcast_offsets=False)
+    records = numbered_copies(
+        valid, ["terminal_id"], broadcast_offsets=False, key_sample=request_keys(spark, data_dir, ["terminal_id"])
+    )
     return rolling_from_records(records, baseline, "first", "n_records", copies="copies", group_cols=["terminal_id"])
 
 

@@ -41,7 +41,7 @@ def fit_test_parts(sample: DataFrame, test_share: float = TEST_SHARE, seed: int
 
 
 def parts_from(train: DataFrame, seed: int = SEED, keys: DataFrame | None = None) -> DataFrame:
-    return fit_test_parts(sample_rows(train, seed=seed, keys=keys), seed=seed)
+    return fit_test_parts(sample_rows(train, seed=seed, keys=keys), seed=seed, keys=keys)
 
 
 def training_parts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -63,7 +63,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Balanced stratified folds over the fit rows (five for trees, three for the network)."""
     fit = training_parts(spark, data_dir).filter(F.col("part") == "fit")
-    return stratified_folds(fit, k).select("TRANSACTION_ID", "TX_FRAUD", "fold")
+    return stratified_folds(fit, k, key_sample=key_sample(spark, data_dir)).select("TRANSACTION_ID", "TX_FRAUD", "fold")
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
