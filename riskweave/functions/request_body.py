@@ -84,4 +84,8 @@ def validate(requests: DataFrame, payload: str = "payload") -> DataFrame:
     out = converted.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     out = out.withColumns({f: F.when(F.col("valid"), F.col(f"_t_{f}")) for f in FEATURES})
     helpers = ["_body", "_object"] + [f"_{p}_{f}" for p in "vknt" for f in FEATURES]
-    return out.drop(*helpers)
+    out = out.drop(*helpers)
+    # Emit the rows through a one-row ``inline``: later filters on ``valid`` or
+    # the typed fields then stay above it instead of being pushed down and
+    # re-expanded into the whole parse tree.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.context import shared_dir
 from riskweave.functions.calendar import FEATURES
 from riskweave.functions.request_body import validate
 from riskweave.operators.drift import histogram, long_values, psi_from_counts
@@ -45,18 +46,34 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def valid_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid requests with ``copies``, the number of identical rows (retries) of each.
+
+    Retries are exact repeats of the raw row, so the raw log is collapsed
+    first -- a plain aggregate on raw columns whose partial step runs before
+    the shuffle -- and each distinct body is parsed and validated once.
+    """
+    raw = load_table(spark, data_dir, "score_requests")
+    collapsed = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return validate(collapsed).filter(F.col("valid")).select(
+        "request_id", "received_at", "terminal_id", "copies", *FEATURES
+    )
+
+
 def numbered_copies(
-    valid: DataFrame, group_cols: list[str] | None = None, broadcast_offsets: bool = True,
+    copies: DataFrame, group_cols: list[str] | None = None, broadcast_offsets: bool = True,
     key_sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct valid requests with ``copies`` (retries of the same row) and ``first``, the
-    number from 1 of the first copy in (received_at, request_id) order, plus ``n_records``.
+    """Add ``first``, the number from 1 (within the group, in (received_at, request_id)
+    order) of each distinct request's first copy, and ``n_records``, all copies in the group.
 
-    Retries are exact repeats, so they are collapsed before ranking: a request
-    retried a million times costs one row, not a million, in the ranking.
+    A request retried a million times costs one row, not a million, in the
+    ranking.  The table feeds several branches (ranking, bucket totals, record
+    counts), so it is checkpointed once rather than recomputed by each.
     """
     group_cols = list(group_cols or [])
-    collapsed = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
+    shared_dir(copies.sparkSession)
+    collapsed = copies.checkpoint()
     cum = running_totals(
         collapsed, REQUEST_ORDER, ["copies"], group_cols, prefix="_before_", inclusive=False,
         broadcast_offsets=broadcast_offsets, sample_from=key_sample,
@@ -75,14 +92,14 @@ def request_keys(spark: SparkSession, data_dir: str, group_cols: list[str] | Non
 def request_rolling_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43) -> DataFrame:
     """Rolling request drift in batch: PSI over the last 20 valid requests at every 10th."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
-    records = numbered_copies(valid_requests(spark, data_dir).drop("terminal_id"), key_sample=request_keys(spark, data_dir))
+    records = numbered_copies(valid_copies(spark, data_dir).drop("terminal_id"), key_sample=request_keys(spark, data_dir))
     return rolling_from_records(records, baseline, "first", "n_records", copies="copies")
 
 
 def rolling_psi_by_terminal(spark: SparkSession, data_dir: str, baseline_id: int = 43) -> DataFrame:
     """Rolling request drift with a separate count window per sending terminal."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
-    valid = valid_requests(spark, data_dir).filter(F.col("terminal_id").isNotNull())
+    valid = valid_copies(spark, data_dir).filter(F.col("terminal_id").isNotNull())
     records = numbered_copies(
         valid, ["terminal_id"], broadcast_offsets=False, key_sample=request_keys(spark, data_dir, ["terminal_id"])
     )
