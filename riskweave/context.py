@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,17 +55,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
-    Jobs that run Python on executors (the stateful drift function) need it;
-    the archive is written once per application under the shared folder.
+    Jobs that run Python on executors need it.  The archive is built once per
+    application in a temporary file of the driver, and Spark hands it to the
+    executors, so no shared folder has to be reachable by plain file calls.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_path(spark, "pyfiles").removeprefix("file:")
-    archive = os.path.join(target, "riskweave.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="riskweave-code-"), "riskweave.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
@@ -72,3 +72,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("riskweave", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    What follows starts from files that every executor can reach, so a lost
+    executor costs no recomputation of what came before.
+    """
+    path = f"{new_work_path(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow written table for broadcast when its counted rows allow it.
+
+    A larger one is returned as it is and joins by a shuffle.
+    """
+    return broadcast(df) if df.count() <= most_rows else df
