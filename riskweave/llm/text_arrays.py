@@ -52,24 +52,30 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) ->
         row += len(chunk)
 
 
-def word_bounds(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(in_word: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of word bytes, and for each text the number of words before it.
 
-    in_word marks the bytes that belong to words; no word crosses two texts.
+    in_word marks the bytes that belong to words.  No word crosses two texts, or
+    one of the positions in cuts.
     """
+    limits = offsets if cuts is None else np.concatenate([offsets, cuts])
+    limits = limits[(limits > 0) & (limits < len(in_word))]
     begins = in_word.copy()
     begins[1:] &= ~in_word[:-1]
-    inner = offsets[1:-1]
-    inner = inner[inner < len(in_word)]
-    begins[inner] |= in_word[inner]
+    begins[limits] |= in_word[limits]
     ends = in_word.copy()
     ends[:-1] &= ~in_word[1:]
-    inner = inner[inner > 0]
-    ends[inner - 1] |= in_word[inner - 1]
+    ends[limits - 1] |= in_word[limits - 1]
     starts = np.flatnonzero(begins)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... (count of them) for every pair, one after another."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers.get(base, ())) < n:
         room = max(n, 1 << 16)
