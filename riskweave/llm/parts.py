@@ -48,6 +48,15 @@ def key_rows(part: int, keys: np.ndarray, several: np.ndarray, buckets: int) ->
     )
 
 
+def keys_of_part(key: tuple, found: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.Table:
+    """Key rows of a part from the distinct keys and counts of each slice of its texts."""
+    keys, slices = np.unique(np.concatenate([np.empty(0, np.uint64), *(k for k, _ in found)]), return_counts=True)
+    several = slices > 1
+    for own, counts in found:
+        several[np.searchsorted(keys, own[counts > 1])] = True
+    return key_rows(key[0].as_py(), keys, several, buckets)
+
+
 def _shared(rows: pa.Table) -> pa.Table:
     keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]]
     several = [np.unpackbits(np.frombuffer(s.as_py(), np.uint8), count=len(k)) for s, k in zip(rows["several"], keys)]
@@ -83,9 +92,3 @@ class KeySet:
             at = np.minimum(np.searchsorted(self._keys, values[likely]), len(self._keys) - 1)
             found[likely] = self._keys[at] == values[likely]
         return found
-
-
-def distinct_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct keys, and which of them occur more than once."""
-    found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
-    return found, counts > 1

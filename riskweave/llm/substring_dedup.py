@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import ship_package
-from riskweave.llm.parts import KEYS_SCHEMA, KeySet, dealt, distinct_keys, key_rows, shared_keys
+from riskweave.llm.parts import KEYS_SCHEMA, KeySet, dealt, keys_of_part, shared_keys
 from riskweave.llm.text_arrays import WHITE_SPACE, RangeHash, text_slices, word_bounds
 
 #: Difference covers by period: any two numbers modulo the period are differences of two entries.
@@ -70,7 +70,7 @@ def remove_repeated_runs(docs: DataFrame, words: int = 35, id_column: str = "doc
 
     def anchor_keys(key: tuple, rows: pa.Table) -> pa.Table:
         found = [np.unique(anchors(WordRuns(data, offsets))[1], return_counts=True) for _, data, offsets in text_slices(rows["text"])]
-        return _keys_of(key, found, parts)
+        return keys_of_part(key, found, parts)
 
     def window_keys(key: tuple, rows: pa.Table, repeated: pa.Table) -> pa.Table:
         known, found = KeySet(repeated), []
@@ -80,7 +80,7 @@ def remove_repeated_runs(docs: DataFrame, words: int = 35, id_column: str = "doc
             near = runs.marked(at[known.holds(codes)], 1 - period, 1)
             windows = runs.inside(words)
             found.append(np.unique(runs.hashes(windows[near[windows]], words), return_counts=True))
-        return _keys_of(key, found, parts)
+        return keys_of_part(key, found, parts)
 
     def keep(key: tuple, rows: pa.Table, repeated: pa.Table) -> pa.Table:
         known, totals, removed, kept = KeySet(repeated), [], [], []
@@ -107,14 +107,6 @@ def remove_repeated_runs(docs: DataFrame, words: int = 35, id_column: str = "doc
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _keys_of(key: tuple, found: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.Table:
-    """Key rows of a part from the distinct keys and counts of its slices."""
-    keys, several = distinct_keys([k for k, _ in found])
-    for own, counts in found:
-        several[np.searchsorted(keys, own[counts > 1])] = True
-    return key_rows(key[0].as_py(), keys, several, buckets)
-
-
 def repeated_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document belong to long repeated runs, with a digest of the rest."""
     cleaned = remove_repeated_runs(spark.read.parquet(f"{data_dir}/documents.parquet"))

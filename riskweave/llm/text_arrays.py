@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once inside a task; a longer text is one slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -112,3 +112,7 @@ class RangeHash:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal ranges have equal hashes wherever they stand."""
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(np.uint64))
+
+    def sliding(self, size: int) -> np.ndarray:
+        """Hashes of all ranges of one size, by their start."""
+        return mix((self._sums[size:] - self._sums[:-size]) * self._back[: len(self._sums) - size] + np.uint64(size))
