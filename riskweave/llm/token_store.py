@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import ship_package, target_partitions, written
-from riskweave.llm.text_arrays import WHITE_SPACE, RangeHash, spread, text_slices, word_bounds
+from riskweave.llm.text_arrays import WHITE_SPACE, RangeHash, text_slices, word_bounds
+from riskweave.llm.word_table import WordTable
 
 #: Bits between two entries of a rank directory.
 RANK_STEP = 512
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 2_000_000
 
 STORE_SCHEMA = (
     "part int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
@@ -89,7 +91,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[int, tuple[int, ...]] = {}
+        self._known = WordTable()
         self._stops = np.zeros(256, dtype=bool)
         self._stops[list(b".,")] = True
         self._plain = np.zeros(256, dtype=bool)
@@ -101,18 +103,23 @@ class WordEncoder:
         starts, ends, before = word_bounds(~WHITE_SPACE[data], offsets, cuts)
         distinct, first, which = np.unique(RangeHash.of_bytes(data).hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self._known]
-        raw = data.tobytes()
-        words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-        for i, encoded in zip(new, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[distinct[i]] = tuple(encoded.ids)
-        ids = [self._known[h] for h in distinct]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))
-        in_text = counts[which]
-        return flat[spread((np.cumsum(counts) - counts)[which], in_text)], np.append(0, np.cumsum(in_text))[before]
+            self._known = WordTable()
+        new = self._known.missing(distinct)
+        if len(new):
+            raw = data.tobytes()
+            words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            self._known.add(distinct[new], counts, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())))
+        ids, ends = self._known.ids_of(distinct, which)
+        return ids, ends[before]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker; later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_store(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,8 +135,7 @@ def write_token_store(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
     ordered = source.repartitionByRange(target_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        encoder, part, total = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, total = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
                 ids, before = encoder.encode(data, offsets)
