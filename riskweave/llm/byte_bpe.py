@@ -17,18 +17,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import ship_package, written
 from riskweave.llm.parts import dealt
 from riskweave.llm.text_arrays import RangeHash, spread, text_slices
+from riskweave.llm.word_table import WordTable
 
 #: The fold takes time in proportion to the square of a word's length; longer words are merged by the tokenizer library.
 MOST_FOLDED_BYTES = 64
 #: Distinct words that are sent to every executor at most, about 20 bytes each; beyond, each part of the corpus gets its own words.
 MOST_SENT_WORDS = 4_000_000
 
+ENCODED_SCHEMA = "doc_id long, ids binary, decoded binary"
+
 LETTER, NUMBER, OTHER, SPACE = range(4)
 #: Characters with the White_Space property.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -101,7 +105,7 @@ class RankTable:
                     rows[left][right] = merged
         ids = max(ranks.values()) + 1
         self.bits = ids.bit_length()
-        room = 1 << (4 * sum(map(len, rows.values())) + ids).bit_length()
+        room = 1 << (2 * sum(map(len, rows.values())) + ids).bit_length()
         entries = np.full(room + ids, ids << self.bits, dtype=np.int64)
         free, offsets, tries = np.ones(room + ids, dtype=bool), np.zeros(ids, dtype=np.int64), np.random.default_rng(5)
         for left in sorted(rows, key=lambda i: (-len(rows[i]), i)):
@@ -145,16 +149,20 @@ class RankTable:
 
 
 class Vocabulary:
-    """Ids of distinct words, found by the hash of the word."""
+    """Ids of distinct words; the packed rows are unfolded once in each process that uses them."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
-        order = np.argsort(hashes)
-        self._hashes, self._counts, self._starts, self._ids = hashes[order], counts[order], (np.cumsum(counts) - counts)[order], ids
+    def __init__(self, rows: list[dict[str, bytes]]) -> None:
+        self._rows = rows
+        self._table: WordTable | None = None
 
-    @classmethod
-    def of_rows(cls, rows: pa.Table) -> Vocabulary:
-        join = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in rows[name]), kind)
-        return cls(join("hashes", "<u8"), join("counts", "<u4").astype(np.int64), join("ids", "<u4"))
+    def _words(self) -> WordTable:
+        if self._table is None:
+            self._table = WordTable()
+            hashes, counts = (np.frombuffer(b"".join(row[name] for row in self._rows), kind) for name, kind in (("hashes", "<u8"), ("counts", "<u4")))
+            ids = [np.frombuffer(row["ids"], "<u4" if row["wide"] else "<u2") for row in self._rows]
+            self._table.add(hashes, counts, np.concatenate([np.empty(0, np.uint16), *ids]))
+            self._rows = []
+        return self._table
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and for each text the number of ids before it."""
@@ -162,9 +170,8 @@ class Vocabulary:
         if not len(starts):
             return np.empty(0, np.uint32), before
         words, which = np.unique(RangeHash.of_bytes(data).hashes(starts, np.append(starts[1:], len(data))), return_inverse=True)
-        at = np.searchsorted(self._hashes, words)
-        counts = self._counts[at][which]
-        return self._ids[spread(self._starts[at][which], counts)], np.append(0, np.cumsum(counts))[before]
+        ids, ends = self._words().ids_of(words, which)
+        return ids, ends[before]
 
 
 def _new_words(texts: pa.ChunkedArray | pa.Array, seen: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -173,48 +180,55 @@ def _new_words(texts: pa.ChunkedArray | pa.Array, seen: np.ndarray) -> Iterator[
         starts, _ = word_pieces(data, offsets)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes, first = np.unique(RangeHash.of_bytes(data).hashes(starts, ends), return_index=True)
-        new = ~np.isin(hashes, seen)
+        new = np.append(seen, np.uint64(0))[np.searchsorted(seen, hashes)] != hashes
         raw = data.tobytes()
-        seen = np.union1d(seen, hashes[new])
+        seen = np.sort(np.concatenate([seen, hashes[new]]), kind="stable")
         yield [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())], seen
 
 
-def encode_words(words: DataFrame, ranks_file: str) -> DataFrame:
-    """(word, ids) for distinct words (word binary): the ids as little-endian unsigned 32-bit integers."""
-    ranks = read_ranks(ranks_file)
-    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelled = [None if len(w.as_py()) > MOST_FOLDED_BYTES else byte_ids[np.frombuffer(w.as_py(), np.uint8)] for w in batch["word"]]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(spelled, pa.list_(pa.int32()))], ["word", "pieces"])
+def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(word, ids) for distinct words given as the ids of their bytes (pieces); ids are little-endian unsigned 32-bit integers."""
+    bytes_of = np.zeros(max(ranks.values()) + 1, dtype=np.uint8)
+    bytes_of[_byte_ids(ranks)] = np.arange(256)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         whole = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            packed = []
-            for word, merged in zip(batch["word"].to_pylist(), batch["merged"]):
+            merged = batch["merged"]
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(merged), 0).to_numpy())) * 4
+            raw = merged.flatten().to_numpy().astype("<u4").tobytes()
+            packed = [raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            letters, at = bytes_of[batch["pieces"].flatten().to_numpy()].tobytes(), np.cumsum(pc.list_value_length(batch["pieces"]).to_numpy()).tolist()
+            words = [letters[a:b] for a, b in zip([0, *at], at)]
+            for i, word in enumerate(words):
                 known = ranks.get(word)  # a word that is a piece itself is never taken apart
-                if known is not None:
-                    ids = [known]
-                else:
-                    ids = merged.values.to_numpy() if merged.is_valid else whole.encode_ordinary(word.decode("utf-8", "replace"))
-                packed.append(np.asarray(ids, dtype="<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(packed, pa.binary())], ["word", "ids"])
+                if known is not None or len(word) > MOST_FOLDED_BYTES:
+                    ids = whole.encode_ordinary(word.decode("utf-8", "replace")) if known is None else [known]
+                    packed[i] = np.array(ids, dtype="<u4").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(packed, pa.binary())], ["word", "ids"])
 
-    spelled = words.mapInArrow(spell, "word binary, pieces array<int>")
-    return spelled.select("word", RankTable(ranks).fold(F.col("pieces")).alias("merged")).mapInArrow(finish, "word binary, ids binary")
+    merged = F.when(F.size("pieces") <= MOST_FOLDED_BYTES, RankTable(ranks).fold(F.col("pieces")))
+    return words.select("pieces", merged.alias("merged")).mapInArrow(finish, "word binary, ids binary")
 
 
-def _packed(rows: pa.Table | pa.RecordBatch) -> dict[str, pa.Array]:
-    """Words and ids of a batch as three byte strings."""
+def _byte_ids(ranks: dict[bytes, int]) -> np.ndarray:
+    return np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+
+
+def _packed(rows: pa.Table | pa.RecordBatch) -> dict:
+    """Words and ids of a batch as three byte strings; ids take two bytes where they can."""
     hashes = [RangeHash.of_bytes(data).hashes(offsets[:-1], offsets[1:]) for _, data, offsets in text_slices(rows["word"])]
-    ids = rows["ids"].to_pylist()
-    counts = np.array([len(i) // 4 for i in ids], dtype="<u4")
-    columns = {"hashes": np.concatenate([np.empty(0, np.uint64), *hashes]).astype("<u8").tobytes(), "counts": counts.tobytes(), "ids": b"".join(ids)}
-    return {name: pa.array([value], pa.binary()) for name, value in columns.items()}
+    texts = rows["ids"].to_pylist()
+    ids = np.frombuffer(b"".join(texts), "<u4")
+    wide = bool(len(ids) and ids.max() > 0xFFFF)
+    return {
+        "hashes": np.concatenate([np.empty(0, np.uint64), *hashes]).astype("<u8").tobytes(),
+        "counts": np.array([len(i) // 4 for i in texts], dtype="<u4").tobytes(),
+        "ids": ids.astype("<u4" if wide else "<u2").tobytes(),
+        "wide": wide,
+    }
 
 
 def _encoded(doc_ids: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -226,7 +240,9 @@ def _encoded(doc_ids: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iter
 
 
 def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text", most_sent: int = MOST_SENT_WORDS) -> DataFrame:
-    """One row per document: doc_id and ids, little-endian unsigned 32-bit integers, without special tokens.
+    """One row per document: doc_id, ids and decoded, the bytes that the ids give back.
+
+    ids are little-endian unsigned 32-bit integers, without special tokens.
 
     A null or empty text has no ids.  Null ids and repeated rows are encoded like
     any other; an empty table gives an empty result.  Other columns are not read.
@@ -234,29 +250,34 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    ranks = read_ranks(ranks_file)
+    byte_ids, joiner = _byte_ids(ranks), PieceJoiner(ranks)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for batch in batches:
             for words, seen in _new_words(batch["text"], seen):
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], ["word"])
+                ends = pa.array(np.append(0, np.cumsum([len(w) for w in words])), pa.int32())
+                pieces = pa.ListArray.from_arrays(ends, pa.array(byte_ids[np.frombuffer(b"".join(words), np.uint8)]))
+                yield pa.RecordBatch.from_arrays([pieces], ["pieces"])
 
-    words = source.select("text").mapInArrow(list_words, "word binary").distinct()
-    vocabulary = written(encode_words(words, ranks_file), "encoded-words")
+    words = source.select("text").mapInArrow(list_words, "pieces array<int>").distinct()
+    vocabulary = written(encode_words(words, ranks), "encoded-words")
     if vocabulary.count() <= most_sent:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_pydict(_packed(batch))
+                yield pa.RecordBatch.from_pylist([_packed(batch)])
 
-        rows = vocabulary.mapInArrow(pack, "hashes binary, counts binary, ids binary").toArrow()
-        sent = spark.sparkContext.broadcast(Vocabulary.of_rows(rows))
+        rows = vocabulary.mapInArrow(pack, "hashes binary, counts binary, ids binary, wide boolean").toLocalIterator()
+        sent = spark.sparkContext.broadcast(Vocabulary([{name: value if name == "wide" else bytes(value) for name, value in row.asDict().items()} for row in rows]))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _encoded(batch["doc_id"], batch["text"], sent.value)
+                for encoded in _encoded(batch["doc_id"], batch["text"], sent.value):
+                    yield from joiner.decoded(encoded)
 
-        return source.mapInArrow(look_up, "doc_id long, ids binary")
+        return source.mapInArrow(look_up, ENCODED_SCHEMA)
 
     texts, _ = dealt(docs, id_column, text_column)
 
@@ -265,52 +286,61 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
         return pa.table({"part": pa.array([key[0].as_py()] * len(found), pa.int32()), "word": pa.array(found, pa.binary())})
 
     def look_up_part(rows: pa.Table, own: pa.Table) -> pa.Table:
-        batches = list(_encoded(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), Vocabulary.of_rows(pa.table(_packed(own)))))
-        return pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]))
+        encoded = _encoded(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), Vocabulary([_packed(own)]))
+        schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
+        return pa.Table.from_batches([batch for some in encoded for batch in joiner.decoded(some)], schema)
 
     grouped = texts.groupBy("part")
     wanted = grouped.applyInArrow(part_words, "part int, word binary").distinct().join(vocabulary, "word").select("part", "word", "ids")
-    return grouped.cogroup(wanted.groupBy("part")).applyInArrow(look_up_part, "doc_id long, ids binary")
+    return grouped.cogroup(wanted.groupBy("part")).applyInArrow(look_up_part, ENCODED_SCHEMA)
+
+
+class PieceJoiner:
+    """Decodes ids by joining their byte pieces."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, rank in ranks.items():
+            pieces[rank] = piece
+        self._bytes, self._sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+        self._places = np.cumsum(self._sizes) - self._sizes
+
+    def decoded(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The batch (doc_id, ids) with the column decoded."""
+        for row, data, offsets in text_slices(batch["ids"]):
+            ids = np.frombuffer(data.tobytes(), "<u4")
+            counts = self._sizes[ids]
+            raw = self._bytes[spread(self._places[ids], counts)].tobytes()
+            ends = np.append(0, np.cumsum(counts))[offsets // 4].tolist()
+            texts = pa.array([raw[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, len(texts)) for c in ("doc_id", "ids")), texts], ["doc_id", "ids", "decoded"])
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add the column decoded, the joined byte pieces of each document's ids (doc_id, ids)."""
-    ranks = read_ranks(ranks_file)
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    joined, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
-    places = np.cumsum(sizes) - sizes
+    joiner = PieceJoiner(read_ranks(ranks_file))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch["ids"]):
-                ids = data.view("<u4") if data.flags.aligned and data.ctypes.data % 4 == 0 else np.frombuffer(data.tobytes(), "<u4")
-                counts = sizes[ids]
-                raw = joined[spread(places[ids], counts)].tobytes()
-                ends = np.append(0, np.cumsum(counts))[offsets // 4].tolist()
-                texts = pa.array([raw[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, len(texts)) for c in ("doc_id", "ids")), texts], ["doc_id", "ids", "decoded"])
+            yield from joiner.decoded(batch)
+
+    return encoded.select("doc_id", "ids").mapInArrow(join, ENCODED_SCHEMA)
 
-    return encoded.select("doc_id", "ids").mapInArrow(join, "doc_id long, ids binary, decoded binary")
 
+def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """(doc_id, ids, decoded): the token ids of each document and the bytes decoded from them.
 
-def _report(docs: DataFrame) -> DataFrame:
+    The rank file is taken from the folder TOKENIZER_DIR.
+    """
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode(encode(docs, ranks_file), ranks_file).select(
+    return encode(docs, ranks_file)
+
+
+def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens per document, with digests of the ids and of the text decoded from them."""
+    return encode_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of tokens per document, with digests of the ids and of the text decoded from them."""
-    return _report(spark.read.parquet(f"{data_dir}/documents.parquet"))
-
-
-def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids, decoded) of the documents that are left at the end of a pipeline."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode(encode(docs, ranks_file), ranks_file)
