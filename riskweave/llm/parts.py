@@ -21,7 +21,7 @@ SHARED_SCHEMA = "part int, keys binary"
 
 def dealt(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
     """(part, doc_id, text) and the number of parts, which follows the size of the input."""
-    parts = max(target_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
+    parts = 2 * max(target_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return source.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int").alias("part"), "doc_id", "text"), parts
 

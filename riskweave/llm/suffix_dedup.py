@@ -22,8 +22,10 @@ from riskweave.llm.text_arrays import RangeHash, spread, text_slices
 
 CONTEXTS_SCHEMA = "bucket int, part int, contexts binary, text binary"
 ANSWERS_SCHEMA = "part int, answers binary"
-#: A context: hashes of its anchor and of all its bytes, smallest document, bytes before the anchor, windows.
-CONTEXT = np.dtype([("anchor", "<u8"), ("key", "<u8"), ("doc", "<i8"), ("before", "u1"), ("windows", "u1")])
+#: A context as it is sent, beside its bytes: smallest document, bytes before the anchor, windows.
+CONTEXT = np.dtype([("doc", "<i8"), ("before", "u1"), ("windows", "u1")])
+#: Contexts that are sorted at once; those of one anchor stay together.
+SORTED_CONTEXTS = 30_000
 ANSWER = np.dtype([("key", "<u8"), ("earlier", "<u4")])
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -65,14 +67,12 @@ def _smallest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[new], which
 
 
-def earlier_windows(contexts: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+def earlier_windows(contexts: np.ndarray, keys: np.ndarray, anchors: np.ndarray, starts: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """For each context a bit per window: whether a document smaller than the context's own holds it."""
-    sizes = contexts["windows"].astype(np.int64) + length - 1
-    starts = np.cumsum(sizes) - sizes
-    one, which = _smallest(contexts["key"], contexts["doc"])
+    one, which = _smallest(keys, contexts["doc"])
     distinct = contexts[one]
     masks = np.zeros(len(one), dtype=np.uint32)
-    _, anchor, held = np.unique(distinct["anchor"], return_inverse=True, return_counts=True)
+    _, anchor, held = np.unique(anchors[one], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(held[anchor] > 1)  # an anchor with one context has nothing else to compare
     if len(mixed):
         own, begins = distinct[mixed], starts[one][mixed]
@@ -132,21 +132,23 @@ def remove_earlier_text(
         return keys_of_part(key, [np.unique(found.anchors, return_counts=True) for _, _, found, _ in slices(rows)], parts)
 
     def contexts_of(key: tuple, rows: pa.Table, repeated: pa.Table) -> pa.Table:
-        known, listed, pieces = KeySet(repeated), [np.empty(0, CONTEXT)], []
+        known, listed, pieces, hashes = KeySet(repeated), [np.empty(0, CONTEXT)], [], [np.empty((0, 2), np.uint64)]
         for data, _, found, ids in slices(rows):
             own = np.flatnonzero(known.holds(found.anchors))
             own = own[_smallest(found.keys[own], ids[own])[0]]
             context = np.empty(len(own), CONTEXT)
-            context["anchor"], context["key"], context["doc"] = found.anchors[own], found.keys[own], ids[own]
+            context["doc"] = ids[own]
+            hashes.append(np.column_stack([found.keys[own], found.anchors[own]]))
             context["before"], context["windows"] = found.at[own] - found.first[own], found.last[own] - found.first[own] + 1
             listed.append(context)
             pieces.append(data[spread(found.first[own], context["windows"].astype(np.int64) + length - 1)])
         contexts, text = np.concatenate(listed), np.concatenate([np.empty(0, np.uint8), *pieces])
+        keys, anchors = np.concatenate(hashes).T
         sizes = contexts["windows"].astype(np.int64) + length - 1
         starts = np.cumsum(sizes) - sizes
-        chosen = _smallest(contexts["key"], contexts["doc"])[0]
-        chosen = chosen[np.argsort(contexts["anchor"][chosen], kind="stable")]
-        bounds = bucket_bounds(contexts["anchor"][chosen], parts)
+        chosen = _smallest(keys, contexts["doc"])[0]
+        chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
+        bounds = bucket_bounds(anchors[chosen], parts)
         used = np.flatnonzero(np.diff(bounds)).tolist()
         groups = [chosen[bounds[b] : bounds[b + 1]] for b in used]
         return pa.table(
@@ -160,10 +162,27 @@ def remove_earlier_text(
 
     def compare(rows: pa.Table) -> pa.Table:
         each = [np.frombuffer(c.as_py(), CONTEXT) for c in rows["contexts"]]
-        text = np.frombuffer(b"".join(t.as_py() for t in rows["text"]), np.uint8)
-        contexts = np.concatenate(each)
+        texts = [np.frombuffer(t.as_py(), np.uint8) for t in rows["text"]]
+        keys, anchors, starts, done = [], [], [], 0
+        for contexts, text in zip(each, texts):
+            sizes = contexts["windows"].astype(np.int64) + length - 1
+            begins = np.cumsum(sizes) - sizes
+            hashes = RangeHash.of_bytes(text)
+            keys.append(hashes.hashes(begins, begins + sizes))
+            anchors.append(hashes.hashes(begins + contexts["before"], begins + contexts["before"] + anchor))
+            starts.append(begins + done)
+            done += len(text)
+        contexts, text = np.concatenate(each), np.concatenate(texts)
+        keys, anchors, starts = np.concatenate(keys), np.concatenate(anchors), np.concatenate(starts)
         answers = np.empty(len(contexts), ANSWER)
-        answers["key"], answers["earlier"] = contexts["key"], earlier_windows(contexts, text, length)
+        answers["key"] = keys
+        order, low = np.argsort(anchors, kind="stable"), 0
+        while low < len(order):
+            last = order[min(low + SORTED_CONTEXTS, len(order)) - 1]
+            high = int(np.searchsorted(anchors, anchors[last], "right", sorter=order))
+            some = order[low:high]
+            answers["earlier"][some] = earlier_windows(contexts[some], keys[some], anchors[some], starts[some], text, length)
+            low = high
         own = np.split(answers, np.cumsum([len(c) for c in each])[:-1])
         return pa.table({"part": rows["part"], "answers": pa.array([a[a["earlier"] > 0].tobytes() for a in own], pa.binary())})
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once inside a task; a longer text is one slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, dtype=bool)

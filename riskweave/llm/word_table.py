@@ -13,7 +13,7 @@ class WordTable:
     def __init__(self) -> None:
         self._hashes = np.empty(0, np.uint64)
         self._counts = np.empty(0, np.uint32)
-        self._starts = np.empty(0, np.int64)
+        self._starts = np.empty(0, np.uint32)
         self._ids = np.empty(0, np.uint16)
 
     def __len__(self) -> int:
@@ -30,7 +30,7 @@ class WordTable:
         """Add words that the table lacks, with the number of ids of each and all their ids."""
         if len(ids) and ids.max() > 0xFFFF:
             self._ids = self._ids.astype(np.uint32)
-        starts = len(self._ids) + np.cumsum(counts, dtype=np.int64) - counts
+        starts = (len(self._ids) + np.cumsum(counts, dtype=np.int64) - counts).astype(np.uint32)
         hashes = np.concatenate([self._hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self._hashes = hashes[order]
@@ -42,4 +42,4 @@ class WordTable:
         """All ids of a text given as distinct words and their order, and how many ids come before each word."""
         at = np.searchsorted(self._hashes, hashes)
         counts = self._counts[at].astype(np.int64)[which]
-        return self._ids[spread(self._starts[at][which], counts)].astype(np.uint32), np.append(0, np.cumsum(counts))
+        return self._ids[spread(self._starts[at].astype(np.int64)[which], counts)].astype(np.uint32), np.append(0, np.cumsum(counts))
