@@ -50,7 +50,7 @@ def roc_auc(
         F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * (F.col("below_neg") + F.col("neg") / 2.0)).alias("_u"),
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg")))
     return agg.select(*group_cols, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 

@@ -34,7 +34,7 @@ def quota_table(totals: DataFrame, held_out: float, label: str) -> DataFrame:
     h = F.ceil(m.cast("double") * F.lit(float(held_out)))
     k = m - h
     with_share = totals.withColumns({"_k": k, "_m": m}).withColumn(
-        "_share", (F.col("_k") * F.col("total")).cast("double") / F.col("_m")
+        "_share", (F.col("_k").cast("decimal(19,0)") * F.col("total").cast("decimal(19,0)")).cast("double") / F.col("_m")
     )
     with_base = with_share.withColumns(
         {"_base": F.floor("_share"), "_rem": F.col("_share") - F.floor("_share")}

@@ -78,13 +78,13 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, out_dir: str | N
 def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order, split and write the train, drift and CI datasets; return what was written.
 
-    Rows without a time or a label are quarantined to their own folder and join
-    no split.  Each dataset folder is replaced on every run.
+    Rows without a time or a label go to the folder beside the datasets whose name
+    ends in ``-rejected`` and join no split.  Each folder is replaced on every run.
     """
     tx = load_table(spark, data_dir, "transactions")
     out = out_dir or new_work_path(spark, "splits")
-    rejected = quarantine(tx).filter(~F.col("accepted"))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    unusable = tx.filter(F.col("TX_DATETIME").isNull() | F.col("TX_FRAUD").isNull())
+    unusable.dropDuplicates(["TRANSACTION_ID"]).write.mode("overwrite").parquet(f"{out}-rejected")
     datasets = split_datasets(assign_splits(order_rows(tx))).select(*TRANSACTION_COLUMNS, "pos", "split")
     write_split_datasets(datasets, out)
     return read_split_datasets(spark, out).select(*TRANSACTION_COLUMNS, "pos", "split")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.context import new_work_path
 from riskweave.context import shared_dir
 from riskweave.functions.calendar import FEATURES
 from riskweave.functions.request_body import validate
@@ -23,12 +24,12 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """Every request with ``valid``, its reason codes and the typed fields.
 
-    When ``rejected_dir`` is given, invalid requests with their errors are
-    also written there.
+    Invalid requests are also written with their errors, to ``rejected_dir`` or
+    else to a new folder under the shared one.
     """
     checked = checked_requests(spark, data_dir)
-    if rejected_dir:
-        checked.filter(~F.col("valid")).write.mode("overwrite").parquet(rejected_dir)
+    rejected_dir = rejected_dir or f"{new_work_path(spark, 'rejected-requests')}/requests"
+    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(rejected_dir)
     return checked.select("request_id", "received_at", "valid", "errors", *FEATURES)
 
 

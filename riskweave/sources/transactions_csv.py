@@ -34,11 +34,13 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV transaction exports into the ten typed columns.
 
     Empty fields are nulls, ``NaN`` is a float NaN, and text that cannot be read
-    as its column's type fails the job instead of becoming null.
+    as its column's type fails the job instead of becoming null.  So does a folder
+    whose files have their columns in different orders.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

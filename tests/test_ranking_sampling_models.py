@@ -119,10 +119,10 @@ def _training_frame(spark, n=1200, seed=5):
 
 SMALL_TREES = dict(tr.TREE_DEFAULTS, n_estimators=5, max_depth=3)
 
-# The records below mirror single scoring requests: a typical one, and a small and a large amount.
-TYPICAL = (0, 120.5, 51120, 14, 12, 3, 6, 0, 0)
-SMALL = (1, 5.0, 36600, 10, 10, 1, 6, 0, 0)
-LARGE = (2, 5000.0, 7800, 2, 10, 6, 6, 1, 0)
+# Three made-up requests; the training frame's frauds begin at an amount of 300.
+TYPICAL = (0, 83.17, 1_904_411, 17, 23, 0, 1, 0, 0)
+SMALL = (1, 2.49, 777_213, 23, 9, 0, 1, 0, 0)
+LARGE = (2, 1731.9, 2_350_008, 4, 28, 5, 1, 1, 0)
 
 
 def test_scoring_contract_and_bundle_round_trip(spark, tmp_path):
