@@ -28,19 +28,34 @@ INTEGER_FIELDS = {
     "TX_MONTH": "int",
     "TX_IS_WEEKEND": "int",
 }
-NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
-WIDE_DECIMAL = "decimal(38,9)"
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+WHOLE_TEXT = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _kind(value: Column) -> Column:
     t = F.schema_of_variant(value)
-    return F.when(t.startswith("DECIMAL"), F.lit("NUMBER")).when(t.isin(*NUMBER_TYPES), F.lit("NUMBER")).otherwise(t)
+    return F.when(t.isin("DOUBLE", "FLOAT"), F.lit("DOUBLE")).when(t.startswith("DECIMAL"), F.lit("NUMBER")).when(t.isin(*NUMBER_TYPES), F.lit("NUMBER")).otherwise(t)
 
 
-def _number(value: Column, kind: Column) -> Column:
-    """The value as a wide decimal when it is a JSON number or numeric text, else null."""
-    return F.when(kind == "NUMBER", F.try_variant_get(value, "$", WIDE_DECIMAL)).when(
-        kind == "STRING", F.try_variant_get(value, "$", "string").try_cast(WIDE_DECIMAL)
+def _parsed(payload: Column) -> Column:
+    """The body as a variant, or null when the text is not exactly one JSON value.
+
+    The parser stops after the first value.  So the text is parsed as the first
+    item of a list that ends in the text's own hash; anything more in the text
+    keeps the hash from being the second item.
+    """
+    mark = F.xxhash64(payload)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _whole(value: Column, kind: Column, sql_type: str) -> Column:
+    """A whole number from a JSON number or from text, or null; no digit is rounded away."""
+    text = F.try_variant_get(value, "$", "string")
+    double = F.when(kind == "DOUBLE", F.try_variant_get(value, "$", "double"))
+    return F.when(kind == "DOUBLE", F.when(double == F.floor(double), double.try_cast(sql_type))).when(
+        kind.isin("NUMBER", "STRING"), F.nullif(F.regexp_extract(text, WHOLE_TEXT, 1), F.lit("")).try_cast(sql_type)
     )
 
 
@@ -50,25 +65,25 @@ def validate(requests: DataFrame, payload: str = "payload") -> DataFrame:
     The work is staged in projections -- parse once, extract each field once,
     classify it once -- so every expression stays small and is shared.
     """
-    body = requests.withColumn("_body", F.try_parse_json(F.col(payload)))
+    body = requests.withColumn("_body", _parsed(F.col(payload)))
     body = body.withColumn("_object", F.col("_body").isNotNull() & F.schema_of_variant("_body").startswith("OBJECT"))
     fields = body.withColumns({f"_v_{f}": F.variant_get("_body", f"$.{f}", "variant") for f in FEATURES})
     kinds = fields.withColumns({f"_k_{f}": _kind(F.col(f"_v_{f}")) for f in FEATURES})
-    numbers = kinds.withColumns({f"_n_{f}": _number(F.col(f"_v_{f}"), F.col(f"_k_{f}")) for f in FEATURES})
 
     typed = {}
     for f in FEATURES:
-        v, k, n = F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_n_{f}")
+        v, k = F.col(f"_v_{f}"), F.col(f"_k_{f}")
         if f == AMOUNT:
-            typed[f"_t_{f}"] = F.when(k == "NUMBER", F.try_variant_get(v, "$", "double")).when(
-                (k == "STRING") & n.isNotNull(), F.try_variant_get(v, "$", "string").try_cast("double")
+            text = F.try_variant_get(v, "$", "string")
+            typed[f"_t_{f}"] = F.when(k.isin("NUMBER", "DOUBLE"), F.try_variant_get(v, "$", "double")).when(
+                (k == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")
             )
         else:
             sql_type = INTEGER_FIELDS[f]
-            typed[f"_t_{f}"] = F.when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1).otherwise(0)).when(
-                n.isNotNull() & (n == F.floor(n)), n.try_cast(sql_type)
+            typed[f"_t_{f}"] = F.when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1).otherwise(0)).otherwise(
+                _whole(v, k, sql_type)
             ).cast(sql_type)
-    converted = numbers.withColumns(typed)
+    converted = kinds.withColumns(typed)
 
     def error(f: str) -> Column:
         v, t = F.col(f"_v_{f}"), F.col(f"_t_{f}")
@@ -83,7 +98,7 @@ def validate(requests: DataFrame, payload: str = "payload") -> DataFrame:
     )
     out = converted.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     out = out.withColumns({f: F.when(F.col("valid"), F.col(f"_t_{f}")) for f in FEATURES})
-    helpers = ["_body", "_object"] + [f"_{p}_{f}" for p in "vknt" for f in FEATURES]
+    helpers = ["_body", "_object"] + [f"_{p}_{f}" for p in "vkt" for f in FEATURES]
     out = out.drop(*helpers)
     # Emit the rows through a one-row ``inline``: later filters on ``valid`` or
     # the typed fields then stay above it instead of being pushed down and

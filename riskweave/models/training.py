@@ -1,7 +1,7 @@
 """Fitting, scoring and cross-validating fraud classifiers with Spark MLlib.
 
 Two model kinds share one interface: class-weighted gradient-boosted trees
-with logistic loss, and an unweighted multilayer perceptron on standardised
+with logistic loss, and an unweighted multilayer perceptron on scaled
 features.  Both are ``pyspark.ml`` pipelines over the seven ordered features,
 so fitting and scoring are distributed and the fitted pipeline saves and
 loads as a unit.  The fraud probability is the second element of the model's
@@ -11,16 +11,20 @@ probability vector; the model's own class prediction is never used.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import RobustScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.context import shared_dir, ship_package
 from riskweave.functions.calendar import FEATURES
 from riskweave.operators.evaluation import roc_auc
 
@@ -28,6 +32,10 @@ SEED = 42
 LABEL = "TX_FRAUD"
 WEIGHT = "_weight"
 
+ROWS_PER_PART = 50_000  # rows of a fit in one partition
+BATCH_ROWS = 64  # rows of one update of the perceptron
+MOST_SCALED = 8.0  # scaled values beyond this count as this in training; hidden units are saturated there
+
 # Default boosted-tree parameters for single fits: the low end of the search ranges.
 TREE_DEFAULTS = {
     "n_estimators": 100,
@@ -72,35 +80,104 @@ def boosted_trees(params: dict, seed: int = SEED) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gbt])
 
 
-def neural(params: dict, seed: int = SEED) -> Pipeline:
-    """A two-hidden-layer perceptron on standardised features, without class weights."""
-    mlp = MultilayerPerceptronClassifier(
-        featuresCol="scaled",
-        labelCol="label",
-        layers=[len(FEATURES), int(params["hidden_1"]), int(params["hidden_2"]), 2],
-        maxIter=int(params["max_iter"]),
-        stepSize=float(params["lr"]),
-        seed=seed,
-    )
-    return Pipeline(
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt and sorted by their own values, so that a fit depends on nothing else.
+
+    Row sampling and mini-batches follow the partitions; their number here depends
+    only on the number of rows, not on the session's settings.
+    """
+    shared_dir(rows.sparkSession)
+    place = F.xxhash64(*FEATURES, LABEL)
+    return rows.repartition(rows.count() // ROWS_PER_PART + 1, place).sortWithinPartitions(place, *FEATURES, LABEL).checkpoint()
+
+
+def _layer_views(flat: np.ndarray, layers: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights (inputs x outputs) and offsets of each layer, as views of the model's one weight vector."""
+    views, at = [], 0
+    for n_in, n_out in zip(layers, layers[1:]):
+        views.append((flat[at : at + n_in * n_out].reshape(n_in, n_out), flat[at + n_in * n_out : at + (n_in + 1) * n_out]))
+        at += (n_in + 1) * n_out
+    return views
+
+
+def _gradient(flat: np.ndarray, layers: list[int], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Gradient of the mean cross-entropy for sigmoid hidden layers and a softmax output."""
+    weights, gradient = _layer_views(flat, layers), np.zeros_like(flat)
+    values = [x]
+    for i, (w, b) in enumerate(weights):
+        z = np.clip(values[-1] @ w + b, -50, 50)
+        if i < len(weights) - 1:
+            values.append(1 / (1 + np.exp(-z)))
+        else:
+            odds = np.exp(z - z.max(axis=1, keepdims=True))
+            values.append(odds / odds.sum(axis=1, keepdims=True))
+    error = values.pop()
+    error[np.arange(len(y)), y] -= 1
+    error /= len(y)
+    for (w, _), (gw, gb), inputs in zip(reversed(weights), reversed(_layer_views(gradient, layers)), reversed(values)):
+        gw[:], gb[:] = inputs.T @ error, error.sum(axis=0)
+        error = (error @ w.T) * inputs * (1 - inputs)
+    return gradient
+
+
+def _one_pass(flat: np.ndarray, layers: list[int], rate: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Many small Adam updates over the rows of one partition; gives the weights it ends with."""
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, mean, square, step, rows = flat.copy(), np.zeros_like(flat), np.zeros_like(flat), 0, 0
+        for batch in batches:
+            x = np.clip(np.stack(batch["x"].to_numpy()), -MOST_SCALED, MOST_SCALED)
+            y = batch["y"].to_numpy()
+            for at in range(0, len(y), BATCH_ROWS):
+                g = _gradient(own, layers, x[at : at + BATCH_ROWS], y[at : at + BATCH_ROWS])
+                step += 1
+                mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
+                own -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            rows += len(y)
+        if rows:
+            yield pd.DataFrame({"weights": [own.tolist()], "n": [rows]})
+
+    return train
+
+
+def fit_neural(params: dict, data: DataFrame, seed: int = SEED) -> PipelineModel:
+    """A two-hidden-layer perceptron on scaled features, without class weights.
+
+    In each pass every partition trains on from the shared weights, and Spark
+    averages the results.  Features are scaled by median and quartiles, so that a
+    few huge amounts do not flatten all others.  The finished weights go into an
+    MLlib perceptron, which saves, loads and scores like any other model.
+    """
+    ship_package(data.sparkSession)
+    layers = [len(FEATURES), int(params["hidden_1"]), int(params["hidden_2"]), 2]
+    scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
-            mlp,
+            RobustScaler(inputCol="features", outputCol="scaled", withCentering=True, withScaling=True),
         ]
+    ).fit(data)
+    scaled = scaling.transform(data)
+    rows = scaled.select(vector_to_array("scaled").alias("x"), F.col("label").cast("int").alias("y"))
+    draws = np.random.default_rng(seed)
+    flat = np.concatenate(
+        [np.append(draws.normal(0, n_in**-0.5, n_in * n_out), np.zeros(n_out)) for n_in, n_out in zip(layers, layers[1:])]
     )
-
-
-def build(kind: str, params: dict, seed: int = SEED) -> Pipeline:
-    return boosted_trees(params, seed) if kind == "boosted_trees" else neural(params, seed)
+    for _ in range(int(params["max_iter"])):
+        ends = rows.mapInPandas(_one_pass(flat, layers, float(params["lr"])), "weights array<double>, n long")
+        means = ends.select("n", F.posexplode("weights").alias("place", "w")).groupBy("place").agg(F.sum(F.col("w") * F.col("n")) / F.sum("n"))
+        flat = np.array([w for _, w in sorted(map(tuple, means.collect()))])
+    perceptron = MultilayerPerceptronClassifier(
+        featuresCol="scaled", labelCol="label", layers=layers, maxIter=0, initialWeights=Vectors.dense(flat), seed=seed
+    )
+    return PipelineModel([*scaling.stages, perceptron.fit(scaled)])
 
 
 def fit(kind: str, params: dict, rows: DataFrame, scale_pos_weight: float | None = None, seed: int = SEED) -> PipelineModel:
     """Fit a pipeline on rows with the seven features and the label."""
-    data = _labelled(rows)
+    data = _labelled(in_fixed_order(rows.select(*FEATURES, LABEL)))
     if kind == "boosted_trees":
-        data = weighted(data, scale_pos_weight)
-    return build(kind, params, seed).fit(data)
+        return boosted_trees(params, seed).fit(weighted(data, scale_pos_weight))
+    return fit_neural(params, data, seed)
 
 
 def probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

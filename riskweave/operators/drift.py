@@ -157,7 +157,8 @@ def psi_from_counts(
     ``counts`` carries (group, feature, bin, count) including the pseudo-bins;
     ``n`` defaults to the sum of counts per (group, feature), i.e. every actual
     value.  ``baseline`` holds (feature, counts) with the expected counts.
-    Output: group, feature, psi, n, n_out_of_range.
+    Output: group, feature, psi, n, n_out_of_range.  Without group columns there is
+    one row per baseline feature, also when ``counts`` is empty.
     """
     group_cols = list(group_cols)
     per_bin, const = expected_shares(baseline)
@@ -172,9 +173,11 @@ def psi_from_counts(
         F.max("n").cast("long").alias("n"),
         F.coalesce(F.sum(F.when(F.col("bin") == OUT_OF_RANGE, F.col("count"))), F.lit(0)).cast("long").alias("n_out_of_range"),
     )
-    return agg.join(F.broadcast(const), "feature").select(
-        *group_cols, "feature", (F.col("psi_empty") + F.col("psi_delta")).alias("psi"), "n", "n_out_of_range"
-    )
+    if group_cols:
+        found = agg.join(F.broadcast(const), "feature")
+    else:  # a feature without any value still has a PSI
+        found = const.join(agg, "feature", "left").fillna(0, ["psi_delta", "n", "n_out_of_range"])
+    return found.select(*group_cols, "feature", (F.col("psi_empty") + F.col("psi_delta")).alias("psi"), "n", "n_out_of_range")
 
 
 def train_baseline(train_values: DataFrame, n_bins: int = N_BINS) -> DataFrame:

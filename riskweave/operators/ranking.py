@@ -1,22 +1,15 @@
 """Exact row positions and running totals, computed without a single-task window.
 
 A plain ``Window.orderBy(...)`` without ``partitionBy`` moves every row into one
-task.  Here the ordering key is cut into contiguous buckets instead:
-
-1. A bounded sample of the key (about ``64 x buckets`` rows) is collected once
-   and its quantiles become bucket boundaries, frozen as literals.  Each row's
-   bucket is then a deterministic function of the row (a binary search written
-   as nested ``CASE WHEN``), so a recomputed task after an executor loss lands
-   every row in the same bucket.  The key should be unique within a group (for
-   example time plus transaction id); then even a single timestamp shared by a
-   third of all rows is split across buckets.
-2. Rows are range-partitioned by bucket and numbered with ``row_number`` in a
-   window partitioned by bucket, so each task numbers one slice.
-3. A small table of row counts per (bucket, group) -- at most
-   ``buckets + groups`` rows -- gives each bucket's offset within its group;
-   it is broadcast back.
-
-Key columns must not be null.
+task.  Here rows are range-partitioned on the whole ordering key, sorted and
+numbered inside each partition, and written once.  The written table fixes every
+row's place, so a lost executor cannot shift it.  A small table of row counts per
+(partition, group) -- at most partitions + groups rows -- then gives the number
+of rows before each partition.
+
+The number of partitions grows with the number of rows.  The key should end in a
+unique column (for example time plus transaction id); then even a single
+timestamp shared by a third of all rows is spread over many partitions.
 """
 
 from __future__ import annotations
@@ -26,17 +19,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.context import target_partitions
+from riskweave.context import target_partitions, written
 
-_BUCKET = "_rw_bucket"
-_LOCAL = "_rw_local"
+_ROW = "_rw_row"
+_PART = "_rw_part"
 _CNT = "_rw_cnt"
-_PART_START = "_rw_part_start"
+_FIRST = "_rw_first"
 _PRIOR = "_rw_prior"
 _GROUP_TOTAL = "_rw_group_total"
 
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 64
+ROWS_PER_TASK = 2_000_000
+#: ``monotonically_increasing_id`` holds the partition above this many bits, and the row's number in it below.
+ROW_BITS = 33
 
 OrderKey = str | tuple[str, str]
 
@@ -46,67 +40,8 @@ def desc(name: str) -> tuple[str, str]:
     return (name, "desc")
 
 
-def _split_key(k: OrderKey) -> tuple[str, bool]:
-    if isinstance(k, tuple):
-        return k[0], k[1].lower() == "desc"
-    return k, False
-
-
-def _sort_col(name: str, descending: bool) -> Column:
-    return F.col(name).desc() if descending else F.col(name).asc()
-
-
-def _literal(value, dtype) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if dtype.typeName() in ("timestamp_ntz", "timestamp", "date"):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _less_than(keys: list[tuple[str, bool]], bound: list[Column]) -> Column:
-    """Lexicographic ``key < bound`` honouring each key's direction."""
-    expr = F.lit(False)
-    for (name, descending), b in reversed(list(zip(keys, bound))):
-        c = F.col(name)
-        strict = (c > b) if descending else (c < b)
-        expr = strict | ((c == b) & expr)
-    return expr
-
-
-def _bucket_expr(keys: list[tuple[str, bool]], bounds: list[list[Column]]) -> Column:
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(keys, bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def _boundaries(source: DataFrame, keys: list[tuple[str, bool]], n_buckets: int) -> list[tuple]:
-    """Quantile cut points of the key, from one bounded sample collected once."""
-    names = [k for k, _ in keys]
-    if n_buckets <= 1:
-        return []
-    projected = source.select(*names)
-    total = projected.count()
-    if total == 0:
-        return []
-    wanted = SAMPLES_PER_BUCKET * n_buckets
-    fraction = min(1.0, wanted / total)
-    sample = projected.sample(False, fraction, seed=17) if fraction < 1.0 else projected
-    rows = sample.orderBy(*[_sort_col(k, d) for k, d in keys]).collect()
-    if len(rows) < 2:
-        return []
-    step = len(rows) / n_buckets
-    cuts, last = [], None
-    for i in range(1, n_buckets):
-        row = tuple(rows[min(len(rows) - 1, int(i * step))])
-        if row != last and all(v is not None for v in row):
-            cuts.append(row)
-            last = row
-    return cuts
+def _sort_col(key: OrderKey) -> Column:
+    return F.col(key[0]).desc() if isinstance(key, tuple) else F.col(key).asc()
 
 
 def with_position(
@@ -117,8 +52,7 @@ def with_position(
     start: int = 0,
     total_col: str | None = None,
     group_info: Callable[[DataFrame], DataFrame] | None = None,
-    num_buckets: int | None = None,
-    sample_from: DataFrame | None = None,
+    size_from: DataFrame | None = None,
     broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Append ``out``: the row's position within its group, counted from ``start``.
@@ -128,49 +62,42 @@ def with_position(
     ``total_col`` adds the row count of the row's group.  ``group_info`` may add
     columns computed from the per-group totals (a table of ``group_cols`` and
     ``total``, one row per group) -- quotas, for instance -- before they are
-    joined back.  ``sample_from`` is a cheaper DataFrame with the same key
-    columns and a similar key distribution to draw bucket boundaries from (for
-    instance the raw table before de-duplication).  ``broadcast_offsets``
-    broadcasts the offset table, bounded by buckets + groups; pass False when
-    the number of groups is unbounded and let adaptive execution choose.
+    joined back.  ``size_from`` is a DataFrame with about as many rows that is
+    cheaper to count (for instance the raw table before de-duplication).
+    ``broadcast_offsets`` broadcasts the offset table, bounded by partitions +
+    groups; pass False when the number of groups is unbounded and let adaptive
+    execution choose.
     """
-    spark = df.sparkSession
-    n_buckets = min(MAX_BUCKETS, num_buckets or target_partitions(spark))
     group_cols = list(group_cols)
-    keys = [(g, False) for g in group_cols] + [_split_key(k) for k in order_cols]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cuts = _boundaries(sample_from if sample_from is not None else df, keys, n_buckets)
-    bounds = [[_literal(v, types[k]) for v, (k, _) in zip(row, keys)] for row in cuts]
-
-    bucketed = df.withColumn(_BUCKET, _bucket_expr(keys, bounds))
+    rows = (size_from if size_from is not None else df).count()
+    parts = max(target_partitions(df.sparkSession), -(-rows // ROWS_PER_TASK))
+    order = [_sort_col(k) for k in (*group_cols, *order_cols)]
+    placed = written(
+        df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id()),
+        "ordered",
+    )
+    placed = placed.withColumns({_PART: F.shiftright(_ROW, ROW_BITS), _ROW: F.col(_ROW).bitwiseAND(F.lit((1 << ROW_BITS) - 1))})
 
-    counts = bucketed.groupBy(_BUCKET, *group_cols).agg(F.count(F.lit(1)).alias(_CNT))
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, 0)
-    in_group = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
-    whole_group = Window.partitionBy(*group_cols)
+    counts = placed.groupBy(_PART, *group_cols).agg(F.count(F.lit(1)).alias(_CNT), F.min(_ROW).alias(_FIRST))
+    in_group = Window.partitionBy(*group_cols)
+    so_far = in_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
     offsets = counts.select(
-        _BUCKET,
+        _PART,
         *group_cols,
-        (F.sum(_CNT).over(in_bucket) - F.col(_CNT)).alias(_PART_START),
-        (F.sum(_CNT).over(in_group) - F.col(_CNT)).alias(_PRIOR),
-        F.sum(_CNT).over(whole_group).alias(_GROUP_TOTAL),
+        (F.sum(_CNT).over(so_far) - F.col(_CNT) - F.col(_FIRST)).alias(_PRIOR),
+        F.sum(_CNT).over(in_group).alias(_GROUP_TOTAL),
     )
     if group_info is not None:
         totals = offsets.select(*group_cols, F.col(_GROUP_TOTAL).alias("total")).distinct()
         info = group_info(totals).drop("total")
         offsets = join_on_keys(offsets, info, group_cols, broadcast=True)
 
-    w = Window.partitionBy(_BUCKET).orderBy(*[_sort_col(k, d) for k, d in keys])
-    numbered = bucketed.repartitionByRange(len(bounds) + 1, _BUCKET).withColumn(
-        _LOCAL, F.row_number().over(w) - 1
-    )
-    joined = join_on_keys(numbered, offsets, [_BUCKET, *group_cols], broadcast=broadcast_offsets)
-    result = joined.withColumn(
-        out, (F.lit(start) + F.col(_PRIOR) + F.col(_LOCAL) - F.col(_PART_START)).cast("long")
+    result = join_on_keys(placed, offsets, [_PART, *group_cols], broadcast=broadcast_offsets).withColumn(
+        out, (F.lit(start) + F.col(_PRIOR) + F.col(_ROW)).cast("long")
     )
     if total_col:
         result = result.withColumn(total_col, F.col(_GROUP_TOTAL))
-    return result.drop(_BUCKET, _LOCAL, _PART_START, _PRIOR, _GROUP_TOTAL)
+    return result.drop(_PART, _ROW, _PRIOR, _GROUP_TOTAL)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
@@ -200,7 +127,7 @@ def running_totals(
     inclusive: bool = True,
     rows_per_bucket: int = 1 << 20,
     broadcast_offsets: bool = True,
-    sample_from: DataFrame | None = None,
+    size_from: DataFrame | None = None,
 ) -> DataFrame:
     """Append running sums of ``sum_cols`` in order within each group.
 
@@ -212,7 +139,7 @@ def running_totals(
     group_cols = list(group_cols)
     idx, bucket = "_rt_idx", "_rt_bucket"
     numbered = with_position(
-        df, order_cols, group_cols, out=idx, broadcast_offsets=broadcast_offsets, sample_from=sample_from
+        df, order_cols, group_cols, out=idx, broadcast_offsets=broadcast_offsets, size_from=size_from
     ).withColumn(bucket, F.floor(F.col(idx) / F.lit(rows_per_bucket)).cast("long"))
 
     w = Window.partitionBy(*group_cols, bucket).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.calendar import FEATURES, all_features_usable, with_calendar
@@ -13,18 +16,22 @@ TIME_ORDER = ["TX_DATETIME", "TRANSACTION_ID"]
 DRIFT_RATIO = 0.2
 CI_FRACTION = 0.1
 
+RANGES = 4096  # ranges that one pass counts when it looks for a position
+MOST_SORTED = 100_000  # rows that are sorted at once to find it
+
 
 def _usable_condition():
     return F.col("TX_DATETIME").isNotNull() & F.col("TX_FRAUD").isNotNull()
 
 
 def usable_transactions(tx: DataFrame) -> DataFrame:
-    """Distinct rows with a time and a label; exact repeats count once.
+    """Rows with a time and a label; rows with the same transaction id are copies and count once.
 
     The filter is pushed into the scan; the de-duplication aggregates map-side
-    first, so a large group of copies collapses before it is shuffled.
+    first, so a large group of copies collapses before it is shuffled, and only
+    the columns that are used later are read.
     """
-    return tx.filter(_usable_condition()).dropDuplicates()
+    return tx.filter(_usable_condition()).dropDuplicates(["TRANSACTION_ID"])
 
 
 def quarantine(tx: DataFrame) -> DataFrame:
@@ -42,22 +49,80 @@ def quarantine(tx: DataFrame) -> DataFrame:
         )
     )
     return (
-        tx.dropDuplicates()
+        tx.dropDuplicates(["TRANSACTION_ID"])
         .withColumn("errors", reasons)
         .withColumn("accepted", F.size("errors") == 0)
     )
 
 
-def chronological_order(tx: DataFrame, num_buckets: int | None = None) -> DataFrame:
-    """Usable rows numbered from 0 by (TX_DATETIME, TRANSACTION_ID), with ``n_usable``.
+def chronological_order(tx: DataFrame) -> DataFrame:
+    """Usable rows numbered from 0 by (TX_DATETIME, TRANSACTION_ID), with ``n_usable``."""
+    return with_position(usable_transactions(tx), TIME_ORDER, out="pos", total_col="n_usable", size_from=tx)
+
+
+def _clock(moment: Column) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's zone is."""
+    whole = F.datediff(F.to_date(moment), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(moment) * 3600 + F.minute(moment) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")
+
 
-    Bucket boundaries are sampled from the raw rows (a two-column scan) rather
-    than the de-duplicated ones, which avoids running the de-duplication twice.
+def _key_at(keys: DataFrame, position: int) -> Row:
+    """The (TX_DATETIME, TRANSACTION_ID) at a position of the time order, counted from 0.
+
+    Rows are counted in equal ranges of the clock, then of the id, and only the
+    range that holds the position is looked at again, until it is short enough to sort.
+    """
+    n = keys.count()
+    for value in (_clock(F.col("TX_DATETIME")), F.col("TRANSACTION_ID")):
+        while n > MOST_SORTED:
+            low, high = keys.agg(F.min(value), F.max(value)).first()
+            if low == high:
+                break
+            width = (high - low) // RANGES + 1
+            place = F.call_function("div", value - F.lit(low), F.lit(width))
+            for found, n in sorted(tuple(r) for r in keys.groupBy(place.alias("place")).count().collect()):
+                if position < n:
+                    break
+                position -= n
+            keys = keys.filter((value >= F.lit(low + found * width)) & (value < F.lit(low + (found + 1) * width)))
+    return keys.orderBy(*TIME_ORDER).offset(position).limit(1).first()
+
+
+def _before(key: Row | None) -> Column:
+    """Whether a row comes before a key in time order; every row does when there is none."""
+    if key is None:
+        return F.lit(True)
+    moment, number = F.lit(str(key["TX_DATETIME"])).cast("timestamp_ntz"), F.lit(key["TRANSACTION_ID"])
+    return (F.col("TX_DATETIME") < moment) | ((F.col("TX_DATETIME") == moment) & (F.col("TRANSACTION_ID") < number))
+
+
+def split_by_time(tx: DataFrame, drift_ratio: float = DRIFT_RATIO, ci_fraction: float = CI_FRACTION) -> DataFrame:
+    """Usable rows with ``split`` ('train' or 'drift') and ``in_ci``, as :func:`assign_splits` gives them.
+
+    No row is numbered: the keys of the first drift row and of the first row after
+    the CI subset are found by counting, and every row is compared with them.
     """
-    usable = usable_transactions(tx)
-    sample_from = tx.filter(_usable_condition()).select(*TIME_ORDER)
-    return with_position(
-        usable, TIME_ORDER, out="pos", total_col="n_usable", num_buckets=num_buckets, sample_from=sample_from
+    hours = F.floor(_clock(F.col("TX_DATETIME")) / F.lit(3_600_000_000))
+    keys = tx.filter(_usable_condition()).select(*TIME_ORDER).distinct()
+    # One row per hour of the history: its length is bounded by the calendar, not by the number of transactions.
+    counts = sorted(tuple(r) for r in keys.groupBy(hours.alias("hour")).count().collect())
+    n = sum(count for _, count in counts)
+    n_train = n - math.floor(n * float(drift_ratio))
+
+    def key_at(position: int) -> Row | None:
+        for hour, count in counts:
+            if position < count:
+                start = dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)
+                first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (start, start + dt.timedelta(hours=1)))
+                return _key_at(keys.filter((F.col("TX_DATETIME") >= first) & (F.col("TX_DATETIME") < last)), position)
+            position -= count
+        return None
+
+    return usable_transactions(tx).withColumns(
+        {
+            "split": F.when(_before(key_at(n_train)), F.lit("train")).otherwise(F.lit("drift")),
+            "in_ci": _before(key_at(math.floor(n_train * float(ci_fraction)))),
+        }
     )
 
 
@@ -81,8 +146,8 @@ def assign_splits(ordered: DataFrame, drift_ratio: float = DRIFT_RATIO, ci_fract
 
 def split_datasets(split: DataFrame) -> DataFrame:
     """One row per row and dataset it lands in: train, drift, and ci (a subset of train)."""
-    ci = split.filter(F.col("in_ci")).withColumn("split", F.lit("ci"))
-    return split.unionByName(ci).drop("in_ci")
+    names = F.when(F.col("in_ci"), F.array("split", F.lit("ci"))).otherwise(F.array("split"))
+    return split.withColumn("split", F.explode(names)).drop("in_ci")
 
 
 def split_counts(split: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ with the largest remainders, equal remainders to the lower label.
 
 Which rows of a class are kept is decided by a seeded hash rank:
 ``md5(seed:purpose:key)`` then the key.  The rank is exact and computed with
-the bucketed position helper, so a class holding almost every row (legitimate
+the distributed position helper, so a class holding almost every row (legitimate
 transactions) is still numbered by many tasks.  The class table the quotas
 come from has one row per label and is the only thing the window functions
 here run over.
@@ -47,13 +47,12 @@ def quota_table(totals: DataFrame, held_out: float, label: str) -> DataFrame:
 
 def stratified_keep(
     df: DataFrame, held_out: float, key: str = "TRANSACTION_ID", label: str = "TX_FRAUD",
-    seed: int = SEED, purpose: str = "sample", key_sample: DataFrame | None = None,
+    seed: int = SEED, purpose: str = "sample", size_from: DataFrame | None = None,
 ) -> DataFrame:
     """Tag each row with ``kept``: whether it is among its class's quota by hash rank.
 
-    ``key_sample`` is an optional cheap DataFrame of (key, label) pairs with a
-    similar class mix -- the raw table's two columns, say -- to draw the rank
-    buckets from instead of recomputing ``df``.
+    ``size_from`` is an optional DataFrame with about as many rows that is cheaper
+    to count than ``df``.
     """
     ranked = with_position(
         df.withColumn("_h", hash_key(key, seed, purpose)),
@@ -61,14 +60,14 @@ def stratified_keep(
         group_cols=[label],
         out="_rank",
         group_info=lambda totals: quota_table(totals, held_out, label),
-        sample_from=_hashed(key_sample, key, seed, purpose),
+        size_from=size_from,
     )
     return ranked.withColumn("kept", F.col("_rank") < F.col("quota")).drop("_h", "_rank", "quota")
 
 
 def stratified_folds(
     df: DataFrame, k: int, key: str = "TRANSACTION_ID", label: str = "TX_FRAUD", seed: int = SEED,
-    key_sample: DataFrame | None = None,
+    size_from: DataFrame | None = None,
 ) -> DataFrame:
     """Assign ``fold`` in 0..k-1 so fold sizes differ by at most one, overall and per class.
 
@@ -88,7 +87,7 @@ def stratified_folds(
         out="_rank",
         total_col="_class_rows",
         group_info=class_offsets,
-        sample_from=_hashed(key_sample, key, seed, "fold"),
+        size_from=size_from,
     )
     fold = F.when(
         F.col("_class_rows") < k,
@@ -97,12 +96,6 @@ def stratified_folds(
     return ranked.withColumn("fold", fold.cast("int")).drop("_h", "_rank", "_class_rows", "_offset")
 
 
-def _hashed(key_sample: DataFrame | None, key: str, seed: int, purpose: str) -> DataFrame | None:
-    if key_sample is None:
-        return None
-    return key_sample.withColumn("_h", hash_key(key, seed, purpose))
-
-
 def class_weight(fit: DataFrame, label: str = "TX_FRAUD") -> DataFrame:
     """n_neg, n_pos and scale_pos_weight = n_neg / n_pos (null without positives)."""
     counts = fit.agg(

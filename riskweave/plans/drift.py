@@ -13,10 +13,10 @@ from riskweave.operators.drift import (
     window_checkpoints,
     window_overlap,
 )
-from riskweave.functions.calendar import FEATURES, with_calendar
-from riskweave.operators.splits import feature_rows
-from riskweave.plans.preparation import ordered_transactions
-from riskweave.plans.preparation import SPLIT_FEATURES_CTE
+from riskweave.functions.calendar import FEATURES
+from riskweave.operators.ranking import with_position
+from riskweave.operators.splits import TIME_ORDER, feature_rows
+from riskweave.plans.preparation import SPLIT_FEATURES_CTE, split_transactions
 from riskweave.plans.profiling import TRAIN_BINS_CTE, stored_baseline
 
 ROLLING_SIZE = 20
@@ -24,7 +24,7 @@ ROLLING_STEP = 10
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(ordered_transactions(spark, data_dir))
+    return feature_rows(split_transactions(spark, data_dir))
 
 
 def checked_baseline(spark: SparkSession, data_dir: str, baseline_id: int) -> DataFrame:
@@ -107,24 +107,11 @@ def rolling_from_records(
 
 def rolling_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the drift split in time order: PSI over the last 20 records at every 10th."""
-    ordered = ordered_transactions(spark, data_dir)
-    feats = feature_rows(ordered)
+    feats = _split_features(spark, data_dir)
     baseline = train_baseline(long_values(feats.filter(F.col("split") == "train"), []))
-    return rolling_from_records(drift_records(ordered), baseline, "record_no", "n_records")
-
-
-def drift_records(ordered: DataFrame, drift_ratio: float = 0.2) -> DataFrame:
-    """Drift rows numbered from 1 in time order, with the drift row count and the features.
-
-    The drift split is the tail of the global order, so its record number is
-    the global position minus the train size: no second ranking is needed.
-    """
-    n = F.col("n_usable")
-    n_train = n - F.floor(n.cast("double") * F.lit(float(drift_ratio)))
-    numbered = ordered.filter(F.col("split") == "drift").withColumns(
-        {"record_no": F.col("pos") - n_train + 1, "n_records": n - n_train}
-    )
-    return with_calendar(numbered).select("record_no", "n_records", *FEATURES)
+    drift = feats.filter(F.col("split") == "drift").select(*TIME_ORDER, *FEATURES)
+    records = with_position(drift, TIME_ORDER, out="record_no", start=1, total_col="n_records")
+    return rolling_from_records(records, baseline, "record_no", "n_records")
 
 
 def _psi_sql(actual: str, group: str) -> str:

@@ -68,6 +68,27 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missed_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds caught and missed at each run's stored threshold, by kind of fraud, with their amounts."""
+    frauds = _with_threshold(spark, data_dir, HELD_OUT).filter(F.col("TX_FRAUD") == 1)
+    payments = load_table(spark, data_dir, "transactions").dropDuplicates(["TRANSACTION_ID"]).select(
+        "TRANSACTION_ID", "TX_FRAUD_SCENARIO", F.coalesce(F.nanvl("TX_AMOUNT", F.lit(0.0)), F.lit(0.0)).alias("amount")
+    )
+    caught = F.col("fraud_probability") >= F.col("decision_threshold")
+    amount = F.coalesce("amount", F.lit(0.0))
+    return (
+        frauds.join(payments, "TRANSACTION_ID", "left")
+        .groupBy("run_id", "split", "TX_FRAUD_SCENARIO")
+        .agg(
+            F.count(F.lit(1)).alias("n_fraud"),
+            F.count_if(caught).alias("n_caught"),
+            (F.count_if(caught) / F.count(F.lit(1))).alias("recall"),
+            F.sum(amount).alias("fraud_amount"),
+            F.sum(F.when(caught, F.lit(0.0)).otherwise(amount)).alias("missed_amount"),
+        )
+    )
+
+
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 at each run's stored threshold, on test and drift."""
     rows = _with_threshold(spark, data_dir, HELD_OUT)
@@ -264,3 +285,23 @@ SELECT preset, arg_max(run_id, (best_cv_auc, -epoch_us(started_at), -run_id)) AS
        arg_max_null(decision_threshold, (best_cv_auc, -epoch_us(started_at), -run_id)) AS decision_threshold
 FROM joined GROUP BY preset
 """
+
+MISSED_FRAUD_REPORT_SQL = """
+WITH frauds AS (
+  SELECT o.*, r.decision_threshold FROM (SELECT DISTINCT * FROM model_outputs) o JOIN model_runs r ON r.run_id = o.run_id
+  WHERE o.split IN ('test', 'drift') AND o.TX_FRAUD = 1 AND o.fraud_probability IS NOT NULL
+    AND NOT isnan(o.fraud_probability) AND r.decision_threshold IS NOT NULL
+),
+payments AS (
+  SELECT DISTINCT TRANSACTION_ID, TX_FRAUD_SCENARIO,
+         CASE WHEN TX_AMOUNT IS NULL OR isnan(TX_AMOUNT) THEN 0 ELSE TX_AMOUNT END AS amount
+  FROM transactions
+)
+SELECT run_id, split, TX_FRAUD_SCENARIO, count(*) AS n_fraud,
+       count(*) FILTER (WHERE fraud_probability >= decision_threshold) AS n_caught,
+       count(*) FILTER (WHERE fraud_probability >= decision_threshold) / count(*) AS recall,
+       sum(coalesce(amount, 0)) AS fraud_amount,
+       coalesce(sum(coalesce(amount, 0)) FILTER (WHERE fraud_probability < decision_threshold), 0) AS missed_amount
+FROM frauds LEFT JOIN payments USING (TRANSACTION_ID)
+GROUP BY run_id, split, TX_FRAUD_SCENARIO
+"""

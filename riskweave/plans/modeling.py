@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -20,10 +20,11 @@ from riskweave.functions.calendar import FEATURES, all_features_usable
 from riskweave.models import training as tr
 from riskweave.operators import evaluation as ev
 from riskweave.operators.ranking import with_position
-from riskweave.operators.splits import drift_rows, training_rows
+from riskweave.operators.splits import drift_rows, feature_rows, training_rows, usable_transactions
 from riskweave.operators.stratify import class_weight as weight_of, hash_key, stratified_folds
-from riskweave.plans.sampling import key_sample, model_rows, parts_from
+from riskweave.plans.sampling import model_rows, parts_from
 from riskweave.sources.bundle import Bundle, load_bundle, save_bundle
+from riskweave.sources.tables import load_table
 
 SEED = 42
 KEEP = ["TRANSACTION_ID", "TX_FRAUD"]
@@ -35,7 +36,7 @@ def training_parts(spark: SparkSession, data_dir: str, ci_only: bool = False) ->
     train = training_rows(model_rows(spark, data_dir))
     if ci_only:
         train = train.filter(F.col("in_ci"))
-    return parts_from(train, SEED, key_sample(spark, data_dir)).checkpoint()
+    return parts_from(train, SEED).checkpoint()
 
 
 def _scale_pos_weight(fit_rows: DataFrame) -> float | None:
@@ -77,15 +78,15 @@ FOLD_SCHEMA = StructType(
 )
 
 
-def _folded(parts: DataFrame, k: int, data_keys: DataFrame | None = None) -> DataFrame:
+def _folded(parts: DataFrame, k: int) -> DataFrame:
     fit_rows = parts.filter(F.col("part") == "fit")
-    return stratified_folds(fit_rows, k, key_sample=data_keys).checkpoint()
+    return stratified_folds(fit_rows, k).checkpoint()
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per-fold AUC of one boosted-tree parameter set under stratified k-fold cross-validation."""
     parts = training_parts(spark, data_dir)
-    folded = _folded(parts, k, key_sample(spark, data_dir))
+    folded = _folded(parts, k)
     scale = _scale_pos_weight(parts.filter(F.col("part") == "fit"))
     folds = tr.fold_scores("boosted_trees", tr.TREE_DEFAULTS, folded, k, scale)
     return spark.createDataFrame([(f["fold"], f["n_rows"], f["n_pos"], f["auc"]) for f in folds], FOLD_SCHEMA)
@@ -133,7 +134,7 @@ def _best(results: list[dict]) -> dict:
 def tune(spark: SparkSession, data_dir: str, n_trials: int = 5, k: int = 5) -> DataFrame:
     """Seeded random search over boosted-tree parameters, each trial cross-validated."""
     parts = training_parts(spark, data_dir)
-    folded = _folded(parts, k, key_sample(spark, data_dir))
+    folded = _folded(parts, k)
     scale = _scale_pos_weight(parts.filter(F.col("part") == "fit"))
     results = search("boosted_trees", tr.draw_tree_params(n_trials, SEED), folded, k, scale)
     rows = [(r["trial"], tr.params_json(r["params"]), r["cv_roc_auc"], r["is_best"]) for r in results]
@@ -153,9 +154,8 @@ def split_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataF
     names = F.array(*[F.lit(f) for f in FEATURES])
     per_feature = internal.groupBy("idx").agg(F.count(F.lit(1)).alias("splits"), F.sum("gain").alias("_g"))
     total = per_feature.agg(F.sum("_g").alias("_total"))
-    ranked = with_position(
-        per_feature.withColumn("_neg", -F.col("splits")), ["_neg", "idx"], out="_r"
-    )
+    # At most one row per model feature, so one task may rank them.
+    ranked = per_feature.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("splits"), "idx")) - 1)
     joined = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
     return joined.filter(F.col("_r") < top).select(
         F.element_at(names, F.col("idx") + 1).alias("feature"),
@@ -194,8 +194,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(f) for f in FEATURES]), F.col("permuted"))
     drops = drops.select(F.col("permuted").alias("feature"), (F.col("_base") - F.col("auc")).alias("auc_drop"),
                          order.alias("_order"))
-    ranked = with_position(drops.withColumn("_neg", -F.col("auc_drop")), ["_neg", "_order"], out="_r")
-    return ranked.select("feature", "auc_drop", (F.col("_r") + 1).cast("int").alias("rank"))
+    rank = F.row_number().over(Window.orderBy(F.desc("auc_drop"), "_order"))  # one row per model feature
+    return drops.select("feature", "auc_drop", rank.cast("int").alias("rank"))
 
 
 def _test_threshold(model, parts: DataFrame) -> dict:
@@ -247,7 +247,7 @@ def score_transactions(spark: SparkSession, data_dir: str, bundle_path: str | No
         bundle_path = new_work_path(spark, "bundle")
         save_bundle(spark, bundle, bundle_path)
     bundle = load_bundle(spark, bundle_path)
-    rows = model_rows(spark, data_dir).filter(all_features_usable())
+    rows = feature_rows(usable_transactions(load_table(spark, data_dir, "transactions"))).filter(all_features_usable())
     scored = score_with_bundle(bundle, rows, ["TRANSACTION_ID"])
     out = new_work_path(spark, "scored")
     scored.write.mode("overwrite").parquet(out)
@@ -298,7 +298,7 @@ def run_preset(spark: SparkSession, data_dir: str, preset: str, out_dir: str | N
     kind = "neural" if preset == "neural" else "boosted_trees"
     parts = training_parts(spark, data_dir, ci_only=(preset == "ci"))
     k = 3 if kind == "neural" else 5
-    folded = _folded(parts, k, key_sample(spark, data_dir))
+    folded = _folded(parts, k)
     fit_rows = parts.filter(F.col("part") == "fit")
     scale = _scale_pos_weight(fit_rows) if kind == "boosted_trees" else None
     trials = tr.draw_neural_params(1, SEED, max_iter=1) if kind == "neural" else tr.draw_tree_params(5, SEED)

@@ -18,6 +18,7 @@ from riskweave.operators.splits import (
     assign_splits,
     chronological_order as order_rows,
     quarantine,
+    split_by_time,
     split_counts as count_splits,
     split_datasets,
     usable_transactions,
@@ -31,6 +32,11 @@ def ordered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_splits(order_rows(load_table(spark, data_dir, "transactions")))
 
 
+def split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable transactions with ``split`` and ``in_ci``, for jobs that need no positions."""
+    return split_by_time(load_table(spark, data_dir, "transactions"))
+
+
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable transactions numbered from 0 by time, ties broken by transaction id."""
     ordered = order_rows(load_table(spark, data_dir, "transactions"))
@@ -51,12 +57,12 @@ def head_fraction(spark: SparkSession, data_dir: str, fraction: float = CI_FRACT
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and fraud rows in the train, drift and CI datasets."""
-    return count_splits(ordered_transactions(spark, data_dir))
+    return count_splits(split_transactions(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, day, weekday (Monday 0), month and weekend flag of each distinct timed transaction."""
-    tx = load_table(spark, data_dir, "transactions").filter(F.col("TX_DATETIME").isNotNull()).dropDuplicates()
+    tx = load_table(spark, data_dir, "transactions").filter(F.col("TX_DATETIME").isNotNull()).dropDuplicates(["TRANSACTION_ID"])
     return with_calendar(tx).select("TRANSACTION_ID", *FEATURES[2:])
 
 
@@ -95,7 +101,7 @@ def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The second write replaces the first, so each folder holds each row once.
     """
-    datasets = split_datasets(ordered_transactions(spark, data_dir)).select(*TRANSACTION_COLUMNS, "split")
+    datasets = split_datasets(split_transactions(spark, data_dir)).select(*TRANSACTION_COLUMNS, "split")
     out = out_dir or new_work_path(spark, "write-splits")
     for _ in range(2):
         write_split_datasets(datasets, out)

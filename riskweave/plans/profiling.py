@@ -10,7 +10,7 @@ from riskweave.functions.calendar import FEATURES
 from riskweave.operators.drift import full_bins, histogram as bin_counts, long_values, profile, train_baseline
 from riskweave.operators.splits import feature_rows, usable_transactions
 from riskweave.functions.calendar import with_calendar
-from riskweave.plans.preparation import SPLIT_FEATURES_CTE, ordered_transactions
+from riskweave.plans.preparation import SPLIT_FEATURES_CTE, split_transactions
 from riskweave.sources.baseline_store import load_baselines, read_feature_keyed, save_baseline, write_feature_keyed
 from riskweave.sources.tables import load_table
 
@@ -19,13 +19,17 @@ APPROX_ACCURACY = 10_000
 
 def split_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form (split, feature, value) of every usable transaction."""
-    return long_values(feature_rows(ordered_transactions(spark, data_dir)), ["split"])
+    return long_values(feature_rows(split_transactions(spark, data_dir)), ["split"])
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and exact p10/p50/p90 per feature in the train and drift splits."""
     prof = profile(split_values(spark, data_dir), ["split"])
-    return prof.select(
+    names = spark.range(1).select(
+        F.explode(F.array(F.lit("train"), F.lit("drift"))).alias("split"), F.array(*[F.lit(f) for f in FEATURES]).alias("_f")
+    )
+    every = names.select("split", F.explode("_f").alias("feature"))  # a split without rows is reported too
+    return every.join(prof, ["split", "feature"], "left").fillna(0, ["n"]).select(
         "split", "feature", "n", "mean", "std",
         F.col("quantiles")[0].alias("p10"), F.col("quantiles")[1].alias("p50"), F.col("quantiles")[2].alias("p90"),
     )

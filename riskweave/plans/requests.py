@@ -63,7 +63,6 @@ def valid_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_copies(
     copies: DataFrame, group_cols: list[str] | None = None, broadcast_offsets: bool = True,
-    key_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``first``, the number from 1 (within the group, in (received_at, request_id)
     order) of each distinct request's first copy, and ``n_records``, all copies in the group.
@@ -77,23 +76,17 @@ def numbered_copies(
     collapsed = copies.checkpoint()
     cum = running_totals(
         collapsed, REQUEST_ORDER, ["copies"], group_cols, prefix="_before_", inclusive=False,
-        broadcast_offsets=broadcast_offsets, sample_from=key_sample,
+        broadcast_offsets=broadcast_offsets, size_from=collapsed,
     )
     totals = collapsed.groupBy(*group_cols).agg(F.sum("copies").alias("n_records"))
     joined = join_on_keys(cum, totals, group_cols, broadcast=broadcast_offsets)
     return joined.withColumn("first", F.col("_before_copies") + 1).drop("_before_copies")
 
 
-def request_keys(spark: SparkSession, data_dir: str, group_cols: list[str] | None = None) -> DataFrame:
-    """Ordering keys of the raw request log: a cheap scan to draw rank buckets from."""
-    cols = [*(group_cols or []), *REQUEST_ORDER]
-    return load_table(spark, data_dir, "score_requests").select(*cols).dropna()
-
-
 def request_rolling_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43) -> DataFrame:
     """Rolling request drift in batch: PSI over the last 20 valid requests at every 10th."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
-    records = numbered_copies(valid_copies(spark, data_dir).drop("terminal_id"), key_sample=request_keys(spark, data_dir))
+    records = numbered_copies(valid_copies(spark, data_dir).drop("terminal_id"))
     return rolling_from_records(records, baseline, "first", "n_records", copies="copies")
 
 
@@ -101,9 +94,7 @@ def rolling_psi_by_terminal(spark: SparkSession, data_dir: str, baseline_id: int
     """Rolling request drift with a separate count window per sending terminal."""
     baseline = checked_baseline(spark, data_dir, baseline_id)
     valid = valid_copies(spark, data_dir).filter(F.col("terminal_id").isNotNull())
-    records = numbered_copies(
-        valid, ["terminal_id"], broadcast_offsets=False, key_sample=request_keys(spark, data_dir, ["terminal_id"])
-    )
+    records = numbered_copies(valid, ["terminal_id"], broadcast_offsets=False)
     return rolling_from_records(records, baseline, "first", "n_records", copies="copies", group_cols=["terminal_id"])
 
 

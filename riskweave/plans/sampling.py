@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.context import written
 from riskweave.operators.splits import feature_rows, training_rows
 from riskweave.operators.stratify import class_weight as weight_of, stratified_folds, stratified_keep
-from riskweave.plans.preparation import ordered_transactions
-from riskweave.sources.tables import load_table
+from riskweave.plans.preparation import split_transactions
 
 SAMPLE_HELD_OUT = 0.9
 TEST_SHARE = 0.2
@@ -17,42 +17,33 @@ SEED = 42
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable transactions with split flags and the seven features."""
-    return feature_rows(ordered_transactions(spark, data_dir))
+    return feature_rows(split_transactions(spark, data_dir))
 
 
-def key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(key, label) pairs of the raw table: a two-column scan to draw rank buckets from."""
-    return load_table(spark, data_dir, "transactions").filter(F.col("TX_FRAUD").isNotNull()).select(
-        "TRANSACTION_ID", "TX_FRAUD"
-    )
+def sample_rows(train: DataFrame, held_out: float = SAMPLE_HELD_OUT, seed: int = SEED) -> DataFrame:
+    """The stratified sample, in which each class keeps its share of the rows."""
+    return stratified_keep(train, held_out, seed=seed, purpose="sample").filter(F.col("kept")).drop("kept")
 
 
-def sample_rows(train: DataFrame, held_out: float = SAMPLE_HELD_OUT, seed: int = SEED,
-                keys: DataFrame | None = None) -> DataFrame:
-    tagged = stratified_keep(train, held_out, seed=seed, purpose="sample", key_sample=keys)
-    return tagged.filter(F.col("kept")).drop("kept")
-
-
-def fit_test_parts(sample: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED,
-                   keys: DataFrame | None = None) -> DataFrame:
+def fit_test_parts(sample: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The sample with ``part`` = 'fit' (kept by the quota) or 'test' (held out)."""
-    tagged = stratified_keep(sample, test_share, seed=seed, purpose="split", key_sample=keys)
+    tagged = stratified_keep(sample, test_share, seed=seed, purpose="split")
     return tagged.withColumn("part", F.when(F.col("kept"), F.lit("fit")).otherwise(F.lit("test"))).drop("kept")
 
 
-def parts_from(train: DataFrame, seed: int = SEED, keys: DataFrame | None = None) -> DataFrame:
-    return fit_test_parts(sample_rows(train, seed=seed, keys=keys), seed=seed, keys=keys)
+def parts_from(train: DataFrame, seed: int = SEED) -> DataFrame:
+    """Sampled rows with their part; the small sample is written once, between the two rankings."""
+    return fit_test_parts(written(sample_rows(train, seed=seed), "sample"), seed=seed)
 
 
 def training_parts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Sampled training rows (features and label) with their fit/test part."""
-    return parts_from(training_rows(model_rows(spark, data_dir)), seed, key_sample(spark, data_dir))
+    return parts_from(training_rows(model_rows(spark, data_dir)), seed)
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the training rows at the same fraud ratio, exact per-class quotas, seed 42."""
-    train = training_rows(model_rows(spark, data_dir))
-    return sample_rows(train, keys=key_sample(spark, data_dir)).select("TRANSACTION_ID", "TX_FRAUD")
+    return sample_rows(training_rows(model_rows(spark, data_dir))).select("TRANSACTION_ID", "TX_FRAUD")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +54,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Balanced stratified folds over the fit rows (five for trees, three for the network)."""
     fit = training_parts(spark, data_dir).filter(F.col("part") == "fit")
-    return stratified_folds(fit, k, key_sample=key_sample(spark, data_dir)).select("TRANSACTION_ID", "TX_FRAUD", "fold")
+    return stratified_folds(fit, k).select("TRANSACTION_ID", "TX_FRAUD", "fold")
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@
 * :func:`stream_totals` keeps the running count of scored requests and the
   sum of their probabilities in checkpointed aggregation state and rewrites a
   one-row totals table after every micro-batch.
-* :func:`stream_drift` keeps, per feature, the request count and the last
-  twenty values in checkpointed state (``applyInPandasWithState``) and emits
-  PSI against a stored baseline at every tenth request.
+* :func:`stream_drift` collects valid requests, keeps the newest of them with
+  their count as state, and updates each feature's latest PSI against a stored
+  baseline after every micro-batch.
 
 Sources here are file streams over the request log folder; any streaming
 DataFrame with the request columns can be passed to the ``*_query`` builders.
@@ -18,25 +18,19 @@ DataFrame with the request columns can be passed to the ``*_query`` builders.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from riskweave.context import new_work_path, ship_package
+from riskweave.context import new_work_path
 from riskweave.functions.calendar import FEATURES
 from riskweave.functions.request_body import validate
-from riskweave.plans.drift import checked_baseline
-from riskweave.plans.modeling import score_with_bundle, trained_bundle
-from riskweave.sources.bundle import load_bundle, save_bundle
+from riskweave.plans.drift import ROLLING_SIZE, ROLLING_STEP, checked_baseline, rolling_from_records
+from riskweave.plans.requests import REQUEST_ORDER, numbered_copies
+from riskweave.plans.scoring import saved_bundle, score_requests
+from riskweave.sources.bundle import load_bundle
 from riskweave.sources.tables import SCORE_REQUESTS_SCHEMA, table_path
 
-WINDOW = 20
-STEP = 10
-MIN_VALUES = 3
-EPS = 1e-6
+KEPT = ROLLING_SIZE + ROLLING_STEP - 1  # newest requests that can lie in the latest window
 
 
 def stream_path(path: str) -> str:
@@ -61,32 +55,37 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def start_rejections(requests: DataFrame, out_dir: str):
+    """Append invalid requests with their errors to their own sink (trigger: all available data)."""
+    rejected = validate(requests).filter(~F.col("valid")).select("request_id", "received_at", "terminal_id", "payload", "errors")
+    return (
+        rejected.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/rejected")
+        .trigger(availableNow=True).start(f"{out_dir}/rejected")
+    )
+
+
 def start_scoring(requests: DataFrame, bundle_path: str, out_dir: str):
     """Start the scoring and rejection queries (trigger: all available data)."""
-    spark = requests.sparkSession
-    bundle = load_bundle(spark, bundle_path)
-    checked = validate(requests)
-    scored = score_with_bundle(bundle, checked.filter(F.col("valid")), ["request_id", "received_at"])
-    rejected = checked.filter(~F.col("valid")).select("request_id", "received_at", "terminal_id", "payload", "errors")
-    q1 = (
-        scored.writeStream.format("parquet").outputMode("append")
+    bundle = load_bundle(requests.sparkSession, bundle_path)
+    scored = (
+        score_requests(bundle, validate(requests)).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/scored")
         .trigger(availableNow=True).start(f"{out_dir}/scored")
     )
-    q2 = (
-        rejected.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/rejected")
-        .trigger(availableNow=True).start(f"{out_dir}/rejected")
-    )
-    return q1, q2
+    return scored, start_rejections(requests, out_dir)
+
+
+def stream_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests that the streaming scorer rejects, with their error codes."""
+    out = out_dir or new_work_path(spark, "stream-rejections")
+    _run(start_rejections(request_stream(spark, table_path(data_dir, "score_requests")), out))
+    return spark.read.parquet(f"{out}/rejected").select("request_id", "received_at", "errors")
 
 
 def stream_score(spark: SparkSession, data_dir: str, bundle_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score the request log as a stream with a saved bundle; return the scored sink."""
-    if bundle_path is None:
-        bundle, _ = trained_bundle(spark, data_dir)
-        bundle_path = new_work_path(spark, "bundle")
-        save_bundle(spark, bundle, bundle_path)
+    bundle_path = bundle_path or saved_bundle(spark, data_dir)
     out = out_dir or new_work_path(spark, "stream-score")
     for q in start_scoring(request_stream(spark, table_path(data_dir, "score_requests")), bundle_path, out):
         _run(q)
@@ -126,89 +125,62 @@ def stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/totals")
 
 
-DRIFT_OUT = StructType(
-    [
-        StructField("checkpoint", LongType()),
-        StructField("feature", StringType()),
-        StructField("psi", DoubleType()),
-        StructField("n", IntegerType()),
-    ]
-)
-DRIFT_STATE = StructType([StructField("count", LongType()), StructField("recent", StringType())])
-
-
-def psi_of_window(values: np.ndarray, edges: np.ndarray, expected: np.ndarray) -> float:
-    """PSI of window values against expected bin counts; out-of-range values count in n only."""
-    n = len(values)
-    idx = np.searchsorted(edges, values, side="right") - 1
-    idx = np.where(values == edges[-1], len(edges) - 2, idx)
-    inside = (values >= edges[0]) & (values <= edges[-1])
-    counts = np.bincount(idx[inside], minlength=len(edges) - 1)[: len(edges) - 1]
-    a = counts / max(n, 1)
-    e = expected / expected.sum()
-    return float(np.sum((a - e) * np.log((a + EPS) / (e + EPS))))
-
-
-def drift_state_function(baseline: dict[str, tuple[list[float], list[int]]]):
-    """Per-feature state update: count records, keep the last 20, emit PSI at every 10th."""
-    tables = {f: (np.asarray(b, dtype=float), np.asarray(c, dtype=float)) for f, (b, c) in baseline.items()}
-
-    def update(key, batches, state):
-        feature = key[0]
-        frame = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"], kind="mergesort")
-        if state.exists:
-            count, recent_text = state.get
-            recent = [float(x) for x in recent_text.split(",")] if recent_text else []
-        else:
-            count, recent = 0, []
-        edges, expected = tables[feature]
-        out = []
-        for v in frame["value"].to_numpy(dtype=float):
-            count += 1
-            recent.append(v)
-            if len(recent) > WINDOW:
-                recent.pop(0)
-            if count % STEP == 0:
-                window = np.asarray(recent)
-                psi = psi_of_window(window, edges, expected) if len(window) >= MIN_VALUES else None
-                out.append((count, feature, psi, len(window)))
-        state.update((count, ",".join(repr(x) for x in recent)))
-        if out:
-            yield pd.DataFrame(out, columns=["checkpoint", "feature", "psi", "n"])
-
-    return update
-
-
-def start_drift(requests: DataFrame, baseline: dict, out_dir: str):
-    checked = validate(requests).filter(F.col("valid"))
-    long = checked.select(
-        "request_id", "received_at",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])).alias("fv"),
-    ).select("request_id", "received_at", "fv.feature", "fv.value")
-    drift = long.groupBy("feature").applyInPandasWithState(
-        drift_state_function(baseline), DRIFT_OUT, DRIFT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def start_drift(requests: DataFrame, baseline: DataFrame, out_dir: str):
+    """Collect valid requests and rewrite the latest-PSI table after every micro-batch.
+
+    Requests may arrive late, so their numbers are known only when all are there.
+    The newest ``KEPT`` requests and the count of all are enough for the latest
+    window however late a row comes; each micro-batch writes them as its state.  A
+    batch that is run again after a restart replaces what it wrote before.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = validate(batch).filter(F.col("valid")).select(*REQUEST_ORDER, *FEATURES)
+        valid.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
+        arrived = spark.read.schema(valid.schema).parquet(f"{out_dir}/records/batch={batch_id}")
+        seen, newest = arrived.count(), arrived
+        if batch_id > 0:
+            before = spark.read.parquet(f"{out_dir}/state/{batch_id - 1}")
+            last = before.first()
+            seen += last["n_seen"] if last else 0
+            newest = before.drop("n_seen", "number").unionByName(arrived)
+        newest = newest.orderBy(*[F.desc(c) for c in REQUEST_ORDER]).limit(KEPT)
+        back = F.row_number().over(Window.orderBy(*[F.desc(c) for c in REQUEST_ORDER]))  # over KEPT rows at most
+        numbered = newest.withColumns({"n_seen": F.lit(seen).cast("long"), "number": (F.lit(seen + 1) - back).cast("long")})
+        numbered.write.mode("overwrite").parquet(f"{out_dir}/state/{batch_id}")
+
+        state = spark.read.schema(numbered.schema).parquet(f"{out_dir}/state/{batch_id}")
+        latest = rolling_from_records(state, baseline, "number", "n_seen").filter(F.col("checkpoint") == seen - seen % ROLLING_STEP)
+        baseline.select("feature").join(latest, "feature", "left").select(
+            "feature", F.coalesce("psi", F.lit(0.0)).alias("psi")
+        ).write.mode("overwrite").parquet(f"{out_dir}/latest")
+
     return (
-        drift.writeStream.format("parquet").outputMode("append")
+        requests.writeStream.foreachBatch(take)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/drift")
-        .trigger(availableNow=True).start(f"{out_dir}/drift")
+        .trigger(availableNow=True).start()
     )
 
 
-def latest_psi(spark: SparkSession, drift_dir: str, features: list[str]) -> DataFrame:
-    """The latest PSI per feature; 0.0 for a feature before its first checkpoint."""
-    all_features = spark.createDataFrame([(f,) for f in features], "feature string")
-    latest = spark.read.parquet(drift_dir).groupBy("feature").agg(F.max_by("psi", "checkpoint").alias("psi"))
-    return all_features.join(latest, "feature", "left").select("feature", F.coalesce("psi", F.lit(0.0)).alias("psi"))
+def drift_of_records(spark: SparkSession, baseline: DataFrame, out_dir: str) -> DataFrame:
+    """Rolling PSI of all requests collected so far, by the same operators as the batch job."""
+    records = spark.read.parquet(f"{out_dir}/records").select(*REQUEST_ORDER, *FEATURES)
+    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return rolling_from_records(numbered_copies(copies), baseline, "first", "n_records", copies="copies")
 
 
 def stream_drift(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_dir: str | None = None) -> DataFrame:
     """Rolling PSI over the request stream at every tenth valid request, with a latest-value table."""
-    ship_package(spark)
-    rows = checked_baseline(spark, data_dir, baseline_id).collect()
-    baseline = {r["feature"]: (list(r["bins"]), list(r["counts"])) for r in rows}
+    baseline = checked_baseline(spark, data_dir, baseline_id)
     out = out_dir or new_work_path(spark, "stream-drift")
     _run(start_drift(request_stream(spark, table_path(data_dir, "score_requests")), baseline, out))
-    drift = spark.read.schema(DRIFT_OUT).parquet(f"{out}/drift")
-    latest_psi(spark, f"{out}/drift", sorted(baseline)).write.mode("overwrite").parquet(f"{out}/latest")
-    return drift
+    return drift_of_records(spark, baseline, out)
+
+
+def latest_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_dir: str | None = None) -> DataFrame:
+    """Each feature's current drift on the request stream; 0.0 before the tenth valid request."""
+    baseline = checked_baseline(spark, data_dir, baseline_id)
+    out = out_dir or new_work_path(spark, "latest-psi")
+    _run(start_drift(request_stream(spark, table_path(data_dir, "score_requests")), baseline, out))
+    return spark.read.parquet(f"{out}/latest")

@@ -35,6 +35,7 @@ JOBS = [
     ("evaluation", "best_f1_threshold"),
     ("evaluation", "apply_threshold"),
     ("evaluation", "threshold_metrics"),
+    ("evaluation", "missed_fraud_report"),
     ("evaluation", "fold_auc"),
     ("evaluation", "trial_cv_auc"),
     ("evaluation", "best_trial"),

@@ -153,6 +153,22 @@ def test_request_integer_coercion(spark, hour, expected, errors):
     assert row["TX_HOUR"] == expected
 
 
+@pytest.mark.parametrize("after", [" junk", '{"a": 1}', "]", ', {"a": 1}'])
+def test_request_body_ends_with_its_object(spark, after):
+    body = "{" + BODY + ', "TX_HOUR": 1}'
+    rows = spark.createDataFrame([(1, body + after), (2, f" {body}\n")], "request_id long, payload string")
+    assert {r["request_id"]: r["errors"] for r in validate(rows).collect()} == {1: ["body"], 2: []}
+
+
+def test_request_numbers_lose_no_digits(spark):
+    wide = "1234567890123456789012345678901.5"
+    body = "{" + BODY.replace("12.5", f'"{wide}"') + ', "TX_HOUR": %s}'
+    rows = spark.createDataFrame([(1, body % "14.0000000001"), (2, body % "14")], "request_id long, payload string")
+    got = {r["request_id"]: r for r in validate(rows).collect()}
+    assert got[1]["errors"] == ["TX_HOUR:type"]
+    assert got[2]["errors"] == [] and got[2]["TX_AMOUNT"] == float(wide)
+
+
 @pytest.mark.parametrize("payload", ["[1, 2]", "", '{"TX_AMOUNT": 1', "  "])
 def test_request_body_must_be_object(spark, payload):
     df = spark.createDataFrame([(1, payload)], "request_id long, payload string")
