@@ -199,3 +199,52 @@ def test_stream_score_survives_restart_without_repeats(spark, sf001, tmp_path):
     from riskweave.functions.request_body import validate
 
     assert scored.count() == validate(requests).filter("valid").count()
+    from riskweave.plans.scoring import score_requests
+
+    batch = score_requests(load_bundle(spark, bundle_path), validate(requests))
+    assert sorted(scored.select(*batch.columns).collect()) == sorted(batch.collect())
+
+
+@pytest.mark.parametrize("kind,params", [("boosted_trees", SMALL_TREES), ("neural", dict(tr.NEURAL_DEFAULTS, max_iter=1))])
+def test_fits_ignore_partitioning(spark, kind, params):
+    train = _training_frame(spark, 600)
+    a, b = (
+        tr.probabilities(tr.fit(kind, params, train.repartition(n), 9.0), train, ["TRANSACTION_ID"]).orderBy("TRANSACTION_ID").collect()
+        for n in (8, 1)
+    )
+    assert a == b
+
+
+def test_neural_finds_later_fraud_and_follows_its_rate(spark, data_root):
+    from riskweave.operators.evaluation import roc_auc
+    from riskweave.operators.splits import drift_rows
+    from riskweave.plans.modeling import training_parts
+    from riskweave.plans.sampling import model_rows
+
+    tables = os.path.join(data_root, "sf0.1")
+    fit_rows, later = training_parts(spark, tables).filter("part = 'fit'"), drift_rows(model_rows(spark, tables))
+    aucs = [
+        roc_auc(tr.probabilities(tr.fit("neural", dict(tr.NEURAL_DEFAULTS, lr=rate), fit_rows), later, ["TX_FRAUD"])).first()["auc"]
+        for rate in (0.01, 0.001)
+    ]
+    assert aucs[0] >= 0.6 and aucs[0] != aucs[1]
+
+
+def test_drift_stream_in_many_batches_with_a_restart(spark, odd, tmp_path):
+    """Late requests reach the stream in other micro-batches than their neighbours in time."""
+    from riskweave.plans.drift import checked_baseline
+    from riskweave.plans.requests import request_rolling_psi
+    from riskweave.streaming.jobs import drift_of_records, request_stream, start_drift
+
+    requests, baseline = spark.read.parquet(f"{odd}/score_requests.parquet"), checked_baseline(spark, odd, 43)
+    src, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    for run in (0, 1):
+        for part in (0, 1):
+            requests.filter(F.pmod("request_id", F.lit(4)) == 2 * run + part).coalesce(1).write.parquet(f"{src}/part={run}{part}")
+        start_drift(request_stream(spark, src + "/*", 1), baseline, out).awaitTermination()
+    want = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in request_rolling_psi(spark, odd).collect()}
+    got = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in drift_of_records(spark, baseline, out).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+    last = max(c for c, _ in want)
+    latest = {r["feature"]: r["psi"] for r in spark.read.parquet(f"{out}/latest").collect()}
+    assert latest == {f: pytest.approx(psi, abs=1e-9) for (c, f), (psi, _) in want.items() if c == last}
