@@ -26,6 +26,8 @@ ANSWERS_SCHEMA = "part int, answers binary"
 CONTEXT = np.dtype([("doc", "<i8"), ("before", "u1"), ("windows", "u1")])
 #: Contexts that are sorted at once; those of one anchor stay together.
 SORTED_CONTEXTS = 30_000
+#: Bytes of text whose anchors are sought at once; this takes about a hundred times as much memory.
+SOUGHT_BYTES = 1 << 18
 ANSWER = np.dtype([("key", "<u8"), ("earlier", "<u4")])
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -124,7 +126,7 @@ def remove_earlier_text(
 
     def slices(rows: pa.Table):
         ids = numbers(rows)
-        for row, data, offsets in text_slices(rows["text"]):
+        for row, data, offsets in text_slices(rows["text"], SOUGHT_BYTES):
             found = Contexts(data, offsets, length, anchor)
             yield data, offsets, found, ids[row + np.searchsorted(offsets, found.first, "right") - 1]
 
@@ -144,6 +146,7 @@ def remove_earlier_text(
             pieces.append(data[spread(found.first[own], context["windows"].astype(np.int64) + length - 1)])
         contexts, text = np.concatenate(listed), np.concatenate([np.empty(0, np.uint8), *pieces])
         keys, anchors = np.concatenate(hashes).T
+        del known, listed, pieces, hashes
         sizes = contexts["windows"].astype(np.int64) + length - 1
         starts = np.cumsum(sizes) - sizes
         chosen = _smallest(keys, contexts["doc"])[0]
