@@ -154,18 +154,22 @@ def remove_earlier_text(
         bounds = bucket_bounds(anchors[chosen], parts)
         used = np.flatnonzero(np.diff(bounds)).tolist()
         groups = [chosen[bounds[b] : bounds[b + 1]] for b in used]
+        ends = np.cumsum([0, *(int(sizes[g].sum()) for g in groups)])
+        sent = np.empty(ends[-1], np.uint8)  # filled in place, as the texts of a part's contexts are several times its own
+        for g, begin, end in zip(groups, ends[:-1], ends[1:]):
+            sent[begin:end] = text[spread(starts[g], sizes[g])]
         return pa.table(
             {
                 "bucket": pa.array(used, pa.int32()),
                 "part": pa.array([key[0].as_py()] * len(used), pa.int32()),
                 "contexts": pa.array([contexts[g].tobytes() for g in groups], pa.binary()),
-                "text": pa.array([text[spread(starts[g], sizes[g])].tobytes() for g in groups], pa.binary()),
+                "text": pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(sent)]),
             }
         )
 
     def compare(rows: pa.Table) -> pa.Table:
         each = [np.frombuffer(c.as_py(), CONTEXT) for c in rows["contexts"]]
-        texts = [np.frombuffer(t.as_py(), np.uint8) for t in rows["text"]]
+        texts = [np.frombuffer(t.as_buffer(), np.uint8) for t in rows["text"]]
         keys, anchors, starts, done = [], [], [], 0
         for contexts, text in zip(each, texts):
             sizes = contexts["windows"].astype(np.int64) + length - 1
