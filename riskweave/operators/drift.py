@@ -24,7 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave.context import written
 from riskweave.functions.calendar import FEATURES
+from riskweave.operators.ranking import join_on_keys, running_totals
 
 EPS = 1e-6
 N_BINS = 10
@@ -74,31 +76,53 @@ def equal_width_edges(lo: Column, hi: Column, n_bins: int = N_BINS) -> Column:
 
 
 def profile(values: DataFrame, group_cols: Sequence[str] = (), approx_accuracy: int | None = None) -> DataFrame:
-    """n, mean, sample deviation and p10/p50/p90 per (group, feature), nulls and NaN skipped.
+    """n, mean, sample deviation, min and max per (group, feature), nulls and NaN skipped.
 
-    With ``approx_accuracy`` unset, quantiles are exact and linearly interpolated
-    at ``q * (n - 1)``; the exact aggregate keeps each group's distinct values in
-    memory.  With it set, ``percentile_approx`` keeps a bounded sketch whose rank
-    error is at most ``n / approx_accuracy``.
+    With ``approx_accuracy`` set, ``quantiles`` holds approximate ones from a bounded
+    sketch whose rank error is at most ``n / approx_accuracy``.  For exact ones see
+    :func:`exact_quantiles`.
     """
     v = F.when(is_present(F.col("value")), F.col("value"))
-    if approx_accuracy:
-        q = F.percentile_approx(v, QUANTILES, approx_accuracy)
-    else:
-        q = F.percentile(v, F.array(*[F.lit(x) for x in QUANTILES]))
+    sketched = [F.percentile_approx(v, QUANTILES, approx_accuracy).alias("quantiles")] if approx_accuracy else []
     return (
         values.groupBy(*group_cols, "feature")
         .agg(
             F.count(v).alias("n"),
             F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"),
-            q.alias("quantiles"),
             F.min(v).alias("min"),
             F.max(v).alias("max"),
+            *sketched,
         )
     )
 
 
+def exact_quantiles(values: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``quantiles`` (p10, p50, p90) per (group, feature), interpolated linearly at ``q * (n - 1)``.
+
+    Nulls and NaN are skipped; a group without values has no row.  Equal values are
+    counted first, and running counts over the distinct values tell which one stands
+    at a position, so no task holds all values of a feature.  Groups should be few,
+    as their totals are broadcast.
+    """
+    keys = [*group_cols, "feature"]
+    present = values.filter(is_present(F.col("value")))
+    counted = written(present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count")), "value-counts")
+    totals = counted.groupBy(*keys).agg(F.sum("count").alias("total"))
+    ranked = join_on_keys(running_totals(counted, ["value"], ["count"], keys), totals, keys, broadcast=True)
+
+    def value_at(position: Column) -> Column:
+        here = (F.col("cum_count") - F.col("count") <= position) & (position < F.col("cum_count"))
+        return F.max(F.when(here, F.col("value")))
+
+    def quantile(q: float) -> Column:
+        place = F.lit(q) * (F.col("total") - 1)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        return F.when(low == high, low).otherwise(low + (high - low) * F.max(place - F.floor(place)))
+
+    return ranked.groupBy(*keys).agg(F.array(*[quantile(q) for q in QUANTILES]).alias("quantiles"))
+
+
 def histogram(
     values: DataFrame, edges: DataFrame, group_cols: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -195,7 +219,7 @@ def train_baseline(train_values: DataFrame, n_bins: int = N_BINS) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("bin", "count"))).alias("_bc")
     ).select("feature", F.transform("_bc", lambda s: s["count"]).alias("counts"))
     return prof.join(arrays, "feature", "left").select(
-        "feature", "n", "mean", "std", "quantiles", "bins", "counts"
+        "feature", "n", "mean", "std", "bins", "counts"
     )
 
 

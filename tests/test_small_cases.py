@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from riskweave.functions.calendar import calendar_columns
 from riskweave.functions.request_body import validate
 from riskweave.functions.timestamps import parse_timestamp
 from riskweave.operators import evaluation as ev
-from riskweave.operators.drift import histogram, psi_from_counts
+from riskweave.operators.drift import exact_quantiles, histogram, psi_from_counts
 from riskweave.operators.splits import assign_splits
 from riskweave.plans.drift import rolling_from_records
 
@@ -53,6 +54,13 @@ def test_nan_and_null_count_in_n_only(spark):
     assert row["n"] == 3 and row["n_out_of_range"] == 0
 
 
+def test_exact_quantiles_interpolate_between_repeated_values(spark):
+    values = [3.0] * 40 + [8.5, -2.0, 1e9, 8.5, 0.0, float("nan"), None]
+    got = {r["g"]: r["quantiles"] for r in exact_quantiles(_values(spark, values).union(_values(spark, [1.0, 2.0]).withColumn("g", F.lit("h"))), ["g"]).collect()}
+    assert got["g"] == pytest.approx(np.quantile(values[:-2], [0.1, 0.5, 0.9]).tolist())
+    assert got["h"] == pytest.approx([1.1, 1.5, 1.9])
+
+
 def test_rolling_psi_windows(spark):
     base = _baseline(spark)
     values = [5.0] * 10 + [15.0] * 10 + [25.0] * 10
