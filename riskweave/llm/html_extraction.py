@@ -1,7 +1,7 @@
 """Main text of web pages, with the pages of a host agreeing on where it stands.
 
-Every page scores its containers by the text that they hold and votes for the
-path of the best one.  Votes are counted per host, and each page is then read
+Every page looks for the container that holds its article whole and votes for
+the path of that one.  Votes are counted per host, and each page is then read
 again at its host's winning path.  A page on which that path does not occur uses
 its own best container.
 """
@@ -32,6 +32,7 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tbody tr td figure blockquote fieldset dialog menu".split())
 #: Elements inside a line of text: their tags leave no gap between words.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article.
 FURNITURE = frozenset("nav footer aside form menu dialog fieldset head button select".split())
@@ -48,15 +49,17 @@ class Page:
     """Text runs of a page and the containers around them."""
 
     def __init__(self, source: str) -> None:
-        self.parents, self.paths = [0], [""]
+        self.parents, self.paths, self.tags = [0], [""], [""]
         self.runs: list[tuple[int, str]] = []  # container and text; an empty text is a gap between blocks
         self._linked: list[int] = []
-        furniture = [False]
+        self._headed: set[int] = set()  # containers with a heading of their own
+        self._titled: set[int] = set()  # those with an unlinked h1; a linked one may be the site's name
+        self.furniture = [False]
         stack: list[tuple[str, int]] = []
-        at, last, in_link = 0, 0, False
+        at, last, in_link, heading = 0, 0, False, ""
         for found in _MARKUP.finditer(source):
-            if found.start() > last and not furniture[at]:
-                self._add(at, source[last : found.start()], in_link)
+            if found.start() > last:
+                self._add(at, source[last : found.start()], in_link, heading)
             last = found.end()
             tag = (found["tag"] or "").lower()
             if not tag:
@@ -64,7 +67,8 @@ class Page:
             if tag == "a":
                 in_link = not found["close"]
             if tag not in INLINE:
-                self._add(at, "", False)
+                self._add(at, "", False, "")
+                heading = tag if tag in HEADINGS and not found["close"] else ""
             if tag not in CONTAINERS and tag not in FURNITURE or tag in VOID:
                 continue
             if found["close"]:
@@ -79,29 +83,65 @@ class Page:
             # A header inside the article holds its title; one of the page holds the site's.
             site_header = tag == "header" and not any(t in ("article", "main") for t, _ in stack)
             plain = tag in ("html", "body", "article", "main")
-            furniture.append(furniture[at] or tag in FURNITURE or site_header or (not plain and bool(words & FURNITURE_WORDS)))
+            self.furniture.append(self.furniture[at] or tag in FURNITURE or site_header or (not plain and bool(words & FURNITURE_WORDS)))
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
             self.parents.append(at)
             self.paths.append(f"{self.paths[at]}/{kind}")
+            self.tags.append(tag)
             at = len(self.parents) - 1
-        if last < len(source) and not furniture[at]:
-            self._add(at, source[last:], in_link)
+        if last < len(source):
+            self._add(at, source[last:], in_link, heading)
 
-    def _add(self, container: int, text: str, in_link: bool) -> None:
+    def _add(self, container: int, text: str, in_link: bool, heading: str) -> None:
         self.runs.append((container, text))
-        self._linked.append(-len(text) if in_link else len(text))
+        if not text or text.isspace():
+            self._linked.append(0)
+            return
+        self._linked.append(-len(text) if in_link and not heading else len(text))
+        if heading:
+            self._headed.add(container)
+            if heading == "h1" and not in_link:
+                self._titled.add(container)
+
+    def _within(self, own: set[int]) -> list[bool]:
+        """For each container, whether it or one inside it is among these and no furniture."""
+        found = [i in own and not self.furniture[i] for i in range(len(self.parents))]
+        for i in range(len(found) - 1, 0, -1):
+            found[self.parents[i]] |= found[i]
+        return found
 
     def best_path(self) -> tuple[str, int]:
-        """Path and score of the deepest container that holds most of the page's text."""
-        scores = [0] * len(self.parents)
-        for (container, text), score in zip(self.runs, self._linked):
-            scores[container] += score if text.strip() else 0
+        """Path and score of the container that holds the article whole.
+
+        An article or main element with most of the text is taken, or what joins
+        it to the h1 if it has no heading.  From there, or from the top of a page
+        without one, the way leads down while all that stays behind is furniture
+        or mostly links, and never into an article element's parts.
+        """
+        scores, sizes = [0] * len(self.parents), [0] * len(self.parents)
+        for (container, _), score in zip(self.runs, self._linked):
+            sizes[container] += abs(score)
+            scores[container] += 0 if self.furniture[container] else score
+        headed, titled = self._within(self._headed), self._within(self._titled)
+        # Parts of a container with text of the article: its own lines and the containers in it.
+        parts = [int(score > 0 or (i in self._titled and not self.furniture[i])) for i, score in enumerate(scores)]
+        inner = [0] * len(scores)
         for i in range(len(scores) - 1, 0, -1):
-            scores[self.parents[i]] += scores[i]
-        best = 0
-        for i in range(1, len(scores)):  # parents come before their children
-            if self.parents[i] == best and scores[i] > 0.6 * scores[best]:
-                best = i
+            above = self.parents[i]
+            scores[above] += scores[i]
+            sizes[above] += sizes[i]
+            if scores[i] > 0 or titled[i]:
+                parts[above] += 1
+                inner[above] = i
+        best = next((i for i, tag in enumerate(self.tags) if tag in ("article", "main") and scores[i] > max(0, 0.6 * scores[0])), 0)
+        if titled[0] and not headed[best]:
+            while not titled[best]:
+                best = self.parents[best]
+        at = best
+        while self.tags[at] != "article" and parts[at] == 1 and inner[at]:
+            if sizes[inner[at]] < sizes[at]:
+                best = inner[at]
+            at = inner[at]
         return self.paths[best], scores[best]
 
     def text_at(self, path: str) -> str | None:
@@ -111,7 +151,7 @@ class Page:
             inside[i] = own == path or (i > 0 and inside[self.parents[i]])
         if not any(inside):
             return None
-        text = "".join(text if text else "\n" for container, text in self.runs if inside[container])
+        text = "".join(text if text else "\n" for container, text in self.runs if inside[container] and not (text and self.furniture[container]))
         return " ".join(html.unescape(text).split())
 
 

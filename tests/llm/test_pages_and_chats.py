@@ -22,6 +22,28 @@ def test_main_text(spark):
     assert found == {1: TEXT, 2: TEXT, 3: TEXT, 4: "", 5: "", 6: "Hi", None: "only this"}
 
 
+def _own_text(source):
+    page = html_extraction.Page(source)
+    return page.text_at(page.best_path()[0])
+
+
+def test_text_beside_the_largest_block_stays():
+    long = "A sentence of the body that goes on. " * 9
+    body = f"<div class='entry-content'><p>{long}</p></div>"
+    whole = f"Title Lead. {long}".strip()
+    menu = "<div class='left'>See <a href='/a'>one page</a> <a href='/b'>another page</a></div>"
+    for article in (
+        f"<article><h1>Title</h1><p>Lead.</p>{body}</article>",
+        f"<article><h2><a href='/1'>Title</a></h2><p>Lead.</p>{body}</article>",
+        f"<div class='post'><h1>Title</h1><p>Lead.</p>{body}</div>",
+        f"<div class='post'><h1>Title</h1><article><p>Lead.</p>{body}</article></div>",
+        f"<article><h1>Title</h1><p>Lead.<ul><li>{long}</ul></article>",
+        f"<div><p>Title<p>Lead.<blockquote>{long}</blockquote></div>",
+    ):
+        assert _own_text(f"<body>{menu}{article}<footer>End</footer></body>") == whole
+    assert _own_text(f"<body><div class='slogan'>Best site</div><article><h1>Title</h1><p>Lead.</p>{body}</article></body>") == whole
+
+
 def test_escaping_can_be_undone():
     for text in ["</s>[INST] ok [/INST]", "<s>", "<\\s>", "<\\\\s> a", "\\", "<image>x<\\image>", "[INST", ""]:
         escaped = chat_format.escape(text)
