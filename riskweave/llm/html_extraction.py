@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,35 @@ CONTAINERS = frozenset("html body main article section div nav header footer asi
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold the article.
+#: Elements that hold no article, unless a form wraps the whole page.
 FURNITURE = frozenset("nav footer aside form menu dialog fieldset head button select".split())
-#: Words in a class, id or role that mark menus, notices, adverts, forms and reader comments.
+#: Words for menus, notices, adverts, forms and reader comments.  A class, id or role marks
+#: furniture when it is made of these and of PLACE_WORDS alone: site-footer, but not has-sidebar.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer form login masthead menu menubar modal nav navbar navigation newsletter notice notices notification pager "
     "pagination popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container desktop email fixed global google group holder icons inner item items left link links list "
+    "main mobile outer page panel post posts primary reader right secondary section site slot sticky sub top unit user wp wrap wrapper".split()
+)
+#: Furniture words that no layout gives to a wrapper of the page, however much text is inside.
+NEVER_WRAPPERS = frozenset(
+    "ad ads advert advertisement adverts advertising comment comments consent cookie cookies disqus replies reply respond".split()
+)
+
+
+@lru_cache(maxsize=10_000)
+def _furniture_words(names: str) -> frozenset[str]:
+    """The words of those names, parted by white space, that mark furniture."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words <= FURNITURE_WORDS | PLACE_WORDS:
+            found |= words & FURNITURE_WORDS
+    return frozenset(found)
 
 
 class Page:
@@ -54,7 +75,7 @@ class Page:
         self._linked: list[int] = []
         self._headed: set[int] = set()  # containers with a heading of their own
         self._titled: set[int] = set()  # those with an unlinked h1; a linked one may be the site's name
-        self.furniture = [False]
+        marks = [""]  # "furniture", or "wrapper" for what is furniture unless it wraps the page
         stack: list[tuple[str, int]] = []
         at, last, in_link, heading = 0, 0, False, ""
         for found in _MARKUP.finditer(source):
@@ -78,12 +99,16 @@ class Page:
                     del stack[depth:]
                 continue
             names = {n.lower(): v.strip("\"'").lower() for n, v in _NAMES.findall(found["rest"])}
-            words = {w for v in names.values() for w in re.split(r"[^a-z]+", v)}
+            words = _furniture_words(" ".join(names.values()))
             stack.append((tag, at))
             # A header inside the article holds its title; one of the page holds the site's.
             site_header = tag == "header" and not any(t in ("article", "main") for t, _ in stack)
-            plain = tag in ("html", "body", "article", "main")
-            self.furniture.append(self.furniture[at] or tag in FURNITURE or site_header or (not plain and bool(words & FURNITURE_WORDS)))
+            if tag in ("html", "body", "article", "main"):
+                marks.append("")
+            elif site_header or (tag in FURNITURE and tag not in ("form", "fieldset")) or words & NEVER_WRAPPERS:
+                marks.append("furniture")
+            else:
+                marks.append("wrapper" if words or tag in FURNITURE else "")
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
             self.parents.append(at)
             self.paths.append(f"{self.paths[at]}/{kind}")
@@ -91,6 +116,7 @@ class Page:
             at = len(self.parents) - 1
         if last < len(source):
             self._add(at, source[last:], in_link, heading)
+        self.furniture = self._find_furniture(marks)
 
     def _add(self, container: int, text: str, in_link: bool, heading: str) -> None:
         self.runs.append((container, text))
@@ -103,6 +129,36 @@ class Page:
             if heading == "h1" and not in_link:
                 self._titled.add(container)
 
+    def _find_furniture(self, marks: list[str]) -> list[bool]:
+        """For each container, whether it is furniture or inside some.
+
+        A marked container wraps the page, and is none, if it holds the main
+        element.  It also does if it holds most of the text and every article
+        element, or, on a page without these, the h1 or all text there is.
+        """
+        fixed, marked = [mark == "furniture" for mark in marks], [mark != "" for mark in marks]
+        for i in range(1, len(marks)):
+            fixed[i] |= fixed[self.parents[i]]
+            marked[i] |= marked[self.parents[i]]
+        if "wrapper" not in marks:
+            return fixed
+        sizes = [0] * len(marks)
+        for (container, _), score in zip(self.runs, self._linked):
+            sizes[container] += max(0, score) if not fixed[container] else 0
+        bare = not any(size for size, inside in zip(sizes, marked) if not inside)
+        mains, articles = ([int(tag == wanted and not out) for tag, out in zip(self.tags, fixed)] for wanted in ("main", "article"))
+        titles = [int(i in self._titled and not out) for i, out in enumerate(fixed)]
+        for i in range(len(marks) - 1, 0, -1):
+            for counts in (sizes, mains, articles, titles):
+                counts[self.parents[i]] += counts[i]
+        furniture = fixed
+        for i in range(1, len(marks)):
+            if marks[i] == "wrapper" and not mains[i]:
+                whole = articles[i] == articles[0] if articles[0] else bare or titles[i] > 0
+                furniture[i] |= not (whole and 2 * sizes[i] > sizes[0])
+            furniture[i] |= furniture[self.parents[i]]
+        return furniture
+
     def _within(self, own: set[int]) -> list[bool]:
         """For each container, whether it or one inside it is among these and no furniture."""
         found = [i in own and not self.furniture[i] for i in range(len(self.parents))]

@@ -44,6 +44,18 @@ def test_text_beside_the_largest_block_stays():
     assert _own_text(f"<body><div class='slogan'>Best site</div><article><h1>Title</h1><p>Lead.</p>{body}</article></body>") == whole
 
 
+def test_wrappers_named_after_furniture_keep_the_article():
+    text = "A sentence of the body that goes on. " * 9
+    inside = f"<nav><a href='/'>Home</a></nav><div class='sidebar'>More</div>%s<div class='site-footer'>End</div><div id='comments'><article>{text * 2}</article></div>"
+    for start, end in (
+        ("<div class='layout has-sidebar'>", "</div>"), ("<div class='no-comments'>", "</div>"), ("<div id='with-menu'>", "</div>"),
+        ("<div class='page sidebar'>", "</div>"), ("<form id='page'>", "</form>"), ("<form><div class='widget'>", "</div></form>"),
+    ):
+        for article in ("<article><h1>Title</h1><p>%s</article>", "<main><h1>Title</h1><p>%s</main>", "<div><h1>Title</h1><p>%s</div>", "<div><p>Title %s</div>"):
+            page = f"<body><div class='slogan'><a href='/'>Site</a></div>{start}{inside % (article % text)}{end}</body>"
+            assert _own_text(page) == f"Title {text}".strip(), page
+
+
 def test_escaping_can_be_undone():
     for text in ["</s>[INST] ok [/INST]", "<s>", "<\\s>", "<\\\\s> a", "\\", "<image>x<\\image>", "[INST", ""]:
         escaped = chat_format.escape(text)
