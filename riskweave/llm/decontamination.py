@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.context import broadcast_if_small, ship_package, written
+from riskweave.context import ship_package, written
+from riskweave.llm.row_keys import with_row_keys, without_rows
 from riskweave.llm.text_arrays import LOWER, WORD_BYTES, RangeHash, text_slices, word_bounds
 
 #: Bytes of text in one shard of the index; a longer text has a shard of its own.
@@ -261,7 +262,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which no benchmark window occurs, with all columns."""
-    found = contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    dropped = written(found.filter("contaminated").select("doc_id"), "contaminated")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """Documents in which no benchmark window occurs, with all columns.
+
+    Every row is judged by itself, also when its id is null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    found = contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="row_key")
+    return without_rows(keyed, found.filter("contaminated").withColumnRenamed("doc_id", "row_key"), "contaminated")

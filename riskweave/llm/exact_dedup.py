@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskweave.context import broadcast_if_small, ship_package, target_partitions, written
 from riskweave.llm import quotient_filter
+from riskweave.llm.row_keys import keep_first_of_group, with_row_keys
 
 _DROPPED = b" \t\n\v\f\r"
 
@@ -118,6 +119,12 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without exact copies; all columns stay as they are."""
-    dropped = written(exact_duplicates(docs).filter("not kept").select("doc_id"), "exact-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without exact copies; all columns stay as they are.
+
+    One row of equal texts stays: one with an id if there is any, then the longest
+    original, then the smallest id.  Rows that share an id are copies like others.
+    """
+    keyed = with_row_keys(docs)
+    copies = exact_duplicates(keyed, "row_key").filter("not kept").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    order = [F.col("doc_id").isNull(), -F.coalesce(F.length("text"), F.lit(0)), F.col("doc_id")]
+    return keep_first_of_group(keyed, copies, order, "exact-copies")

@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.context import broadcast_if_small, ship_package, written
+from riskweave.context import ship_package, written
 from riskweave.llm.components import connected_components
+from riskweave.llm.row_keys import keep_first_of_group, with_row_keys
 
 SEGMENTS = 2
 SEGMENT_BITS = 64 // SEGMENTS
@@ -107,6 +108,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_component(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without near copies: the smallest id of each component stays, with all columns."""
-    dropped = written(near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without near copies: one row of each component stays, with all columns.
+
+    It is the one with the smallest id; a null id comes last.  Rows that share an
+    id are copies like others.
+    """
+    keyed = with_row_keys(docs)
+    copies = near_duplicates(keyed, "row_key").filter("doc_id != component_id").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return keep_first_of_group(keyed, copies, [F.col("doc_id").isNull(), F.col("doc_id")], "near-copies")

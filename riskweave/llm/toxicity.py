@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.context import broadcast_if_small, ship_package, written
+from riskweave.context import ship_package
+from riskweave.llm.row_keys import with_row_keys, without_rows
 from riskweave.llm.text_arrays import LOWER, WORD_BYTES, RangeHash, text_slices, word_bounds
 
 FEATURE_BITS = 20
@@ -202,7 +203,10 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the chain does not call toxic, with all columns."""
+    """Documents that the chain does not call toxic, with all columns.
+
+    Every row is judged by itself, also when its id is null or repeated.
+    """
     chain = train_chain(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), CATEGORIES)
-    dropped = written(score_chain(docs, chain).filter("is_toxic").select("doc_id"), "toxic")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, score_chain(keyed, chain, "row_key").filter("is_toxic").withColumnRenamed("doc_id", "row_key"), "toxic")

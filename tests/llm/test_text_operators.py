@@ -192,6 +192,34 @@ def test_empty_tables_and_null_ids(spark):
         assert job(spark.createDataFrame(twice, "doc_id long, text string")).count() == 4
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_filters_judge_rows_with_null_and_repeated_ids(spark, tmp_path, from_files):
+    pick = random.Random(8)
+    calm = lambda: " ".join(pick.choice("moran lineth tasilo veur golash linan tasan veeth".split()) for _ in range(40))
+    rude = lambda: f"{calm()} grobnik {calm()} grobnik"  # an invented insult
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        if from_files:
+            path = f"{tmp_path}/docs-{stage.__name__}.parquet"
+            docs.write.parquet(path)
+            docs = spark.read.parquet(path)
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == ["doc_id", "text"]
+        return sorted(map(tuple, found.collect()), key=repr)
+
+    labelled = [(i, rude() if i % 4 == 0 else calm()) for i in range(200)]
+    clean = [(None, calm()), (900, calm())]
+    assert left(toxicity.drop_toxic, [*labelled, *clean, (None, rude()), (900, rude())]) == sorted([r for r in labelled if r[0] % 4] + clean, key=repr)
+    copies = [(None, "a b  c    d"), (None, "a b c d"), (5, "a b c d"), (2, "a b c  d"), (2, "a b c  d"), (3, "a b c  d"), (2, "something else"), (None, "alone here")]
+    assert left(exact_dedup.keep_one_per_text, copies) == [(2, "a b c  d"), (2, "something else"), (None, "alone here")]
+    assert left(simhash.keep_one_per_component, copies) == [(2, "a b c  d"), (2, "something else"), (None, "alone here")]
+    leaked = [(None, "so one two three"), (None, "fine"), (1, "one two three"), (1, "fine too")]
+    assert left(decontamination.drop_contaminated, leaked) == [(1, "fine too"), (None, "fine")]
+
+
 def test_crc_of_stored_ids_is_plain(docs):
     """The report's checksum is the usual CRC-32 of the stored bytes."""
     assert docs.selectExpr("crc32(cast('abc' as binary)) c").first()["c"] == zlib.crc32(b"abc")
