@@ -75,10 +75,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     suspects = source.mapInArrow(whole_texts, "doc_id long, fingerprint long, n_chars long, content binary").join(
         broadcast_if_small(repeated.select("fingerprint")), "fingerprint"
     )
-    # ~id falls as the id grows, so the greatest pair is the longest text with the smallest id.
+    # ~id falls as the id grows, so the greatest triple is the longest text with an id, and of these the smallest id.
     groups = (
         suspects.groupBy("fingerprint", "content")
-        .agg(F.count("*").alias("group_size"), F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("back"))).alias("best"))
+        .agg(F.count("*").alias("group_size"), F.max(F.struct(F.col("doc_id").isNotNull().alias("named"), "n_chars", F.bitwise_not("doc_id").alias("back"))).alias("best"))
         .filter("group_size > 1")
         .select(F.sha2("content", 256).alias("text_sha256"), "group_size", F.bitwise_not("best.back").alias("keep_id"))
     )

@@ -51,6 +51,12 @@ def test_exact_duplicates(docs):
     assert _got(exact_dedup.exact_duplicates(docs, fingerprint_bits=4)) == sorted(want)
 
 
+def test_longest_copy_without_an_id_stands_for_no_other(spark):
+    rows = [(None, "one   two"), (4, "one two"), (3, "one two"), (None, "three")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "keep_id", "group_size", "kept")
+    assert sorted(map(tuple, found.collect()), key=repr) == [(3, 3, 3, True), (4, 3, 3, False), (None, 3, 3, False), (None, None, 1, True)]
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2])
 def test_near_duplicates(docs, distance):
     codes = {}
