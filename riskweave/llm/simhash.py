@@ -1,12 +1,11 @@
-"""SimHash near-duplicates found with multi-index hashing.
+"""SimHash near-duplicates found by the neighbours of their fingerprints.
 
 A fingerprint is a majority vote of the hashes of a text's word shingles, so
-similar texts differ in few bits.  The fingerprint is cut into segments.  For
-each segment the small Hamming ball around its value is enumerated while the
-other segment stays as it is, and a fingerprint is entered in the table under
-each of these values.  Two fingerprints within two bits always meet under a
-value between them, and no value gathers more than 65 fingerprints, so a large
-family of near copies gives links in proportion to its size, not to its square.
+similar texts differ in few bits.  A fingerprint is entered in the table under
+its own value and under the 64 values that differ from it in one bit.  Two
+fingerprints within two bits always meet under a value between them, and no
+value gathers more than 65 fingerprints, so a large family of near copies gives
+links in proportion to its size, not to its square.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from riskweave.context import ship_package, written
 from riskweave.llm.components import connected_components
 from riskweave.llm.row_keys import keep_first_of_group, with_row_keys
 
-SEGMENTS = 2
-SEGMENT_BITS = 64 // SEGMENTS
-
 
 def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
     """64 majority bits over the XXH64 of every run of words; 0 for a text without words."""
@@ -56,8 +52,8 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def _ball() -> Column:
-    """Changes of at most one bit within one segment, as masks over the whole fingerprint."""
-    masks = [1 << (segment * SEGMENT_BITS + bit) for segment in range(SEGMENTS) for bit in range(SEGMENT_BITS)]
+    """Changes of at most one bit, as masks over the whole fingerprint."""
+    masks = [1 << bit for bit in range(64)]
     return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in [0, *masks]])
 
 
