@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import ship_package, written
-from riskweave.llm.row_keys import with_row_keys, without_rows
+from riskweave.llm.row_keys import ROW_KEY, with_row_keys, without_rows
 from riskweave.llm.text_arrays import LOWER, WORD_BYTES, RangeHash, text_slices, word_bounds
 
 #: Bytes of text in one shard of the index; a longer text has a shard of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Characters of test items that are sent to the executors at once; more items take more passes.
 MOST_ITEM_CHARS = 32_000_000
 
@@ -267,5 +267,5 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Every row is judged by itself, also when its id is null or repeated.
     """
     keyed = with_row_keys(docs)
-    found = contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="row_key")
-    return without_rows(keyed, found.filter("contaminated").withColumnRenamed("doc_id", "row_key"), "contaminated")
+    found = contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column=ROW_KEY)
+    return without_rows(keyed, found.filter("contaminated").withColumnRenamed("doc_id", ROW_KEY), "contaminated")

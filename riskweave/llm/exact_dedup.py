@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 from riskweave.context import broadcast_if_small, ship_package, target_partitions, written
 from riskweave.llm import quotient_filter
-from riskweave.llm.row_keys import keep_first_of_group, with_row_keys
+from riskweave.llm.row_keys import ROW_KEY, keep_first_of_group, with_row_keys
+from riskweave.llm.text_arrays import text_slices
 
 _DROPPED = b" \t\n\v\f\r"
 
 
-def _normalised(column: pa.Array) -> Iterator[bytes]:
-    for text in column.cast(pa.large_binary()):
-        yield (text.as_py() or b"").translate(None, _DROPPED)
+def _normalised(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts without ASCII white space), a few megabytes at a time."""
+    for first, data, offsets in text_slices(column):
+        raw, ends = data.tobytes(), offsets.tolist()
+        yield first, [raw[a:b].translate(None, _DROPPED) for a, b in zip(ends, ends[1:])]
 
 
 def _fingerprint(text: bytes, bits: int) -> int:
@@ -56,21 +59,22 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, prints = [], []
-            for text in _normalised(batch["text"]):
-                hashes.append(hashlib.sha256(text).hexdigest())
-                prints.append(_fingerprint(text, fingerprint_bits))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _signed(prints), pa.array(hashes, pa.string())], ["doc_id", "fingerprint", "text_sha256"])
+            for first, texts in _normalised(batch["text"]):
+                hashes = [hashlib.sha256(text).hexdigest() for text in texts]
+                prints = _signed([_fingerprint(text, fingerprint_bits) for text in texts])
+                ids = batch["doc_id"].slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, prints, pa.array(hashes, pa.string())], ["doc_id", "fingerprint", "text_sha256"])
 
     documents = written(source.mapInArrow(digests, "doc_id long, fingerprint long, text_sha256 string"), "text-digests")
     repeated = written(repeated_fingerprints(documents, "fingerprint"), "repeated-fingerprints")
 
     def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(_normalised(batch["text"]))
-            lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).cast(pa.int64())
-            prints = _signed([_fingerprint(text, fingerprint_bits) for text in texts])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], prints, lengths, pa.array(texts, pa.binary())], ["doc_id", "fingerprint", "n_chars", "content"])
+            for first, texts in _normalised(batch["text"]):
+                rows = batch.slice(first, len(texts))
+                lengths = pc.fill_null(pc.utf8_length(rows["text"]), 0).cast(pa.int64())
+                prints = _signed([_fingerprint(text, fingerprint_bits) for text in texts])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], prints, lengths, pa.array(texts, pa.binary())], ["doc_id", "fingerprint", "n_chars", "content"])
 
     suspects = source.mapInArrow(whole_texts, "doc_id long, fingerprint long, n_chars long, content binary").join(
         broadcast_if_small(repeated.select("fingerprint")), "fingerprint"
@@ -125,6 +129,6 @@ def keep_one_per_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     original, then the smallest id.  Rows that share an id are copies like others.
     """
     keyed = with_row_keys(docs)
-    copies = exact_duplicates(keyed, "row_key").filter("not kept").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    copies = exact_duplicates(keyed, ROW_KEY).filter("not kept").select(F.col("doc_id").alias(ROW_KEY), F.col("keep_id").alias("group"))
     order = [F.col("doc_id").isNull(), -F.coalesce(F.length("text"), F.lit(0)), F.col("doc_id")]
     return keep_first_of_group(keyed, copies, order, "exact-copies")

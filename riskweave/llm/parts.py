@@ -13,16 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.context import target_partitions
+#: Bytes of text in one part, and for which the keys are compared in one bucket.
+PART_BYTES = 8 << 20
 
 KEYS_SCHEMA = "bucket int, part int, keys binary, several binary"
 SHARED_SCHEMA = "part int, keys binary"
 
 
 def dealt(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
-    """(part, doc_id, text) and the number of parts, which follows the size of the input."""
-    parts = 2 * max(target_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
+    """(part, doc_id, text) and the number of parts, which follows the volume of text alone.
+
+    The keys of all parts are compared in as many buckets, so a part sends no row for
+    most buckets once it has fewer keys than there are buckets.
+    """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
     return source.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int").alias("part"), "doc_id", "text"), parts
 
 
@@ -68,11 +74,12 @@ def _shared(rows: pa.Table) -> pa.Table:
     repeats[order[1:][same]] = True
     repeats[order[:-1][same]] = True
     found = np.split(repeats, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"part": rows["part"], "keys": pa.array([k[f].tobytes() for k, f in zip(keys, found)], pa.binary())})
+    answers = [(part, k[f].tobytes()) for part, k, f in zip(rows["part"].to_pylist(), keys, found) if f.any()]
+    return pa.table({"part": pa.array([p for p, _ in answers], pa.int32()), "keys": pa.array([k for _, k in answers], pa.binary())})
 
 
 def shared_keys(requests: DataFrame) -> DataFrame:
-    """For each part, those of its keys that stand in another part or repeat within it."""
+    """For each part, those of its keys that stand in another part or repeat within it; no row where there are none."""
     return requests.groupBy("bucket").applyInArrow(_shared, SHARED_SCHEMA)
 
 

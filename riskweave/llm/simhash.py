@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskweave.context import ship_package, written
 from riskweave.llm.components import connected_components
-from riskweave.llm.row_keys import keep_first_of_group, with_row_keys
+from riskweave.llm.row_keys import ROW_KEY, keep_first_of_group, with_row_keys
 
 
 def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
@@ -110,5 +110,5 @@ def keep_one_per_component(spark: SparkSession, docs: DataFrame, data_dir: str)
     id are copies like others.
     """
     keyed = with_row_keys(docs)
-    copies = near_duplicates(keyed, "row_key").filter("doc_id != component_id").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    copies = near_duplicates(keyed, ROW_KEY).filter("doc_id != component_id").select(F.col("doc_id").alias(ROW_KEY), F.col("component_id").alias("group"))
     return keep_first_of_group(keyed, copies, [F.col("doc_id").isNull(), F.col("doc_id")], "near-copies")

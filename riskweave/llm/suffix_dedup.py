@@ -191,7 +191,8 @@ def remove_earlier_text(
             answers["earlier"][some] = earlier_windows(contexts[some], keys[some], anchors[some], starts[some], text, length)
             low = high
         own = np.split(answers, np.cumsum([len(c) for c in each])[:-1])
-        return pa.table({"part": rows["part"], "answers": pa.array([a[a["earlier"] > 0].tobytes() for a in own], pa.binary())})
+        hits = [(part, a[a["earlier"] > 0].tobytes()) for part, a in zip(rows["part"].to_pylist(), own) if a["earlier"].any()]
+        return pa.table({"part": pa.array([p for p, _ in hits], pa.int32()), "answers": pa.array([a for _, a in hits], pa.binary())})
 
     def keep(rows: pa.Table, answered: pa.Table) -> pa.Table:
         answers = np.frombuffer(b"".join(a.as_py() for a in answered["answers"]), ANSWER)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import ship_package
-from riskweave.llm.row_keys import with_row_keys, without_rows
+from riskweave.llm.row_keys import ROW_KEY, with_row_keys, without_rows
 from riskweave.llm.text_arrays import LOWER, WORD_BYTES, RangeHash, text_slices, word_bounds
 
 FEATURE_BITS = 20
@@ -30,6 +30,8 @@ MOST_LABELLED = 8_000
 #: Short texts count as having this many words, so that one word is no high rate.
 LEAST_WORDS = 50
 MOST_RATE = 3.0
+#: Bytes of text whose words are looked up at once; this takes about a hundred times as much memory.
+SLICE_BYTES = 1 << 18
 FOLDS = 3
 PASSES = 5
 SPARSITY = 3.0
@@ -125,7 +127,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch["text"]):
+            for first, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 n = len(offsets) - 1
                 text, features, rates = _rates(data, offsets)
                 bounds = np.searchsorted(text, np.arange(n + 1))
@@ -177,7 +179,7 @@ def score_chain(docs: DataFrame, chain: list[Link], id_column: str = "doc_id", t
             used[link.features] = True
             table[link.features] = link.weights
         for batch in batches:
-            for first, data, offsets in text_slices(batch["text"]):
+            for first, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 n = len(offsets) - 1
                 text, features, rates = _rates(data, offsets, used)
                 columns, known = [], np.zeros((n, 0))
@@ -209,4 +211,4 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """
     chain = train_chain(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), CATEGORIES)
     keyed = with_row_keys(docs)
-    return without_rows(keyed, score_chain(keyed, chain, "row_key").filter("is_toxic").withColumnRenamed("doc_id", "row_key"), "toxic")
+    return without_rows(keyed, score_chain(keyed, chain, ROW_KEY).filter("is_toxic").withColumnRenamed("doc_id", ROW_KEY), "toxic")
