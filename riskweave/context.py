@@ -49,6 +49,10 @@ def target_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+#: Bytes of rows that Spark hands to a Python worker at once, where the session keeps Spark's own 64 MB.
+ARROW_BATCH_BYTES = 8 << 20
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SHIPPED: set[str] = set()
 
 
@@ -58,7 +62,11 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python on executors need it.  The archive is built once per
     application in a temporary file of the driver, and Spark hands it to the
     executors, so no shared folder has to be reachable by plain file calls.
+    Rows reach the workers in smaller batches than by default, since a worker holds
+    several copies of a batch of long texts; a session's own setting stays.
     """
+    if spark.conf.get(_ARROW_BATCH, None) == "67108864b":
+        spark.conf.set(_ARROW_BATCH, str(ARROW_BATCH_BYTES))
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
