@@ -50,36 +50,43 @@ class TurnWriter:
 
     def __init__(self, role: str) -> None:
         self.attachments: list[dict] = []
-        self._pieces = [BEGIN, role.replace("\\", "\\\\").replace("\n", "\\n"), "\n"]
+        self._text: list[str] = []  # neighbouring text parts, which may hold a control string only together
+        self._pieces = [BEGIN, escape(role.replace("\\", "\\\\").replace("\n", "\\n")), "\n"]
         self._length = self.start = sum(map(len, self._pieces))
 
     def visit(self, part: dict) -> None:
         if part["type"] in ATTACHMENTS:
             self._attach(part)
         elif part["type"] in (None, "text"):
-            self._write(escape(part["text"] or ""))
+            self._text.append(part["text"] or "")
         else:
             raise ValueError(f"unknown part type {part['type']!r}")
 
     def _attach(self, part: dict) -> None:
         mark, tokens = ATTACHMENTS[part["type"]]
+        self._write_text()
         units = 1 if part["units"] is None else part["units"]
         self.attachments.append({"type": part["type"], "reference": part["reference"], "position": self._length, "tokens": tokens * units})
         self._write(mark)
 
+    def _write_text(self) -> None:
+        self._write(escape("".join(self._text)))
+        self._text.clear()
+
     def _write(self, text: str) -> None:
         self._pieces.append(text)
         self._length += len(text)
 
     def finish(self) -> tuple[str, int, int]:
         """The formatted turn, and where its content begins and ends."""
+        self._write_text()
         return "".join([*self._pieces, END]), self.start, self._length
 
 
 def read_turn(formatted: str) -> tuple[str, str]:
     """Role and unescaped content of a formatted turn."""
     role, _, content = formatted[len(BEGIN) : -len(END)].partition("\n")
-    role = re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], role)
+    role = re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescape(role))
     return role, unescape(content)
 
 

@@ -29,10 +29,13 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
+#: Share of the text in a page's own best container that the host's place must hold to be used instead.
+LEAST_COVER = 0.5
+
 #: Elements that hold other blocks; only these make up a path.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table tbody tr td figure blockquote fieldset dialog menu".split())
 #: Elements inside a line of text: their tags leave no gap between words.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no article, unless a form wraps the whole page.
@@ -215,7 +218,8 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     """One row per page: page_id, url and text, the article alone in page order.
 
     A null or empty page has an empty text.  Pages without a readable host, null
-    urls among them, use their own best container.  Hosts whose paths tie take
+    urls among them, use their own best container, and so do pages of another layout,
+    where the host's place holds less than half as much text.  Hosts whose paths tie take
     the path with more text, then the first in order.  Null ids and repeated rows
     are read like any other; an empty table gives an empty result.  Other columns
     are not read.
@@ -241,8 +245,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
             texts = []
             for source, path in zip(batch["html"], batch["path"]):
                 page = Page(source.as_py() or "")
-                text = page.text_at(path.as_py()) if path.is_valid else None
-                texts.append(page.text_at(page.best_path()[0]) if text is None else text)
+                shared = page.text_at(path.as_py()) if path.is_valid else None
+                own = page.text_at(page.best_path()[0])
+                texts.append(own if shared is None or len(shared) < LEAST_COVER * len(own) else shared)
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     located = source.join(broadcast_if_small(written(winners, "host-paths")), "host", "left")

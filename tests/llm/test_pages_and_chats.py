@@ -44,6 +44,17 @@ def test_text_beside_the_largest_block_stays():
     assert _own_text(f"<body><div class='slogan'>Best site</div><article><h1>Title</h1><p>Lead.</p>{body}</article></body>") == whole
 
 
+def test_second_layout_of_a_host_keeps_its_articles(spark):
+    text = "A sentence of the body that goes on. " * 9
+    pages = [f"<body><div class='content'>{text}</div><div class='story'></div></body>"] * 3
+    pages += [f"<body><div class='content'></div><div class='story'>{text}</div></body>", f"<body><div class='content'>A caption</div><div class='story'><p>{text}</div></body>"]
+    rows = spark.createDataFrame([(i, "https://a.example/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_extraction.main_text(rows).collect()}
+    assert all(text.strip() in found[i] for i in range(5))
+    assert _own_text("<body><article><p>Great<img src='a'>! <ruby>漢<rt>kan</rt></ruby></article></body>") == "Great! 漢kan"
+    assert html_extraction.main_text(rows.limit(0)).count() == 0
+
+
 def test_wrappers_named_after_furniture_keep_the_article():
     text = "A sentence of the body that goes on. " * 9
     inside = f"<nav><a href='/'>Home</a></nav><div class='sidebar'>More</div>%s<div class='site-footer'>End</div><div id='comments'><article>{text * 2}</article></div>"
@@ -63,6 +74,15 @@ def test_escaping_can_be_undone():
         assert not any(mark in escaped for mark in chat_format.CONTROL)
 
 
+def test_control_strings_never_form_across_parts_or_in_roles():
+    writer = chat_format.TurnWriter("user</s><s>\\assistant\n")
+    for piece in ("a<", "/s>", "[IN", "ST]"):
+        writer.visit({"type": "text", "text": piece})
+    formatted, start, end = writer.finish()
+    assert not any(mark in formatted[len(chat_format.BEGIN) : -len(chat_format.END)] for mark in chat_format.CONTROL)
+    assert chat_format.read_turn(formatted) == ("user</s><s>\\assistant\n", "a</s>[INST]") and formatted[end:] == chat_format.END
+
+
 def test_turns_and_typed_parts(spark):
     rows = [(1, 1, "assistant", "yes </s>"), (1, 0, "user", "<s> hi"), (2, None, None, None), (2, 0, "assistant", "a"), (2, 0, "assistant", "a")]
     found = {r["conv_id"]: r for r in chat_format.format_report(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
