@@ -43,6 +43,12 @@ def long_values(df: DataFrame, ids: Sequence[str], features: Sequence[str] = FEA
     )
 
 
+def for_every_feature(table: DataFrame, zeros: Sequence[str] = ("n",), features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per feature also where the table has none, as when there were no rows to measure."""
+    names = table.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    return names.join(table, "feature", "left").fillna(0, list(zeros))
+
+
 def is_present(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v)
 
@@ -162,11 +168,11 @@ def expected_shares(baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.posexplode("counts").alias("bin", "expected"),
         F.aggregate("counts", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("total"),
     ).select("feature", F.col("bin").cast("int"), (F.col("expected") / F.col("total")).alias("e"))
-    const = per_bin.groupBy("feature").agg(F.sum(_term(F.lit(0.0), F.col("e"))).alias("psi_empty"))
+    const = per_bin.groupBy("feature").agg(F.sum(psi_term(F.lit(0.0), F.col("e"))).alias("psi_empty"))
     return per_bin, const
 
 
-def _term(a: Column, e: Column) -> Column:
+def psi_term(a: Column, e: Column) -> Column:
     return (a - e) * F.ln((a + F.lit(EPS)) / (e + F.lit(EPS)))
 
 
@@ -191,7 +197,7 @@ def psi_from_counts(
     terms = with_n.join(F.broadcast(per_bin), ["feature", "bin"], "left").withColumn(
         "a", F.col("count") / F.greatest(F.col("n"), F.lit(1))
     )
-    correction = F.when(F.col("bin") >= 0, _term(F.col("a"), F.col("e")) - _term(F.lit(0.0), F.col("e")))
+    correction = F.when(F.col("bin") >= 0, psi_term(F.col("a"), F.col("e")) - psi_term(F.lit(0.0), F.col("e")))
     agg = terms.groupBy(*group_cols, "feature").agg(
         F.coalesce(F.sum(correction), F.lit(0.0)).alias("psi_delta"),
         F.max("n").cast("long").alias("n"),
@@ -221,27 +227,3 @@ def train_baseline(train_values: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     return prof.join(arrays, "feature", "left").select(
         "feature", "n", "mean", "std", "bins", "counts"
     )
-
-
-def window_checkpoints(first: Column, last: Column, n_total: Column, size: int = 20, step: int = 10) -> Column:
-    """Checkpoints ``c`` (multiples of ``step``, at most ``n_total``) whose window meets records first..last.
-
-    Records are numbered from 1; the window of ``c`` is records
-    ``max(1, c - size + 1) .. c``.  A single record (first = last) lands in at
-    most ``ceil(size / step)`` windows; a run of identical copies spanning many
-    records yields one entry per window it touches, never one per copy.
-    """
-    lo = F.ceil(first / F.lit(step)) * step
-    hi = F.floor(F.least(last + (size - 1), n_total) / F.lit(step)) * step
-    return F.when(lo <= hi, F.sequence(lo.cast("long"), hi.cast("long"), F.lit(step).cast("long"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-
-
-def window_overlap(checkpoint: Column, first: Column, last: Column, size: int = 20) -> Column:
-    """How many of records first..last fall in the window ending at ``checkpoint``."""
-    return F.least(checkpoint, last) - F.greatest(checkpoint - (size - 1), first) + 1
-
-
-def window_length(checkpoint: Column, size: int = 20) -> Column:
-    return (checkpoint - F.greatest(F.lit(1), checkpoint - (size - 1)) + 1).cast("int")

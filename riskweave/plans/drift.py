@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.drift import (
+    for_every_feature,
+    bin_index,
     histogram,
     long_values,
     psi_from_counts,
+    psi_term,
     train_baseline,
-    window_checkpoints,
-    window_overlap,
 )
 from riskweave.functions.calendar import FEATURES
 from riskweave.operators.ranking import with_position
@@ -47,7 +48,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = _split_features(spark, data_dir)
     baseline = train_baseline(long_values(feats.filter(F.col("split") == "train"), []))
     drift_counts = histogram(long_values(feats.filter(F.col("split") == "drift"), []), baseline)
-    return psi_from_counts(drift_counts, baseline)
+    return for_every_feature(psi_from_counts(drift_counts, baseline), ["n", "n_out_of_range"])
 
 
 def psi_stored_baseline(spark: SparkSession, data_dir: str, baseline_id: int = 43) -> DataFrame:
@@ -82,27 +83,36 @@ def rolling_from_records(
 
     ``records`` holds the seven features, the number (from 1, within its group)
     of the record's first copy, optionally the number of identical ``copies``
-    occupying consecutive numbers, and the group's record count.  Each row is
-    copied into the windows it touches with the number of its copies inside
-    each, then windows are binned and aggregated like any histogram: the work
-    is spread over all checkpoints instead of replaying records one by one.
+    occupying consecutive numbers, and the group's record count.  Each block of
+    ``step`` records is counted once; a window is the sum of the ``size / step``
+    blocks that end at its checkpoint.  So no record is copied into windows, and
+    what is shuffled is one row of bin counts per block.
     """
+    if size % step:
+        raise ValueError("size must be a multiple of step")
     group_cols = list(group_cols or [])
+    bins = {r["feature"]: r for r in baseline.select("feature", "bins", "counts").collect() if r["bins"]}
     m = F.col(copies) if copies else F.lit(1)
     last = F.col(first) + m - 1
-    exploded = records.withColumn(
-        "checkpoint", F.explode(window_checkpoints(F.col(first), last, F.col(n_records), size, step))
-    ).withColumn("_w", window_overlap(F.col("checkpoint"), F.col(first), last, size))
-    keys = [*group_cols, "checkpoint"]
-    counts = histogram(long_values(exploded, [*keys, "_w"]), baseline, keys, weight="_w")
-    psi = psi_from_counts(counts, baseline, keys)
-    return psi.select(
-        *group_cols,
-        F.col("checkpoint").cast("long"),
-        "feature",
-        F.when(F.col("n") >= min_values, F.col("psi")).alias("psi"),
-        F.col("n").cast("int"),
+    block_of = lambda number: F.floor((number - 1) / F.lit(step)).cast("long")
+    blocks = F.explode(F.sequence(block_of(F.col(first)), block_of(last))) if copies else block_of(F.col(first))
+    places = [bin_index(F.col(f).cast("double"), F.array(*map(F.lit, r["bins"]))).alias(f"_bin_{f}") for f, r in bins.items()]
+    placed = records.select(*group_cols, n_records, blocks.alias("_block"), F.col(first).alias("_first"), last.alias("_last"), *places)
+    begin = F.col("_block") * step
+    inside = F.least(begin + step, F.col("_last")) - F.greatest(begin + 1, F.col("_first")) + 1
+    cells = {f"_n_{f}_{i}": (F.col(f"_bin_{f}") == i) for f, r in bins.items() for i in range(len(r["counts"]))}
+    counted = placed.withColumn("_inside", inside).groupBy(*group_cols, "_block").agg(
+        F.max(n_records).alias("_total"), F.sum("_inside").alias("n"), *[F.sum(F.when(c, F.col("_inside")).otherwise(0)).alias(n) for n, c in cells.items()]
     )
+    windows = counted.withColumn("_end", F.explode(F.sequence(F.col("_block") + 1, F.col("_block") + size // step)))
+    windows = windows.withColumn("checkpoint", F.col("_end") * step).filter(F.col("checkpoint") <= F.col("_total"))
+    summed = windows.groupBy(*group_cols, "checkpoint").agg(*[F.sum(c).alias(c) for c in ("n", *cells)])
+    rows = []
+    for f, r in bins.items():
+        total = sum(r["counts"])
+        psi = sum((psi_term(F.col(f"_n_{f}_{i}") / F.col("n"), F.lit(count / total)) for i, count in enumerate(r["counts"])), F.lit(0.0))
+        rows.append(F.struct(F.lit(f).alias("feature"), F.when(F.col("n") >= min_values, psi).alias("psi"), F.col("n").cast("int").alias("n")))
+    return summed.select(*group_cols, F.col("checkpoint").cast("long"), F.inline(F.array(*rows)))
 
 
 def rolling_psi(spark: SparkSession, data_dir: str) -> DataFrame:

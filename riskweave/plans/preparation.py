@@ -85,7 +85,8 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Order, split and write the train, drift and CI datasets; return what was written.
 
     Rows without a time or a label go to the folder beside the datasets whose name
-    ends in ``-rejected`` and join no split.  Each folder is replaced on every run.
+    ends in ``-rejected`` and join no split.  Each run replaces the datasets; how many
+    rows each one got is logged and can be read with ``splits_store.split_sizes``.
     """
     tx = load_table(spark, data_dir, "transactions")
     out = out_dir or new_work_path(spark, "splits")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.context import new_work_path
 from riskweave.functions.calendar import FEATURES
-from riskweave.operators.drift import exact_quantiles, full_bins, histogram as bin_counts, long_values, profile, train_baseline
+from riskweave.operators.drift import exact_quantiles, for_every_feature, full_bins, histogram as bin_counts, long_values, profile, train_baseline
 from riskweave.operators.splits import feature_rows, usable_transactions
 from riskweave.functions.calendar import with_calendar
 from riskweave.plans.preparation import SPLIT_FEATURES_CTE, split_transactions
@@ -39,7 +39,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_profile(spark: SparkSession, data_dir: str, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Profile of every usable transaction with bounded-memory approximate percentiles."""
     usable = with_calendar(usable_transactions(load_table(spark, data_dir, "transactions")))
-    prof = profile(long_values(usable, []), approx_accuracy=accuracy)
+    prof = for_every_feature(profile(long_values(usable, []), approx_accuracy=accuracy))
     return prof.select(
         "feature", "n", "mean", "std",
         F.col("quantiles")[0].alias("p10"), F.col("quantiles")[1].alias("p50"), F.col("quantiles")[2].alias("p90"),
@@ -53,7 +53,7 @@ def train_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the train split and store one baseline row per feature; return the stored rows."""
     values = train_values(spark, data_dir)
-    baseline = train_baseline(values).join(exact_quantiles(values), "feature", "left")
+    baseline = for_every_feature(train_baseline(values).join(exact_quantiles(values), "feature", "left"))
     out = out_dir or new_work_path(spark, "baseline")
     save_baseline(baseline, out)
     return load_baselines(spark, out).select("feature", "n", "mean", "std", "quantiles", "bins", "counts")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
+from riskweave.sources.versions import in_use, publish
+
 FEATURE_STATS = StructType(
     [
         StructField("n", LongType()),
@@ -36,18 +38,21 @@ def _stats(df: DataFrame) -> list:
 def write_feature_keyed(baselines: DataFrame, out_dir: str, id_col: str = "baseline_id") -> None:
     """Write rows (baseline id, feature, stats...) as one feature-keyed object per baseline.
 
-    The grouping collects one entry per feature of a baseline, a handful of
+    They replace what ``out_dir`` held before in one step.  The grouping collects one entry per feature of a baseline, a handful of
     rows, so no group can grow with the data.
     """
     objects = baselines.groupBy(id_col).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("feature"), F.struct(*_stats(baselines))))).alias("obj")
     )
-    objects.select(id_col, F.to_json("obj").alias("value")).write.mode("overwrite").partitionBy(id_col).text(out_dir)
+    texts = objects.select(id_col, F.to_json("obj").alias("value"))
+    publish(baselines.sparkSession, out_dir, lambda path: texts.write.partitionBy(id_col).text(path))
 
 
 def read_feature_keyed(spark: SparkSession, out_dir: str, id_col: str = "baseline_id") -> DataFrame:
     """Read feature-keyed objects back into one row per (baseline id, feature)."""
-    raw = spark.read.text(out_dir)
+    raw = spark.read.text(in_use(spark, out_dir))
+    if id_col not in raw.columns:  # no baseline was written, so there is no folder to take ids from
+        raw = raw.withColumn(id_col, F.lit(None))
     parsed = raw.select(F.col(id_col).cast("long").alias(id_col), F.from_json("value", FEATURE_KEYED).alias("obj"))
     return parsed.select(id_col, F.explode("obj").alias("feature", "s")).select(id_col, "feature", "s.*")
 

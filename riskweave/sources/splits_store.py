@@ -2,36 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from riskweave.sources.tables import TRANSACTIONS_SCHEMA
+from riskweave.sources.versions import in_use, publish
 
 SPLITS = ("train", "drift", "ci")
+DATASETS_SCHEMA = StructType([*TRANSACTIONS_SCHEMA.fields, StructField("pos", LongType()), StructField("split", StringType())])
+
+_log = logging.getLogger(__name__)
 
 
-def write_split_datasets(datasets: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
-    """Write rows tagged with ``split`` to ``out_dir/split=<name>/``, replacing earlier runs.
+def write_split_datasets(datasets: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write rows tagged with ``split`` to one folder per dataset; returns the rows of each.
 
-    One job writes all three folders (a partitioned write), so the upstream
-    ordering runs once; ``overwrite`` replaces the whole folder set, so no row
-    of an earlier run or another split survives.  ``fmt`` is ``parquet`` or
-    ``csv`` (with a header line).
+    The three folders form one version of ``out_dir`` that replaces the one before
+    as a whole.  One job writes all of it and counts the rows on the way; the counts
+    are logged and stored beside the datasets.
     """
-    writer = datasets.write.mode("overwrite").partitionBy("split")
-    if fmt == "csv":
-        writer.option("header", True).csv(out_dir)
-    else:
-        writer.parquet(out_dir)
+    spark = datasets.sparkSession
+    sizes: dict[str, int] = {}
+
+    def write(path: str) -> None:
+        seen = Observation()
+        counted = datasets.observe(seen, *[F.count_if(F.col("split") == s).alias(s) for s in SPLITS])
+        counted.write.partitionBy("split").parquet(f"{path}/datasets")
+        sizes.update({s: seen.get[s] for s in SPLITS})
+        spark.createDataFrame(list(sizes.items()), "split string, n_rows long").coalesce(1).write.json(f"{path}/sizes")
+
+    publish(spark, out_dir, write)
+    _log.info("wrote %s", ", ".join(f"{n} {s} rows" for s, n in sizes.items()))
+    return sizes
 
 
-def read_split_datasets(spark: SparkSession, out_dir: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
-    """Read the dataset folders back; ``split`` comes from the folder name."""
-    df = spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/split={s}" for s in _existing(spark, out_dir, splits)])
-    return df.withColumn("split", F.col("split").cast("string"))
+def read_split_datasets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The datasets in use: the source columns, ``pos`` (null where it was not written) and ``split``."""
+    return spark.read.schema(DATASETS_SCHEMA).parquet(f"{in_use(spark, out_dir)}/datasets")
 
 
-def _existing(spark: SparkSession, out_dir: str, splits: tuple[str, ...]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(conf)
-    return [s for s in splits if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/split={s}"))]
+def split_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of each dataset in use, as reported when they were written."""
+    return spark.read.schema("split string, n_rows long").json(f"{in_use(spark, out_dir)}/sizes")
