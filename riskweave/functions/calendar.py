@@ -52,3 +52,8 @@ def all_features_usable(features: list[str] = FEATURES) -> Column:
     for f in features:
         cond = cond & usable_value(f)
     return cond
+
+
+def whole_hour(t: Column) -> Column:
+    """The clock hour in which a time without zone lies, whatever the session's zone is."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))

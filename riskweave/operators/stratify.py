@@ -6,21 +6,25 @@ held out and ``k = m - h`` kept; class ``c`` with ``m_c`` rows keeps
 with the largest remainders, equal remainders to the lower label.
 
 Which rows of a class are kept is decided by a seeded hash rank:
-``md5(seed:purpose:key)`` then the key.  The rank is exact and computed with
-the distributed position helper, so a class holding almost every row (legitimate
-transactions) is still numbered by many tasks.  The class table the quotas
-come from has one row per label and is the only thing the window functions
-here run over.
+``md5(seed:purpose:key)`` then the key.  Nothing is sorted for that: counting the
+rows by the first digits of their hashes tells where the last kept one stands, and
+every row is compared with it.  Only folds need the rank itself; they are dealt from
+the much smaller fit part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.ranking import with_position
 
 SEED = 42
+DIGITS = 3  # hexadecimal digits by which hashes are counted at a time
+MOST_SORTED = 100_000  # rows of a class near the end of its quota that are compared one by one
 
 
 def hash_key(key: str, seed: int, purpose: str) -> Column:
@@ -45,24 +49,69 @@ def quota_table(totals: DataFrame, held_out: float, label: str) -> DataFrame:
     ).select(label, "total", "quota")
 
 
+def quotas(totals: dict, held_out: float, label: str, spark: SparkSession, label_type: str) -> dict:
+    """The rows that each class keeps, from the rows it has."""
+    if not totals:
+        return {}
+    table = spark.createDataFrame(list(totals.items()), f"`{label}` {label_type}, total long")
+    return {r[label]: r["quota"] for r in quota_table(table, held_out, label).collect()}
+
+
+def _last_kept(hashed: DataFrame, counts: dict, quota: dict, label: str, key: str) -> dict:
+    """The (hash, key) of the last row that each class keeps, by class; a class that keeps none has no entry.
+
+    counts has the rows of each class by the first digits of their hashes.
+    """
+    open_, last = {}, {}
+    for value, wanted in quota.items():
+        if wanted > 0:
+            open_[value] = ("", wanted, counts[value])
+    while open_:
+        inside = {}
+        for value, (start, place, ranges) in open_.items():
+            for digits, n in sorted(ranges.items()):
+                if place <= n:
+                    break
+                place -= n
+            inside[value] = (digits, place, n)
+        some = reduce(or_, [F.col(label).eqNullSafe(F.lit(v)) & F.col("_h").startswith(digits) for v, (digits, _, _) in inside.items()])
+        found = hashed.filter(some)
+        open_ = {}
+        if max(n for _, _, n in inside.values()) <= MOST_SORTED:
+            rows: dict = {}
+            for r in found.collect():
+                rows.setdefault(r[label], []).append((r["_h"], r[key]))
+            last = {value: sorted(rows[value])[place - 1] for value, (_, place, _) in inside.items()}
+        else:
+            deeper = _counts_by_digits(found, label, max(len(d) for d, _, _ in inside.values()) + DIGITS)
+            open_ = {value: (digits, place, deeper[value]) for value, (digits, place, _) in inside.items()}
+    return last
+
+
+def _counts_by_digits(hashed: DataFrame, label: str, digits: int) -> dict:
+    counts: dict = {}
+    for value, start, n in hashed.groupBy(label, F.substring("_h", 1, digits).alias("_d")).count().collect():
+        counts.setdefault(value, {})[start] = n
+    return counts
+
+
 def stratified_keep(
     df: DataFrame, held_out: float, key: str = "TRANSACTION_ID", label: str = "TX_FRAUD",
-    seed: int = SEED, purpose: str = "sample", size_from: DataFrame | None = None,
+    seed: int = SEED, purpose: str = "sample",
 ) -> DataFrame:
     """Tag each row with ``kept``: whether it is among its class's quota by hash rank.
 
-    ``size_from`` is an optional DataFrame with about as many rows that is cheaper
-    to count than ``df``.
+    Keys must be unique and not null.  The table is read twice to find where the
+    quotas end: once to count, once for the few rows near the end.
     """
-    ranked = with_position(
-        df.withColumn("_h", hash_key(key, seed, purpose)),
-        ["_h", key],
-        group_cols=[label],
-        out="_rank",
-        group_info=lambda totals: quota_table(totals, held_out, label),
-        size_from=size_from,
-    )
-    return ranked.withColumn("kept", F.col("_rank") < F.col("quota")).drop("_h", "_rank", "quota")
+    hashed = df.select(label, key, hash_key(key, seed, purpose).alias("_h"))
+    counts = _counts_by_digits(hashed, label, DIGITS)
+    quota = quotas({v: sum(c.values()) for v, c in counts.items()}, held_out, label, df.sparkSession, df.schema[label].dataType.simpleString())
+    kept = F.lit(False)
+    for value, (digest, last) in _last_kept(hashed, counts, quota, label, key).items():
+        before = (F.col("_h") < digest) | ((F.col("_h") == digest) & (F.col(key) <= F.lit(last)))
+        kept = kept | (F.col(label).eqNullSafe(F.lit(value)) & before)
+    return df.withColumn("_h", hash_key(key, seed, purpose)).withColumn("kept", kept).drop("_h")
 
 
 def stratified_folds(
@@ -105,3 +154,14 @@ def class_weight(fit: DataFrame, label: str = "TX_FRAUD") -> DataFrame:
     return counts.withColumn(
         "scale_pos_weight", F.when(F.col("n_pos") > 0, F.col("n_neg") / F.col("n_pos"))
     )
+
+
+def class_weight_from_totals(totals: DataFrame, held_out: list[float], label: str = "TX_FRAUD") -> DataFrame:
+    """The class weight of what several stratified draws in a row keep, from the rows of each class alone.
+
+    ``totals`` has one row per class (label, total); the quota rule fixes the rest.
+    """
+    for share in held_out:
+        totals = quota_table(totals, share, label).select(label, F.col("quota").alias("total"))
+    counts = totals.agg(*[F.coalesce(F.sum(F.when(F.col(label) == v, F.col("total"))), F.lit(0)).alias(n) for v, n in ((0, "n_neg"), (1, "n_pos"))])
+    return counts.withColumn("scale_pos_weight", F.when(F.col("n_pos") > 0, F.col("n_neg") / F.col("n_pos")))

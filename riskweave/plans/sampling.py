@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.context import written
 from riskweave.operators.splits import feature_rows, training_rows
-from riskweave.operators.stratify import class_weight as weight_of, stratified_folds, stratified_keep
+from riskweave.operators.stratify import class_weight_from_totals, stratified_folds, stratified_keep
 from riskweave.plans.preparation import split_transactions
 
 SAMPLE_HELD_OUT = 0.9
@@ -58,6 +58,10 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fit part's negative-to-positive ratio, used to weight fraud rows."""
-    fit = training_parts(spark, data_dir).filter(F.col("part") == "fit")
-    return weight_of(fit)
+    """The fit part's negative-to-positive ratio, used to weight fraud rows.
+
+    The quota rule fixes the classes of the fit part, so the training rows are only counted.
+    """
+    train = training_rows(model_rows(spark, data_dir))
+    totals = train.groupBy("TX_FRAUD").agg(F.count(F.lit(1)).alias("total"))
+    return class_weight_from_totals(totals, [SAMPLE_HELD_OUT, TEST_SHARE])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import new_work_path
+from riskweave.functions.calendar import whole_hour
 from riskweave.plans.modeling import score_with_bundle, trained_bundle
 from riskweave.plans.requests import checked_requests
 from riskweave.sources.bundle import Bundle, load_bundle, save_bundle
@@ -33,8 +34,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, bundle_path: str |
 def traffic_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Requests received, rejected and flagged in each clock hour, with the mean fraud probability."""
     bundle = load_bundle(spark, bundle_path or saved_bundle(spark, data_dir))
-    at = F.col("received_at")
-    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0)).alias("hour")
+    hour = whole_hour(F.col("received_at")).alias("hour")
     checked = checked_requests(spark, data_dir)
     received = checked.groupBy(hour).agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(~F.col("valid")).alias("n_rejected"))
     scored = score_requests(bundle, checked).groupBy(hour).agg(

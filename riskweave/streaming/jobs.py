@@ -1,36 +1,35 @@
 """Structured Streaming jobs over the scoring-request log.
 
-* :func:`stream_score` validates every arriving request, scores the valid ones
-  with a model bundle loaded once at start, appends them to a Parquet sink and
-  sends rejected requests with their errors to a second sink.  File sinks
-  commit through their metadata log, so a restart from the checkpoint neither
-  loses nor repeats rows.
+* :func:`stream_score` validates every arriving request once, scores the valid ones
+  with a model bundle loaded once at start, and appends both kinds to their own
+  table.  Each micro-batch has its own folder in both tables, which it replaces when
+  it is run again after a failure, so nothing is lost or repeated.
 * :func:`stream_totals` keeps the running count of scored requests and the
   sum of their probabilities in checkpointed aggregation state and rewrites a
   one-row totals table after every micro-batch.
-* :func:`stream_drift` collects valid requests, keeps the newest of them with
-  their count as state, and updates each feature's latest PSI against a stored
-  baseline after every micro-batch.
+* :func:`stream_drift` keeps the rolling PSI of all requests up to date.  A request
+  may arrive late and shift the numbers of all after it, so every micro-batch counts
+  anew from its earliest request on, and from nowhere before.
 
 Sources here are file streams over the request log folder; any streaming
-DataFrame with the request columns can be passed to the ``*_query`` builders.
+DataFrame with the request columns can be passed to the ``start_*`` functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.context import new_work_path
-from riskweave.functions.calendar import FEATURES
+from riskweave.functions.calendar import FEATURES, whole_hour
 from riskweave.functions.request_body import validate
 from riskweave.plans.drift import ROLLING_SIZE, ROLLING_STEP, checked_baseline, rolling_from_records
 from riskweave.plans.requests import REQUEST_ORDER, numbered_copies
 from riskweave.plans.scoring import saved_bundle, score_requests
 from riskweave.sources.bundle import load_bundle
 from riskweave.sources.tables import SCORE_REQUESTS_SCHEMA, table_path
-
-KEPT = ROLLING_SIZE + ROLLING_STEP - 1  # newest requests that can lie in the latest window
+from riskweave.sources.versions import in_use, mark, markers, publish
 
 
 def stream_path(path: str) -> str:
@@ -55,43 +54,56 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _start(requests: DataFrame, take, checkpoint: str):
+    return requests.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _write_rejected(checked: DataFrame, out_dir: str, batch_id: int) -> None:
+    rejected = checked.filter(~F.col("valid")).select("request_id", "received_at", "terminal_id", "payload", "errors")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
+
+
 def start_rejections(requests: DataFrame, out_dir: str):
-    """Append invalid requests with their errors to their own sink (trigger: all available data)."""
-    rejected = validate(requests).filter(~F.col("valid")).select("request_id", "received_at", "terminal_id", "payload", "errors")
-    return (
-        rejected.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/rejected")
-        .trigger(availableNow=True).start(f"{out_dir}/rejected")
-    )
+    """Append invalid requests with their errors to their own table (trigger: all available data)."""
+    return _start(requests, lambda batch, n: _write_rejected(validate(batch), out_dir, n), f"{out_dir}/_checkpoints/rejected")
 
 
 def start_scoring(requests: DataFrame, bundle_path: str, out_dir: str):
-    """Start the scoring and rejection queries (trigger: all available data)."""
+    """Append scored requests to one table and rejected ones to another (trigger: all available data).
+
+    A body is parsed once for both.  The micro-batch counts as done only when both
+    parts are written; until then a restart writes both again, to the same folders.
+    """
     bundle = load_bundle(requests.sparkSession, bundle_path)
-    scored = (
-        score_requests(bundle, validate(requests)).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/scored")
-        .trigger(availableNow=True).start(f"{out_dir}/scored")
-    )
-    return scored, start_rejections(requests, out_dir)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        checked = validate(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            score_requests(bundle, checked).write.mode("overwrite").parquet(f"{out_dir}/scored/batch={batch_id}")
+            _write_rejected(checked, out_dir, batch_id)
+        finally:
+            checked.unpersist()
+
+    return _start(requests, take, f"{out_dir}/_checkpoints/scoring")
+
+
+SCORED_SCHEMA = "request_id long, received_at timestamp_ntz, fraud_probability double, fraud_prediction int, decision_threshold double"
+REJECTED_SCHEMA = "request_id long, received_at timestamp_ntz, terminal_id long, payload string, errors array<string>"
 
 
 def stream_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests that the streaming scorer rejects, with their error codes."""
     out = out_dir or new_work_path(spark, "stream-rejections")
     _run(start_rejections(request_stream(spark, table_path(data_dir, "score_requests")), out))
-    return spark.read.parquet(f"{out}/rejected").select("request_id", "received_at", "errors")
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected").select("request_id", "received_at", "errors")
 
 
 def stream_score(spark: SparkSession, data_dir: str, bundle_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score the request log as a stream with a saved bundle; return the scored sink."""
+    """Score the request log as a stream with a saved bundle; return the scored table."""
     bundle_path = bundle_path or saved_bundle(spark, data_dir)
     out = out_dir or new_work_path(spark, "stream-score")
-    for q in start_scoring(request_stream(spark, table_path(data_dir, "score_requests")), bundle_path, out):
-        _run(q)
-    return spark.read.parquet(f"{out}/scored").select(
-        "request_id", "received_at", "fraud_probability", "fraud_prediction", "decision_threshold"
-    )
+    _run(start_scoring(request_stream(spark, table_path(data_dir, "score_requests")), bundle_path, out))
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{out}/scored").drop("batch")
 
 
 def start_totals(scored: DataFrame, out_dir: str):
@@ -118,56 +130,77 @@ def stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Score the request log as a stream and keep running totals of the scored requests."""
     out = out_dir or new_work_path(spark, "stream-totals")
     stream_score(spark, data_dir, out_dir=f"{out}/score")
-    scored = spark.readStream.schema(
-        spark.read.parquet(f"{out}/score/scored").schema
-    ).parquet(f"{out}/score/scored")
+    scored = spark.readStream.schema(SCORED_SCHEMA).parquet(f"{out}/score/scored")
     _run(start_totals(scored, out))
     return spark.read.parquet(f"{out}/totals")
 
 
-def start_drift(requests: DataFrame, baseline: DataFrame, out_dir: str):
-    """Collect valid requests and rewrite the latest-PSI table after every micro-batch.
+RECORDS_SCHEMA = "received_at timestamp_ntz, request_id long, " + ", ".join(f"{f} double" for f in FEATURES)
+SERIES_SCHEMA = "checkpoint long, feature string, psi double, n int"
 
-    Requests may arrive late, so their numbers are known only when all are there.
-    The newest ``KEPT`` requests and the count of all are enough for the latest
-    window however late a row comes; each micro-batch writes them as its state.  A
-    batch that is run again after a restart replaces what it wrote before.
-    """
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = validate(batch).filter(F.col("valid")).select(*REQUEST_ORDER, *FEATURES)
-        valid.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
-        arrived = spark.read.schema(valid.schema).parquet(f"{out_dir}/records/batch={batch_id}")
-        seen, newest = arrived.count(), arrived
-        if batch_id > 0:
-            before = spark.read.parquet(f"{out_dir}/state/{batch_id - 1}")
-            last = before.first()
-            seen += last["n_seen"] if last else 0
-            newest = before.drop("n_seen", "number").unionByName(arrived)
-        newest = newest.orderBy(*[F.desc(c) for c in REQUEST_ORDER]).limit(KEPT)
-        back = F.row_number().over(Window.orderBy(*[F.desc(c) for c in REQUEST_ORDER]))  # over KEPT rows at most
-        numbered = newest.withColumns({"n_seen": F.lit(seen).cast("long"), "number": (F.lit(seen + 1) - back).cast("long")})
-        numbered.write.mode("overwrite").parquet(f"{out_dir}/state/{batch_id}")
-
-        state = spark.read.schema(numbered.schema).parquet(f"{out_dir}/state/{batch_id}")
-        latest = rolling_from_records(state, baseline, "number", "n_seen").filter(F.col("checkpoint") == seen - seen % ROLLING_STEP)
-        baseline.select("feature").join(latest, "feature", "left").select(
-            "feature", F.coalesce("psi", F.lit(0.0)).alias("psi")
-        ).write.mode("overwrite").parquet(f"{out_dir}/latest")
+def _publish_latest(latest: DataFrame, out_dir: str) -> None:
+    publish(latest.sparkSession, f"{out_dir}/latest", lambda path: latest.coalesce(1).write.parquet(path))
 
-    return (
-        requests.writeStream.foreachBatch(take)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/drift")
-        .trigger(availableNow=True).start()
-    )
 
+def start_drift(requests: DataFrame, baseline: DataFrame, out_dir: str):
+    """Keep the drift series and each feature's latest PSI up to date after every micro-batch.
 
-def drift_of_records(spark: SparkSession, baseline: DataFrame, out_dir: str) -> DataFrame:
-    """Rolling PSI of all requests collected so far, by the same operators as the batch job."""
-    records = spark.read.parquet(f"{out_dir}/records").select(*REQUEST_ORDER, *FEATURES)
-    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return rolling_from_records(numbered_copies(copies), baseline, "first", "n_records", copies="copies")
+    Valid requests are stored by day, with their number in every hour.  From the hour
+    counts follows how many requests lie before the earliest of a micro-batch; those
+    from shortly before it on are read again, numbered and counted.  The rows made
+    from them replace all later ones of the series.  A batch that is run again after a
+    restart replaces what it wrote before.
+    """
+    spark = requests.sparkSession
+    baseline = spark.createDataFrame(baseline.select("feature", "bins", "counts").collect(), baseline.select("feature", "bins", "counts").schema)
+    if not markers(spark, f"{out_dir}/latest"):
+        _publish_latest(baseline.select("feature", F.lit(0.0).alias("psi")), out_dir)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = validate(batch).filter(F.col("valid")).select(*REQUEST_ORDER, *[F.col(f).cast("double").alias(f) for f in FEATURES])
+        valid.withColumn("day", F.to_date("received_at")).write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/records/batch={batch_id}")
+        arrived = spark.read.schema(RECORDS_SCHEMA).parquet(f"{out_dir}/records/batch={batch_id}")
+        # One row per hour and micro-batch: bounded by the calendar, not by the number of requests.
+        arrived.groupBy(whole_hour(F.col("received_at")).alias("hour")).count().coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/hours/batch={batch_id}")
+        hours = spark.read.schema("hour timestamp_ntz, count long, batch int").parquet(f"{out_dir}/hours").filter(F.col("batch") <= batch_id)
+        counts = sorted((r["hour"], r["n"], r["new"]) for r in hours.groupBy("hour").agg(F.sum("count").alias("n"), F.max("batch").alias("new")).collect())
+        changed = [i for i, (_, _, newest) in enumerate(counts) if newest == batch_id]
+        if changed:
+            start, context = changed[0], 0
+            while start > 0 and context < ROLLING_SIZE + ROLLING_STEP:
+                start -= 1
+                context += counts[start][1]
+            since, before = counts[start][0], sum(n for _, n, _ in counts[:start])
+            total = sum(n for _, n, _ in counts)
+            records = spark.read.schema(f"{RECORDS_SCHEMA}, day date, batch int").parquet(f"{out_dir}/records")
+            since_then = F.col("received_at") >= F.lit(str(since)).cast("timestamp_ntz")
+            tail = records.filter((F.col("batch") <= batch_id) & (F.col("day") >= F.lit(since.date())) & since_then).drop("batch", "day")
+            copies = tail.groupBy(*tail.columns).agg(F.count(F.lit(1)).alias("copies"))
+            numbered = numbered_copies(copies).withColumns({"first": F.col("first") + before, "n_records": F.lit(total)})
+            series = rolling_from_records(numbered, baseline, "first", "n_records", copies="copies")
+            # Windows that end before the changed hour stand as they are; the context may even lack their beginning.
+            series.filter(F.col("checkpoint") > before + context).write.mode("overwrite").parquet(f"{out_dir}/series/batch={batch_id}")
+        mark(spark, f"{out_dir}/series", f"{batch_id:012d}")
+        newest = drift_series(spark, out_dir).filter(F.col("checkpoint") == sum(n for _, n, _ in counts) // ROLLING_STEP * ROLLING_STEP)
+        _publish_latest(baseline.select("feature").join(newest, "feature", "left").select("feature", F.coalesce("psi", F.lit(0.0)).alias("psi")), out_dir)
+
+    return _start(requests, take, f"{out_dir}/_checkpoints/drift")
+
+
+def drift_series(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rolling PSI of all requests taken in so far; it can be read while the stream runs."""
+    done = markers(spark, f"{out_dir}/series")
+    if not done:
+        return spark.createDataFrame([], SERIES_SCHEMA)
+    rows = spark.read.schema(f"{SERIES_SCHEMA}, batch int").parquet(f"{out_dir}/series").filter(F.col("batch") <= int(done[-1]))
+    newest = rows.groupBy("checkpoint", "feature").agg(F.max_by(F.struct("psi", "n"), "batch").alias("r"))
+    return newest.select("checkpoint", "feature", "r.psi", "r.n")
+
+
+def latest_drift(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each feature's PSI at the last checkpoint so far."""
+    return spark.read.schema("feature string, psi double").parquet(in_use(spark, f"{out_dir}/latest"))
 
 
 def stream_drift(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_dir: str | None = None) -> DataFrame:
@@ -175,7 +208,7 @@ def stream_drift(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_
     baseline = checked_baseline(spark, data_dir, baseline_id)
     out = out_dir or new_work_path(spark, "stream-drift")
     _run(start_drift(request_stream(spark, table_path(data_dir, "score_requests")), baseline, out))
-    return drift_of_records(spark, baseline, out)
+    return drift_series(spark, out)
 
 
 def latest_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_dir: str | None = None) -> DataFrame:
@@ -183,4 +216,4 @@ def latest_psi(spark: SparkSession, data_dir: str, baseline_id: int = 43, out_di
     baseline = checked_baseline(spark, data_dir, baseline_id)
     out = out_dir or new_work_path(spark, "latest-psi")
     _run(start_drift(request_stream(spark, table_path(data_dir, "score_requests")), baseline, out))
-    return spark.read.parquet(f"{out}/latest")
+    return latest_drift(spark, out)

@@ -1,5 +1,6 @@
 """Exact ranks, stratified quotas, models, bundles and streams."""
 
+import hashlib
 import os
 import random
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.calendar import FEATURES
 from riskweave.models import training as tr
+from riskweave.operators import stratify
 from riskweave.operators.ranking import desc, running_totals, with_position
 from riskweave.operators.stratify import class_weight, stratified_folds, stratified_keep
+from riskweave.plans import sampling
 from riskweave.sources.baseline_store import read_feature_keyed, write_feature_keyed
 from riskweave.sources.bundle import Bundle, load_bundle, save_bundle
 
@@ -178,7 +181,8 @@ def test_stream_drift_equals_batch_backfill(spark, sf001):
         assert s[2] == pytest.approx(b[2], abs=1e-9)
 
 
-def test_stream_score_survives_restart_without_repeats(spark, sf001, tmp_path):
+def test_stream_score_survives_restart_without_repeats(spark, sf001, tmp_path, monkeypatch):
+    from riskweave.streaming import jobs
     from riskweave.streaming.jobs import request_stream, start_scoring
 
     src = str(tmp_path / "requests")
@@ -188,11 +192,13 @@ def test_stream_score_survives_restart_without_repeats(spark, sf001, tmp_path):
     bundle_path = str(tmp_path / "bundle")
     save_bundle(spark, Bundle(tr.fit("boosted_trees", SMALL_TREES, train, 9.0), 0.5, list(FEATURES), "boosted_trees"), bundle_path)
     out = str(tmp_path / "out")
-    for q in start_scoring(request_stream(spark, src + "/*"), bundle_path, out):
-        q.awaitTermination()
+    start_scoring(request_stream(spark, src + "/*"), bundle_path, out).awaitTermination()
     requests.filter("request_id % 2 = 1").write.parquet(f"{src}/part=b")
-    for q in start_scoring(request_stream(spark, src + "/*"), bundle_path, out):
-        q.awaitTermination()
+    with monkeypatch.context() as patch:  # fails between the two tables
+        patch.setattr(jobs, "_write_rejected", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division"):
+            start_scoring(request_stream(spark, src + "/*"), bundle_path, out).awaitTermination()
+    start_scoring(request_stream(spark, src + "/*"), bundle_path, out).awaitTermination()
     scored = spark.read.parquet(f"{out}/scored")
     rejected = spark.read.parquet(f"{out}/rejected")
     assert scored.count() + rejected.count() == requests.count()
@@ -234,17 +240,37 @@ def test_drift_stream_in_many_batches_with_a_restart(spark, odd, tmp_path):
     """Late requests reach the stream in other micro-batches than their neighbours in time."""
     from riskweave.plans.drift import checked_baseline
     from riskweave.plans.requests import request_rolling_psi
-    from riskweave.streaming.jobs import drift_of_records, request_stream, start_drift
+    from riskweave.streaming.jobs import drift_series, latest_drift, request_stream, start_drift
 
     requests, baseline = spark.read.parquet(f"{odd}/score_requests.parquet"), checked_baseline(spark, odd, 43)
     src, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    start_drift(request_stream(spark, f"{odd}/score_requests.parquet").filter("false"), baseline, out).awaitTermination()
+    assert {r["psi"] for r in latest_drift(spark, out).collect()} == {0.0} and latest_drift(spark, out).count() == len(FEATURES)
+    out = str(tmp_path / "second")
     for run in (0, 1):
         for part in (0, 1):
             requests.filter(F.pmod("request_id", F.lit(4)) == 2 * run + part).coalesce(1).write.parquet(f"{src}/part={run}{part}")
         start_drift(request_stream(spark, src + "/*", 1), baseline, out).awaitTermination()
-    want = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in request_rolling_psi(spark, odd).collect()}
-    got = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in drift_of_records(spark, baseline, out).collect()}
-    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
-    last = max(c for c, _ in want)
-    latest = {r["feature"]: r["psi"] for r in spark.read.parquet(f"{out}/latest").collect()}
-    assert latest == {f: pytest.approx(psi, abs=1e-9) for (c, f), (psi, _) in want.items() if c == last}
+        so_far = tmp_path / f"tables{run}"
+        requests.filter(F.pmod("request_id", F.lit(4)) < 2 * run + 2).write.parquet(str(so_far / "score_requests.parquet"))
+        spark.read.parquet(f"{odd}/feature_baselines.parquet").write.parquet(str(so_far / "feature_baselines.parquet"))
+        want = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in request_rolling_psi(spark, str(so_far)).collect()}
+        got = {(r["checkpoint"], r["feature"]): (r["psi"], r["n"]) for r in drift_series(spark, out).collect()}
+        assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+        last = max(c for c, _ in want)
+        latest = {r["feature"]: r["psi"] for r in latest_drift(spark, out).collect()}
+        assert latest == {f: pytest.approx(psi, abs=1e-9) for (c, f), (psi, _) in want.items() if c == last}
+
+
+@pytest.mark.parametrize("most_sorted", [2, 100_000])
+def test_sample_holds_the_lowest_hashes_of_each_class(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(stratify, "MOST_SORTED", most_sorted)
+    order = lambda i: (hashlib.md5(f"42:sample:{i}".encode()).hexdigest(), i)
+    kept = {r[0] for r in stratified_keep(_labelled(spark, 9000, 90), 0.9).filter("kept").collect()}
+    assert kept == set(sorted(range(90), key=order)[:9]) | set(sorted(range(90, 9000), key=order)[:891])
+    assert stratified_keep(_labelled(spark, 0, 0), 0.9).count() == 0
+
+
+def test_class_weight_follows_from_class_counts(spark, sf001):
+    fit = sampling.training_parts(spark, sf001).filter("part = 'fit'")
+    assert tuple(sampling.class_weight(spark, sf001).first()) == tuple(class_weight(fit).first())
