@@ -139,7 +139,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
 
     schema = ", ".join(["doc_id long", *[f"{c} int" for c in names], "features binary", "rates binary"])
     sample = source.mapInArrow(extract, schema).toArrow().sort_by("doc_id")
-    rows = [(np.frombuffer(f.as_py(), "<i4"), np.frombuffer(r.as_py(), "<f2").astype(np.float64)) for f, r in zip(sample["features"], sample["rates"])]
+    rows = [(np.frombuffer(f.as_buffer(), "<i4"), np.frombuffer(r.as_buffer(), "<f2")) for f, r in zip(sample["features"], sample["rates"])]
     chain: list[Link] = []
     fold = np.arange(len(rows)) % FOLDS
     for number, category in enumerate(categories):
@@ -159,7 +159,10 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
             tail = weights[1 << FEATURE_BITS :][:number]
             earlier[: len(tail)] = tail
             chain.append(Link(category, words, weights[words], earlier, bias, _cut(held_out, wanted)))
-        rows = [(np.append(f, (1 << FEATURE_BITS) + number), np.append(v, p)) for (f, v), p in zip(rows, _probability(held_out))]
+        if number + 1 < len(categories):
+            for i, chance in enumerate(_probability(held_out)):  # in place and in narrow types, as these rows are most of the memory used here
+                features, rates = rows[i]
+                rows[i] = np.append(features, np.int32((1 << FEATURE_BITS) + number)), np.append(rates, np.float32(chance))
     return chain
 
 
