@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import RobustScaler, VectorAssembler
@@ -124,6 +125,7 @@ def _one_pass(flat: np.ndarray, layers: list[int], rate: float) -> Callable[[Ite
     """Many small Adam updates over the rows of one partition; gives the weights it ends with."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
         own, mean, square, step, rows = flat.copy(), np.zeros_like(flat), np.zeros_like(flat), 0, 0
         for batch in batches:
             x = np.clip(np.stack(batch["x"].to_numpy()), -MOST_SCALED, MOST_SCALED)
@@ -135,18 +137,34 @@ def _one_pass(flat: np.ndarray, layers: list[int], rate: float) -> Callable[[Ite
                 own -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             rows += len(y)
         if rows:
-            yield pd.DataFrame({"weights": [own.tolist()], "n": [rows]})
+            yield pd.DataFrame({"part": [part], "weights": [own.tolist()], "n": [rows]})
 
     return train
 
 
-def fit_neural(params: dict, data: DataFrame, seed: int = SEED) -> PipelineModel:
-    """A two-hidden-layer perceptron on scaled features, without class weights.
+def _mean_weights(ends: DataFrame) -> np.ndarray:
+    """Mean of the partitions' weights by their rows, summed in a fixed order so that it is always the same."""
+    each = ends.select("part", "n", F.posexplode("weights").alias("place", "w"))
+    listed = F.array_sort(F.collect_list(F.struct("part", (F.col("w") * F.col("n")).alias("w"))))  # one entry per partition
+    means = each.groupBy("place").agg((F.aggregate(listed, F.lit(0.0), lambda total, s: total + s["w"]) / F.sum("n")).alias("w"))
+    return np.array([w for _, w in sorted(map(tuple, means.collect()))])
+
+
+def fit_neural(
+    params: dict, data: DataFrame, seed: int = SEED, check: DataFrame | None = None, patience: int = 5
+) -> tuple[PipelineModel, list[dict]]:
+    """A two-hidden-layer perceptron on scaled features, without class weights, and how it learned.
 
     In each pass every partition trains on from the shared weights, and Spark
     averages the results.  Features are scaled by median and quartiles, so that a
     few huge amounts do not flatten all others.  The finished weights go into an
     MLlib perceptron, which saves, loads and scores like any other model.
+
+    With ``check``, rows that are not fitted on, the AUC on them is taken after every
+    pass.  The model has the weights of the best pass, the earliest on ties, and
+    training ends once ``patience`` passes in a row were no better.  The curve has one
+    entry per pass: pass, auc and kept.  Without ``check`` it is empty and the last
+    pass counts.
     """
     ship_package(data.sparkSession)
     layers = [len(FEATURES), int(params["hidden_1"]), int(params["hidden_2"]), 2]
@@ -162,14 +180,35 @@ def fit_neural(params: dict, data: DataFrame, seed: int = SEED) -> PipelineModel
     flat = np.concatenate(
         [np.append(draws.normal(0, n_in**-0.5, n_in * n_out), np.zeros(n_out)) for n_in, n_out in zip(layers, layers[1:])]
     )
-    for _ in range(int(params["max_iter"])):
-        ends = rows.mapInPandas(_one_pass(flat, layers, float(params["lr"])), "weights array<double>, n long")
-        means = ends.select("n", F.posexplode("weights").alias("place", "w")).groupBy("place").agg(F.sum(F.col("w") * F.col("n")) / F.sum("n"))
-        flat = np.array([w for _, w in sorted(map(tuple, means.collect()))])
-    perceptron = MultilayerPerceptronClassifier(
-        featuresCol="scaled", labelCol="label", layers=layers, maxIter=0, initialWeights=Vectors.dense(flat), seed=seed
-    )
-    return PipelineModel([*scaling.stages, perceptron.fit(scaled)])
+    # MLlib looks at the labels of whatever it is given, also when it only takes over weights.
+    both = scaled.groupBy("label").agg(F.first("scaled").alias("scaled"))
+
+    def with_weights(weights: np.ndarray) -> PipelineModel:
+        perceptron = MultilayerPerceptronClassifier(
+            featuresCol="scaled", labelCol="label", layers=layers, maxIter=0, initialWeights=Vectors.dense(weights), seed=seed
+        )
+        return PipelineModel([*scaling.stages, perceptron.fit(both)])
+
+    curve: list[dict] = []
+    best: PipelineModel | None = None
+    for number in range(1, int(params["max_iter"]) + 1):
+        ends = rows.mapInPandas(_one_pass(flat, layers, float(params["lr"])), "part int, weights array<double>, n long")
+        flat = _mean_weights(ends)
+        if check is None:
+            continue
+        model = with_weights(flat)
+        auc = roc_auc(probabilities(model, check, [LABEL]), []).first()["auc"]
+        if auc is None:
+            raise ValueError("the rows that training is checked on lack a class")
+        top = max((c["auc"] for c in curve), default=-1.0)
+        curve.append({"pass": number, "auc": auc, "kept": auc > top})
+        if auc > top:
+            best = model
+            for earlier in curve[:-1]:
+                earlier["kept"] = False
+        elif number - next(c["pass"] for c in curve if c["kept"]) >= patience:
+            break
+    return best or with_weights(flat), curve
 
 
 def fit(kind: str, params: dict, rows: DataFrame, scale_pos_weight: float | None = None, seed: int = SEED) -> PipelineModel:
@@ -177,7 +216,7 @@ def fit(kind: str, params: dict, rows: DataFrame, scale_pos_weight: float | None
     data = _labelled(in_fixed_order(rows.select(*FEATURES, LABEL)))
     if kind == "boosted_trees":
         return boosted_trees(params, seed).fit(weighted(data, scale_pos_weight))
-    return fit_neural(params, data, seed)
+    return fit_neural(params, data, seed)[0]
 
 
 def probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

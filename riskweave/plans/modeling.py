@@ -9,8 +9,12 @@ checkpoint.  Only parameters, metrics and per-fold summaries reach the driver.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -52,8 +56,23 @@ def _fit_trees(parts: DataFrame, params: dict | None = None):
     return tr.fit("boosted_trees", params or tr.TREE_DEFAULTS, fit_rows, _scale_pos_weight(fit_rows))
 
 
-def _fit_neural(parts: DataFrame, params: dict | None = None):
-    return tr.fit("neural", params or tr.NEURAL_DEFAULTS, parts.filter(F.col("part") == "fit"))
+def _checked_neural(parts: DataFrame, params: dict | None = None) -> tuple[PipelineModel, list[dict]]:
+    """The network with the weights of the pass that did best on the test part, and all passes."""
+    rows = {part: parts.filter(F.col("part") == part).select(*FEATURES, "TX_FRAUD") for part in ("fit", "test")}
+    if rows["fit"].select("TX_FRAUD").distinct().count() < 2:
+        raise ValueError("the fit part lacks a class")
+    data = tr.in_fixed_order(rows["fit"]).withColumn("label", F.col("TX_FRAUD").cast("double"))
+    return tr.fit_neural(params or tr.NEURAL_DEFAULTS, data, SEED, check=rows["test"])
+
+
+def _fit_neural(parts: DataFrame, params: dict | None = None) -> PipelineModel:
+    return _checked_neural(parts, params)[0]
+
+
+def neural_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the network on the test part after each training pass, and which pass is kept."""
+    _, curve = _checked_neural(training_parts(spark, data_dir))
+    return spark.createDataFrame([(c["pass"], c["auc"], c["kept"]) for c in curve], "pass int, auc double, kept boolean")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,18 +184,23 @@ def split_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataF
     )
 
 
-def permuted_rows(rows: DataFrame, feature: str, seed: int = SEED) -> DataFrame:
-    """``rows`` with one feature's values shuffled among them (a seeded permutation).
+def permuted_rows(rows: DataFrame, features: list[str] = FEATURES, seed: int = SEED) -> DataFrame:
+    """For each feature, ``rows`` with its values shuffled among them; ``permuted`` names the feature.
 
-    Rows are numbered once by key and once by a seeded hash; row ``i`` by key
-    takes the feature value of row ``i`` by hash.  Both numberings are
-    distributed, and the pairing is an equi-join on the number.
+    Rows are numbered once, in the order of a seeded hash.  A feature's row ``i`` then
+    takes the value of row ``(a * i + b) mod n``, with its own ``a`` and ``b`` drawn from
+    the seed and ``a`` coprime to ``n``, so that every value is used once.
     """
-    by_key = with_position(rows, ["TRANSACTION_ID"], out="_i")
-    by_hash = with_position(
-        rows.withColumn("_h", hash_key("TRANSACTION_ID", seed, f"permute:{feature}")), ["_h", "TRANSACTION_ID"], out="_i"
-    ).select("_i", F.col(feature).alias("_v"))
-    return by_key.join(by_hash, "_i").withColumn(feature, F.col("_v")).drop("_i", "_v")
+    hashed = rows.withColumn("_h", hash_key("TRANSACTION_ID", seed, "permute"))
+    numbered = with_position(hashed, ["_h", "TRANSACTION_ID"], out="_i").drop("_h")
+    n, draws, variants = rows.count(), np.random.default_rng(seed), []
+    for feature in features:
+        step = next(a for a in iter(lambda: int(draws.integers(1, n + 1)), None) if math.gcd(a, n) == 1) if n else 1
+        source = (F.col("_i").cast("decimal(19,0)") * step + int(draws.integers(n + 1))) % max(n, 1)
+        values = numbered.select(F.col("_i").alias("_from"), F.col(feature).alias("_v"))
+        moved = numbered.withColumn("_from", source.cast("long")).join(values, "_from")
+        variants.append(moved.withColumn(feature, F.col("_v")).select(*rows.columns, F.lit(feature).alias("permuted")))
+    return reduce(DataFrame.union, variants)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +208,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = training_parts(spark, data_dir)
     model = _fit_neural(parts)
     test = parts.filter(F.col("part") == "test").select("TRANSACTION_ID", "TX_FRAUD", *FEATURES)
-    variants = test.withColumn("permuted", F.lit(None).cast("string"))
-    for f in FEATURES:
-        variants = variants.unionByName(permuted_rows(test, f).withColumn("permuted", F.lit(f)))
+    variants = test.withColumn("permuted", F.lit(None).cast("string")).unionByName(permuted_rows(test))
     scored = tr.probabilities(model, variants, ["permuted", "TX_FRAUD"])
     aucs = ev.roc_auc(scored.withColumn("permuted", F.coalesce("permuted", F.lit("<none>"))), ["permuted"])
     base = aucs.filter(F.col("permuted") == "<none>").select(F.col("auc").alias("_base"), F.lit(1).alias("_k"))
