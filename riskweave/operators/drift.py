@@ -103,6 +103,24 @@ def profile(values: DataFrame, group_cols: Sequence[str] = (), approx_accuracy:
     )
 
 
+def value_counts(values: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs per (group, feature), nulls and NaN left out; written once for all that reads it."""
+    present = values.filter(is_present(F.col("value")))
+    return written(present.groupBy(*group_cols, "feature", "value").agg(F.count(F.lit(1)).alias("count")), "value-counts")
+
+
+def profile_of_counts(counted: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """n, mean, sample deviation, min and max per (group, feature) of counted values."""
+    keys = [*group_cols, "feature"]
+    means = counted.groupBy(*keys).agg(
+        F.sum("count").alias("n"), (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    apart = F.col("value") - F.col("mean")
+    spread = join_on_keys(counted, means.select(*keys, "mean"), keys, broadcast=True).groupBy(*keys).agg(F.sum(apart * apart * F.col("count")).alias("_spread"))
+    deviation = F.when(F.col("n") > 1, F.sqrt(F.col("_spread") / (F.col("n") - 1)))
+    return means.join(spread, keys).select(*keys, "n", "mean", deviation.alias("std"), "min", "max")
+
+
 def exact_quantiles(values: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """``quantiles`` (p10, p50, p90) per (group, feature), interpolated linearly at ``q * (n - 1)``.
 
@@ -111,9 +129,12 @@ def exact_quantiles(values: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
     at a position, so no task holds all values of a feature.  Groups should be few,
     as their totals are broadcast.
     """
+    return quantiles_of_counts(value_counts(values, group_cols), group_cols)
+
+
+def quantiles_of_counts(counted: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The quantiles of :func:`exact_quantiles` from values that are counted already."""
     keys = [*group_cols, "feature"]
-    present = values.filter(is_present(F.col("value")))
-    counted = written(present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count")), "value-counts")
     totals = counted.groupBy(*keys).agg(F.sum("count").alias("total"))
     ranked = join_on_keys(running_totals(counted, ["value"], ["count"], keys), totals, keys, broadcast=True)
 
@@ -210,16 +231,16 @@ def psi_from_counts(
     return found.select(*group_cols, "feature", (F.col("psi_empty") + F.col("psi_delta")).alias("psi"), "n", "n_out_of_range")
 
 
-def train_baseline(train_values: DataFrame, n_bins: int = N_BINS) -> DataFrame:
+def train_baseline(train_values: DataFrame, n_bins: int = N_BINS, counted: bool = False) -> DataFrame:
     """Profile and ten equal-width bins with counts for each feature of the train split.
 
     Two passes over the long-form values: one aggregate for the profile and the
     min / max, then one binning pass against the resulting (feature-sized)
-    edge table.
+    edge table.  ``counted`` values carry how often each occurs.
     """
-    prof = profile(train_values).withColumn("bins", equal_width_edges(F.col("min"), F.col("max"), n_bins))
+    prof = (profile_of_counts if counted else profile)(train_values).withColumn("bins", equal_width_edges(F.col("min"), F.col("max"), n_bins))
     prof = prof.withColumn("bins", F.when(F.col("n") > 0, F.col("bins")))
-    counts = histogram(train_values, prof.filter(F.col("bins").isNotNull()))
+    counts = histogram(train_values, prof.filter(F.col("bins").isNotNull()), weight="count" if counted else None)
     per_bin = full_bins(prof.filter(F.col("bins").isNotNull()), counts)
     arrays = per_bin.groupBy("feature").agg(
         F.sort_array(F.collect_list(F.struct("bin", "count"))).alias("_bc")

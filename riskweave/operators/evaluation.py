@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.context import written
 from riskweave.operators.ranking import desc, join_on_keys, running_totals
 
 F1_EPS = 1e-8
@@ -26,10 +27,12 @@ def usable_scores(df: DataFrame, score: str = "fraud_probability") -> DataFrame:
 
 
 def score_counts(df: DataFrame, group_cols: Sequence[str], label: str, score: str) -> DataFrame:
-    return df.groupBy(*group_cols, F.col(score).alias("score")).agg(
+    """Positive and negative rows of each distinct score, written once because ranking reads them several times."""
+    counts = df.groupBy(*group_cols, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
+    return written(counts, "score-counts")
 
 
 def roc_auc(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -109,23 +111,38 @@ def split_by_time(tx: DataFrame, drift_ratio: float = DRIFT_RATIO, ci_fraction:
     n = sum(count for _, count in counts)
     n_train = n - math.floor(n * float(drift_ratio))
 
-    def key_at(position: int) -> Row | None:
-        for hour, count in counts:
-            if position < count:
-                start = dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)
-                first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (start, start + dt.timedelta(hours=1)))
-                return _key_at(keys.filter((F.col("TX_DATETIME") >= first) & (F.col("TX_DATETIME") < last)), position)
-            position -= count
-        return None
+    cuts = [n_train, math.floor(n_train * float(ci_fraction))]
+    found: list[Row | None] = []
+    hour_of = [_range_of(counts, position) for position in cuts]
+    wanted = {h[0]: h[2] for h in hour_of if h}
+    in_hour = {hour: _in_hour(hour) for hour in wanted}
+    if wanted and sum(wanted.values()) <= MOST_SORTED:  # both cuts from one look at the rows near them
+        near = keys.filter(reduce(or_, in_hour.values())).withColumn("_hour", hours).collect()
+        rows = {hour: sorted((r for r in near if r["_hour"] == hour), key=lambda r: (r["TX_DATETIME"], r["TRANSACTION_ID"])) for hour in wanted}
+        found = [rows[h[0]][h[1]] if h else None for h in hour_of]
+    else:
+        found = [_key_at(keys.filter(in_hour[h[0]]), h[1]) if h else None for h in hour_of]
 
     return usable_transactions(tx).withColumns(
-        {
-            "split": F.when(_before(key_at(n_train)), F.lit("train")).otherwise(F.lit("drift")),
-            "in_ci": _before(key_at(math.floor(n_train * float(ci_fraction)))),
-        }
+        {"split": F.when(_before(found[0]), F.lit("train")).otherwise(F.lit("drift")), "in_ci": _before(found[1])}
     )
 
 
+def _range_of(counts: list[tuple[int, int]], position: int) -> tuple[int, int, int] | None:
+    """The hour that holds a position, the place within it, and its rows; None beyond the last row."""
+    for hour, count in counts:
+        if position < count:
+            return hour, position, count
+        position -= count
+    return None
+
+
+def _in_hour(hour: int) -> Column:
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)
+    first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (start, start + dt.timedelta(hours=1)))
+    return (F.col("TX_DATETIME") >= first) & (F.col("TX_DATETIME") < last)
+
+
 def assign_splits(ordered: DataFrame, drift_ratio: float = DRIFT_RATIO, ci_fraction: float = CI_FRACTION) -> DataFrame:
     """Add ``split`` ('train' or 'drift') and ``in_ci`` from the row position.
 

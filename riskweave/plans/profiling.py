@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from riskweave.context import new_work_path
 from riskweave.functions.calendar import FEATURES
-from riskweave.operators.drift import exact_quantiles, for_every_feature, full_bins, histogram as bin_counts, long_values, profile, train_baseline
+from riskweave.operators.drift import (
+    for_every_feature,
+    full_bins,
+    histogram as bin_counts,
+    long_values,
+    profile,
+    profile_of_counts,
+    quantiles_of_counts,
+    train_baseline,
+    value_counts,
+)
 from riskweave.operators.splits import feature_rows, usable_transactions
 from riskweave.functions.calendar import with_calendar
 from riskweave.plans.preparation import SPLIT_FEATURES_CTE, split_transactions
@@ -24,8 +34,8 @@ def split_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and exact p10/p50/p90 per feature in the train and drift splits."""
-    values = split_values(spark, data_dir)
-    prof = profile(values, ["split"]).join(exact_quantiles(values, ["split"]), ["split", "feature"], "left")
+    counted = value_counts(split_values(spark, data_dir), ["split"])
+    prof = profile_of_counts(counted, ["split"]).join(quantiles_of_counts(counted, ["split"]), ["split", "feature"], "left")
     names = spark.range(1).select(
         F.explode(F.array(F.lit("train"), F.lit("drift"))).alias("split"), F.array(*[F.lit(f) for f in FEATURES]).alias("_f")
     )
@@ -52,8 +62,8 @@ def train_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the train split and store one baseline row per feature; return the stored rows."""
-    values = train_values(spark, data_dir)
-    baseline = for_every_feature(train_baseline(values).join(exact_quantiles(values), "feature", "left"))
+    counted = value_counts(train_values(spark, data_dir))
+    baseline = for_every_feature(train_baseline(counted, counted=True).join(quantiles_of_counts(counted), "feature", "left"))
     out = out_dir or new_work_path(spark, "baseline")
     save_baseline(baseline, out)
     return load_baselines(spark, out).select("feature", "n", "mean", "std", "quantiles", "bins", "counts")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.context import new_work_path
-from riskweave.context import shared_dir
+from riskweave.context import new_work_path, shared_dir, written
 from riskweave.functions.calendar import FEATURES
 from riskweave.functions.request_body import validate
 from riskweave.operators.drift import histogram, long_values, psi_from_counts
@@ -25,9 +24,9 @@ def validate_requests(spark: SparkSession, data_dir: str, rejected_dir: str | No
     """Every request with ``valid``, its reason codes and the typed fields.
 
     Invalid requests are also written with their errors, to ``rejected_dir`` or
-    else to a new folder under the shared one.
+    else to a new folder under the shared one.  Every body is parsed once.
     """
-    checked = checked_requests(spark, data_dir)
+    checked = written(checked_requests(spark, data_dir), "checked-requests")
     rejected_dir = rejected_dir or f"{new_work_path(spark, 'rejected-requests')}/requests"
     checked.filter(~F.col("valid")).write.mode("overwrite").parquet(rejected_dir)
     return checked.select("request_id", "received_at", "valid", "errors", *FEATURES)
