@@ -98,6 +98,15 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple
     return weigh(pull, seen), -bias_pull / (1 + np.sqrt(bias_seen))
 
 
+def _with_feature(rows: list[tuple[np.ndarray, np.ndarray]], feature: int, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows with one more feature each, as views of two arrays that are given back to the system when done."""
+    ends = np.cumsum([0, *(len(f) + 1 for f, _ in rows)]).tolist()
+    features, rates = np.full(ends[-1], feature, np.int32), np.empty(ends[-1], np.float32)
+    for (own, held), value, begin, end in zip(rows, values, ends, ends[1:]):
+        features[begin : end - 1], rates[begin : end - 1], rates[end - 1] = own, held, value
+    return [(features[a:b], rates[a:b]) for a, b in zip(ends, ends[1:])]
+
+
 def _scores(rows: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, bias: float) -> np.ndarray:
     weights = np.append(weights, np.zeros(1))
     return np.array([weights[np.minimum(f, len(weights) - 1)] @ v + bias for f, v in rows])
@@ -160,9 +169,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
             earlier[: len(tail)] = tail
             chain.append(Link(category, words, weights[words], earlier, bias, _cut(held_out, wanted)))
         if number + 1 < len(categories):
-            for i, chance in enumerate(_probability(held_out)):  # in place and in narrow types, as these rows are most of the memory used here
-                features, rates = rows[i]
-                rows[i] = np.append(features, np.int32((1 << FEATURE_BITS) + number)), np.append(rates, np.float32(chance))
+            rows = _with_feature(rows, (1 << FEATURE_BITS) + number, _probability(held_out))
     return chain
 
 
