@@ -132,3 +132,13 @@ def test_repaired_turns(spark):
     turns = spark.createDataFrame([(1, 3, "user", "One."), (1, 5, "user", "Two."), (1, 6, "user", "Three.")], "conv_id long, turn long, role string, text string")
     found = conversation_repair.repair_conversations(turns).filter("role is not null").orderBy("step").select("edit", "role", "text").collect()
     assert list(map(tuple, found)) == [("K", "user", "One."), ("I", "assistant", ""), ("K", "user", "Two."), ("R", "assistant", "Three.")]
+
+
+def test_filtering_stages_keep_columns_with_clashing_names(spark):
+    from riskweave.llm import exact_dedup, simhash
+
+    rows = [(1, "one two three.", 7, "a"), (2, "one two  three.", 8, "b"), (None, "something else entirely", 9, "c"), (None, None, 9, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key long, row_file string")
+    for stage in (exact_dedup.keep_one_per_text, simhash.keep_one_per_component):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r["row_file"] for r in kept.collect()) == (["b", "c", "d"] if stage is exact_dedup.keep_one_per_text else ["a", "c", "d"])
