@@ -62,7 +62,7 @@ def chronological_order(tx: DataFrame) -> DataFrame:
     return with_position(usable_transactions(tx), TIME_ORDER, out="pos", total_col="n_usable", size_from=tx)
 
 
-def _clock(moment: Column) -> Column:
+def clock(moment: Column) -> Column:
     """Microseconds since 1970 of a time without zone, whatever the session's zone is."""
     whole = F.datediff(F.to_date(moment), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(moment) * 3600 + F.minute(moment) * 60
     return whole * 1_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")
@@ -75,7 +75,7 @@ def _key_at(keys: DataFrame, position: int) -> Row:
     range that holds the position is looked at again, until it is short enough to sort.
     """
     n = keys.count()
-    for value in (_clock(F.col("TX_DATETIME")), F.col("TRANSACTION_ID")):
+    for value in (clock(F.col("TX_DATETIME")), F.col("TRANSACTION_ID")):
         while n > MOST_SORTED:
             low, high = keys.agg(F.min(value), F.max(value)).first()
             if low == high:
@@ -104,7 +104,7 @@ def split_by_time(tx: DataFrame, drift_ratio: float = DRIFT_RATIO, ci_fraction:
     No row is numbered: the keys of the first drift row and of the first row after
     the CI subset are found by counting, and every row is compared with them.
     """
-    hours = F.floor(_clock(F.col("TX_DATETIME")) / F.lit(3_600_000_000))
+    hours = F.floor(clock(F.col("TX_DATETIME")) / F.lit(3_600_000_000))
     keys = tx.filter(_usable_condition()).select(*TIME_ORDER).distinct()
     # One row per hour of the history: its length is bounded by the calendar, not by the number of transactions.
     counts = sorted(tuple(r) for r in keys.groupBy(hours.alias("hour")).count().collect())

@@ -41,6 +41,9 @@ JOBS = [
     ("evaluation", "best_trial"),
     ("evaluation", "run_test_report"),
     ("evaluation", "best_run_per_preset"),
+    ("investigation", "history_features"),
+    ("investigation", "point_of_compromise"),
+    ("investigation", "daily_review_queue"),
 ]
 
 
