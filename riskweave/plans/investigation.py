@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.context import broadcast_if_small, written
-from riskweave.operators.history import DAY, between, totals_before
+from riskweave.operators.history import DAY, between, with_totals_before
 from riskweave.operators.splits import clock, usable_transactions
 from riskweave.plans.evaluation import scored_outputs
 from riskweave.sources.tables import load_table
@@ -29,27 +29,25 @@ def with_history(payments: DataFrame) -> DataFrame:
     that end a week earlier, when labels are known.  Amounts are added up as decimals, so
     that one huge amount does not blur the means after it; an amount of 10^18 or more fails.
     """
-    payments = payments.withColumn("_at", clock(F.col("TX_DATETIME")))
+    columns = payments.columns
     amount = F.when(~F.isnan("TX_AMOUNT"), F.col("TX_AMOUNT")).cast("decimal(28,10)")
-    events = payments.select(
-        "CUSTOMER_ID", "TERMINAL_ID", "_at", F.lit(1).alias("n"), amount.alias("amount"),
-        amount.isNotNull().cast("int").alias("n_amount"), (F.col("TX_FRAUD") == 1).cast("int").alias("fraud"),
-    )
-    known = LABEL_DELAY * DAY
-    spending = totals_before(events, "CUSTOMER_ID", "_at", ["n", "n_amount", "amount"], [0, *[d * DAY for d in SPANS]])
-    frauds = totals_before(events, "TERMINAL_ID", "_at", ["n", "fraud"], [known, *[known + d * DAY for d in SPANS]])
-
-    customer, terminal = {}, {}
+    events = payments.withColumns({
+        "_at": clock(F.col("TX_DATETIME")), "_n": F.lit(1), "_amount": amount,
+        "_n_amount": amount.isNotNull().cast("int"), "_fraud": (F.col("TX_FRAUD") == 1).cast("int"),
+    })
+    customer, terminal, known = {}, {}, LABEL_DELAY * DAY
     for d in SPANS:
-        paid = between("n_amount", d * DAY, 0)
-        customer[f"customer_n_{d}d"] = between("n", d * DAY, 0)
-        customer[f"customer_amount_{d}d"] = F.when(paid > 0, between("amount", d * DAY, 0).cast("double") / paid)
-        seen = between("n", known + d * DAY, known)
+        paid = between("_n_amount", d * DAY, 0)
+        customer[f"customer_n_{d}d"] = between("_n", d * DAY, 0)
+        customer[f"customer_amount_{d}d"] = F.when(paid > 0, between("_amount", d * DAY, 0).cast("double") / paid)
+        seen = between("_n", known + d * DAY, known)
         terminal[f"terminal_n_{d}d"] = seen
-        terminal[f"terminal_fraud_{d}d"] = F.when(seen > 0, between("fraud", known + d * DAY, known) / seen)
-    spending = spending.select("CUSTOMER_ID", "_at", *[c.alias(name) for name, c in customer.items()])
-    frauds = frauds.select("TERMINAL_ID", "_at", *[c.alias(name) for name, c in terminal.items()])
-    return payments.join(spending, ["CUSTOMER_ID", "_at"], "left").join(frauds, ["TERMINAL_ID", "_at"], "left").drop("_at")
+        terminal[f"terminal_fraud_{d}d"] = F.when(seen > 0, between("_fraud", known + d * DAY, known) / seen)
+
+    rows = with_totals_before(events, events, "CUSTOMER_ID", "_at", ["_n", "_n_amount", "_amount"], [0, *[d * DAY for d in SPANS]])
+    rows = rows.select(*events.columns, *[c.alias(name) for name, c in customer.items()])
+    rows = with_totals_before(rows, events, "TERMINAL_ID", "_at", ["_n", "_fraud"], [known, *[known + d * DAY for d in SPANS]])
+    return rows.select(*columns, *customer, *[c.alias(name) for name, c in terminal.items()])
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.calendar import FEATURES
 from riskweave.models import training as tr
+from riskweave.operators import history
 from riskweave.operators.calibration import calibrate, fit_calibration
 from riskweave.plans.explanation import calibrate_probabilities, contributions
 from riskweave.plans.investigation import HISTORY_COLUMNS, history_features, point_of_compromise, with_history
@@ -51,6 +52,26 @@ def test_history_has_exact_edges_and_survives_huge_amounts(spark):
     assert found[2]["customer_n_30d"] == 0 and found[2]["customer_amount_30d"] is None
 
 
+def test_history_moves_each_payment_once_per_key(spark, capsys):
+    with_history(_payments(spark, [(1, NOON, 5, 8, 3.0, 0)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 and "Generate" not in plan
+
+
+def test_busy_keys_have_the_same_history(spark, monkeypatch):
+    pick = random.Random(4)
+    rows = [
+        (i, NOON + dt.timedelta(hours=pick.randrange(1500), seconds=pick.randrange(2)), pick.choice([None, 1, 1, 1, 2, 3]), pick.choice([None, 7, 7, 8]),
+         float(pick.randrange(50)), int(pick.random() < 0.3))
+        for i in range(300)
+    ]
+    payments = _payments(spark, rows)
+    plain = sorted(with_history(payments).select("TRANSACTION_ID", *HISTORY_COLUMNS).collect())
+    monkeypatch.setattr(history, "MOST_OF_KEY", 100)
+    assert sorted(with_history(payments).select("TRANSACTION_ID", *HISTORY_COLUMNS).collect()) == plain
+    assert len(plain) == 300
+
+
 def test_exposure_ends_at_the_first_fraud(spark, tmp_path):
     day, second = dt.timedelta(days=1), dt.timedelta(seconds=1)
     rows = [
