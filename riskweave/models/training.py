@@ -34,6 +34,8 @@ LABEL = "TX_FRAUD"
 WEIGHT = "_weight"
 
 ROWS_PER_PART = 50_000  # rows of a fit in one partition
+TREE_PARTS = 24  # partitions of a fit of trees, which has hundreds of short jobs, until each holds MOST_PER_PART rows
+MOST_PER_PART = 1_000_000
 BATCH_ROWS = 64  # rows of one update of the perceptron
 MOST_SCALED = 8.0  # scaled values beyond this count as this in training; hidden units are saturated there
 
@@ -81,7 +83,16 @@ def boosted_trees(params: dict, seed: int = SEED) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gbt])
 
 
-def in_fixed_order(rows: DataFrame) -> DataFrame:
+def tree_parts(n_rows: int) -> int:
+    """Partitions for fitting trees.
+
+    Every level of every tree is a job with two tasks per partition, so many small
+    partitions cost more than the rows in them.
+    """
+    return max(min(n_rows // ROWS_PER_PART + 1, TREE_PARTS), n_rows // MOST_PER_PART + 1)
+
+
+def in_fixed_order(rows: DataFrame, parts: Callable[[int], int] = lambda n_rows: n_rows // ROWS_PER_PART + 1) -> DataFrame:
     """The same rows, dealt and sorted by their own values, so that a fit depends on nothing else.
 
     Row sampling and mini-batches follow the partitions; their number here depends
@@ -89,7 +100,7 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     """
     shared_dir(rows.sparkSession)
     place = F.xxhash64(*FEATURES, LABEL)
-    return rows.repartition(rows.count() // ROWS_PER_PART + 1, place).sortWithinPartitions(place, *FEATURES, LABEL).checkpoint()
+    return rows.repartition(parts(rows.count()), place).sortWithinPartitions(place, *FEATURES, LABEL).checkpoint()
 
 
 def _layer_views(flat: np.ndarray, layers: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -213,10 +224,10 @@ def fit_neural(
 
 def fit(kind: str, params: dict, rows: DataFrame, scale_pos_weight: float | None = None, seed: int = SEED) -> PipelineModel:
     """Fit a pipeline on rows with the seven features and the label."""
-    data = _labelled(in_fixed_order(rows.select(*FEATURES, LABEL)))
+    rows = rows.select(*FEATURES, LABEL)
     if kind == "boosted_trees":
-        return boosted_trees(params, seed).fit(weighted(data, scale_pos_weight))
-    return fit_neural(params, data, seed)[0]
+        return boosted_trees(params, seed).fit(weighted(_labelled(in_fixed_order(rows, tree_parts)), scale_pos_weight))
+    return fit_neural(params, _labelled(in_fixed_order(rows)), seed)[0]
 
 
 def probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -38,6 +38,10 @@ def test_weights_of_the_best_pass_are_kept(spark, monkeypatch):
     assert roc_auc(tr.probabilities(model, rows, ["TX_FRAUD"]), []).first()["auc"] == kept[0]["auc"]
 
 
+def test_large_tree_fits_have_few_partitions_of_bounded_size():
+    assert [tr.tree_parts(n) for n in (0, 60_000, 12_000_000, 30_000_000)] == [1, 2, 24, 31]
+
+
 def test_one_numbering_shuffles_every_feature(spark):
     rows = _rows(spark, 60)
     before = {r["TRANSACTION_ID"]: r for r in rows.collect()}
