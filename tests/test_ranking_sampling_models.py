@@ -153,6 +153,27 @@ def test_boosted_trees_learn_the_amount_signal(spark):
     assert roc_auc(tr.probabilities(model, held, ["TX_FRAUD"])).first()["auc"] > 0.9
 
 
+def test_trees_on_few_rows_take_few_jobs_and_match_mllib(spark):
+    train, held = _training_frame(spark), _training_frame(spark, 600, seed=9)
+    params = dict(tr.TREE_DEFAULTS, n_estimators=20, subsample=1.0, colsample_bytree=1.0)
+    spark.sparkContext.setJobGroup("few rows", "trees")
+    try:
+        model = tr.fit("boosted_trees", params, train, scale_pos_weight=9.0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few rows")
+    assert 0 < len(jobs) < 60  # MLlib starts one for every level of the 20 trees
+
+    again = tr.fit("boosted_trees", params, train.repartition(7), scale_pos_weight=9.0)
+    plain = tr.boosted_trees(params).fit(tr.weighted(tr._labelled(train), 9.0))
+    scores = [
+        {r["TRANSACTION_ID"]: r["fraud_probability"] for r in tr.probabilities(m, held, ["TRANSACTION_ID"]).collect()}
+        for m in (model, again, plain)
+    ]
+    assert scores[0] == scores[1]
+    assert sum(abs(scores[0][i] - scores[2][i]) for i in scores[0]) / len(scores[0]) < 0.02
+
+
 def test_neural_is_repeatable(spark):
     train = _training_frame(spark, 600)
     params = dict(tr.NEURAL_DEFAULTS, max_iter=3)
