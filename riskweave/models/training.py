@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import RobustScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, RobustScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,7 @@ ROWS_PER_PART = 50_000  # rows of a fit in one partition
 TREE_PARTS = 24  # partitions of a fit of trees by MLlib, which has hundreds of short jobs, until each holds MOST_PER_PART rows
 MOST_PER_PART = 1_000_000
 CUT_ROWS = 1 << 16  # about so many different rows give the thresholds that trees may split at
+LEAST_SHARES = 100_000  # no row of a large fit stands for more than this part of all
 BATCH_ROWS = 64  # rows of one update of the perceptron
 MOST_SCALED = 8.0  # scaled values beyond this count as this in training; hidden units are saturated there
 
@@ -95,15 +96,64 @@ def tree_parts(n_rows: int) -> int:
     return max(min(n_rows // ROWS_PER_PART + 1, TREE_PARTS), n_rows // MOST_PER_PART + 1)
 
 
-def in_fixed_order(rows: DataFrame, parts: Callable[[int], int] = lambda n_rows: n_rows // ROWS_PER_PART + 1) -> DataFrame:
+def in_fixed_order(
+    rows: DataFrame, parts: Callable[[int], int] = lambda n_rows: n_rows // ROWS_PER_PART + 1, values: list[str] = [*FEATURES, LABEL]
+) -> DataFrame:
     """The same rows, dealt and sorted by their own values, so that a fit depends on nothing else.
 
     Row sampling and mini-batches follow the partitions; their number here depends
     only on the number of rows, not on the session's settings.
     """
     shared_dir(rows.sparkSession)
-    place = F.xxhash64(*FEATURES, LABEL)
-    return rows.repartition(parts(rows.count()), place).sortWithinPartitions(place, *FEATURES, LABEL).checkpoint()
+    place = F.xxhash64(*values)
+    return rows.repartition(parts(rows.count()), place).sortWithinPartitions(place, *values).checkpoint()
+
+
+def _usable_or_fail(n_rows: int, unusable: int) -> None:
+    if not n_rows or unusable:
+        raise ValueError("trees are fitted on one or more rows, all with a label and every feature")
+
+
+def _unusable() -> Column:
+    return F.count_if(~all_features_usable() | F.col(LABEL).isNull()).alias("unusable")
+
+
+def _cuts(some: DataFrame) -> list[np.ndarray]:
+    """The thresholds that trees may split each feature at, from different rows with their number of copies."""
+    each = F.inline(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(f).cast("double").alias("value")) for i, f in enumerate(FEATURES)]))
+    found = some.select("copies", each).groupBy("feature").applyInPandas(boosting.cuts_of, "feature int, cuts array<double>")
+    return [np.array(r["cuts"]) for r in sorted(found.collect())]  # at most 255 thresholds a feature
+
+
+def alike_rows(rows: DataFrame, least_rows: int = 1) -> tuple[Bucketizer, DataFrame]:
+    """The ranges of values that trees tell apart, and ``rows`` with one row for all that fall into the same ranges.
+
+    ``share`` is the number of rows that a row stands for.  Their number is bounded by the
+    ranges, and five of seven features are parts of the time, so it grows more slowly than
+    the rows.  A group is dealt over several rows where nodes need ``least_rows`` rows, and
+    where it is so large that row sampling would take or leave much at once.
+    """
+    place = F.xxhash64(*FEATURES)
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(place).alias("different"), _unusable()).first()
+    _usable_or_fail(size["n"], size["unusable"])
+    some = rows.filter(F.pmod(place, F.lit(max(1, size["different"] // CUT_ROWS))) == 0)
+    cuts = [np.unique(c[np.isfinite(c)]) for c in _cuts(some.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("copies")))]
+    ranges = Bucketizer(
+        splitsArray=[[-np.inf, *(c.tolist() or [0.0]), np.inf] for c in cuts], inputCols=FEATURES, outputCols=[f"_range_{f}" for f in FEATURES]
+    )
+    alike = ranges.transform(rows).groupBy(LABEL, *ranges.getOutputCols()).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = F.least("copies", F.greatest(F.lit(least_rows), F.ceil(F.col("copies") * LEAST_SHARES / size["n"]))).cast("int")
+    return ranges, alike.select(LABEL, *ranges.getOutputCols(), (F.col("copies") / dealt).alias("share"), F.explode(F.sequence(F.lit(1), dealt))).drop("col")
+
+
+def _fit_many(params: dict, rows: DataFrame, scale_pos_weight: float | None, seed: int) -> PipelineModel:
+    """Boosted trees fitted by MLlib on one weighted row for all rows that no tree can tell apart."""
+    ranges, alike = alike_rows(rows, int(params["min_child_weight"]))
+    assembler, gbt = boosted_trees(params, seed).getStages()
+    assembler.setInputCols(ranges.getOutputCols())
+    fixed = in_fixed_order(alike, tree_parts, alike.columns)
+    data = weighted(_labelled(fixed), scale_pos_weight).withColumn(WEIGHT, F.col(WEIGHT) * F.col("share"))
+    return PipelineModel([ranges, *Pipeline(stages=[assembler, gbt]).fit(data).stages])
 
 
 def fit_trees(params: dict, rows: DataFrame, scale_pos_weight: float | None = None, seed: int = SEED) -> PipelineModel:
@@ -113,24 +163,17 @@ def fit_trees(params: dict, rows: DataFrame, scale_pos_weight: float | None = No
     :mod:`riskweave.models.boosting`; MLlib fits more, with a job for every level of every tree.
     """
     if rows.count() > MOST_PER_PART:
-        return boosted_trees(params, seed).fit(weighted(_labelled(in_fixed_order(rows, tree_parts)), scale_pos_weight))
+        return _fit_many(params, rows, scale_pos_weight, seed)
     ship_package(rows.sparkSession)
     shared_dir(rows.sparkSession)
     values = [F.col(f).cast("double").alias(f) for f in FEATURES]
-    alike = rows.groupBy(F.col(LABEL).cast("int").alias("label"), *values).agg(F.count(F.lit(1)).alias("copies"))
-    alike = alike.select(F.xxhash64("label", *FEATURES).alias("key"), "copies", "label", *FEATURES).checkpoint()
-    size = alike.agg(
-        F.count(F.lit(1)).alias("different"), F.sum("copies").alias("n"),
-        F.count_if(~all_features_usable() | F.col("label").isNull()).alias("unusable"),
-    ).first()
-    if not size["n"] or size["unusable"]:
-        raise ValueError("trees are fitted on one or more rows, all with a label and every feature")
-    some = alike.filter(F.pmod("key", F.lit(max(1, size["different"] // CUT_ROWS))) == 0)
-    each = F.inline(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(f).alias("value")) for i, f in enumerate(FEATURES)]))
-    found = some.select("copies", each).groupBy("feature").applyInPandas(boosting.cuts_of, "feature int, cuts array<double>")
-    cuts = [np.array(r["cuts"]) for r in sorted(found.collect())]  # at most 255 thresholds a feature
+    alike = rows.groupBy(F.col(LABEL).cast("int").alias(LABEL), *values).agg(F.count(F.lit(1)).alias("copies"))
+    alike = alike.select(F.xxhash64(LABEL, *FEATURES).alias("key"), "copies", LABEL, *FEATURES).checkpoint()
+    size = alike.agg(F.count(F.lit(1)).alias("different"), F.sum("copies").alias("n"), _unusable()).first()
+    _usable_or_fail(size["n"], size["unusable"])
+    cuts = _cuts(alike.filter(F.pmod("key", F.lit(max(1, size["different"] // CUT_ROWS))) == 0))
     grow = boosting.tree_grower(params, cuts, float(scale_pos_weight or 1.0), size["n"], seed)
-    nodes = alike.select("key", "copies", "label", *FEATURES).repartition(1).mapInPandas(grow, boosting.NODES_SCHEMA)
+    nodes = alike.select("key", "copies", F.col(LABEL).alias("label"), *FEATURES).repartition(1).mapInPandas(grow, boosting.NODES_SCHEMA)
     return _as_mllib(params, nodes, seed)
 
 

@@ -165,8 +165,7 @@ def split_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataF
     model = _fit_trees(training_parts(spark, data_dir))
     path = new_work_path(spark, "tree-model")
     model.write().overwrite().save(path)
-    gbt_uid = model.stages[1].uid
-    nodes = spark.read.parquet(f"{path}/stages/1_{gbt_uid}/data")
+    nodes = spark.read.parquet(f"{path}/stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data")
     internal = nodes.filter(F.col("nodeData.leftChild") >= 0).select(
         F.col("nodeData.split.featureIndex").alias("idx"), F.col("nodeData.gain").alias("gain")
     )

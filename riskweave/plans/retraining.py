@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +41,19 @@ def retraining_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, tuple[PipelineModel, DataFrame, DataFrame]]]:
     """The latest rows, and by name each model with its fitted rows and its scores of the latest ones."""
     rows = written(retraining_rows(spark, data_dir).select("period", "TX_FRAUD", *FEATURES), "retraining-rows")
-    latest, found = rows.filter(F.col("period") == "latest"), {}
-    for name, periods in (("current", ["train"]), ("retrained", ["train", "recent"])):
+    latest = rows.filter(F.col("period") == "latest")
+
+    def fitted_model(name: str, periods: list[str]) -> tuple[PipelineModel, DataFrame, DataFrame]:
         fitted = rows.filter(F.col("period").isin(periods))
         weight = class_weight(fitted).first()
         if not weight["n_pos"] or not weight["n_neg"]:
             raise ValueError(f"the rows to fit the {name} model on lack a class")
         model = tr.fit("boosted_trees", tr.TREE_DEFAULTS, fitted, weight["scale_pos_weight"])
-        found[name] = model, fitted, written(tr.probabilities(model, latest, ["TX_FRAUD"]), f"{name}-scores")
-    return latest, found
+        return model, fitted, written(tr.probabilities(model, latest, ["TX_FRAUD"]), f"{name}-scores")
+
+    periods = {"current": ["train"], "retrained": ["train", "recent"]}
+    with ThreadPoolExecutor(max_workers=len(periods)) as pool:  # fits have many short jobs that leave cores free
+        return latest, dict(zip(periods, pool.map(fitted_model, periods, periods.values())))
 
 
 def retrain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -295,3 +295,23 @@ def test_sample_holds_the_lowest_hashes_of_each_class(spark, monkeypatch, most_s
 def test_class_weight_follows_from_class_counts(spark, sf001):
     fit = sampling.training_parts(spark, sf001).filter("part = 'fit'")
     assert tuple(sampling.class_weight(spark, sf001).first()) == tuple(class_weight(fit).first())
+
+
+def test_large_fits_see_rows_that_trees_cannot_tell_apart_once(spark, monkeypatch):
+    train, held = _training_frame(spark, 3000), _training_frame(spark, 600, seed=9)
+    train = train.unionByName(train).unionByName(train.limit(1).crossJoin(spark.range(2000)).drop("id")).coalesce(2).cache()
+    monkeypatch.setattr(tr, "LEAST_SHARES", 1)
+    groups = tr.alike_rows(train)[1].agg(F.sum("share"), F.count("*")).first()
+    assert groups[0] == 8000 and groups[1] <= 3000
+    assert tr.alike_rows(train, least_rows=2)[1].count() == 2 * groups[1]
+    monkeypatch.setattr(tr, "LEAST_SHARES", 100)
+    assert tr.alike_rows(train)[1].agg(F.max("share")).first()[0] <= 80
+
+    monkeypatch.setattr(tr, "MOST_PER_PART", 1000)
+    params = dict(tr.TREE_DEFAULTS, n_estimators=2, subsample=1.0, colsample_bytree=1.0)
+    model = tr.fit("boosted_trees", params, train, 9.0)
+    again = tr.fit("boosted_trees", params, train.repartition(7), 9.0)
+    plain = tr.boosted_trees(params).fit(tr.weighted(tr._labelled(train), 9.0))
+    scores = [{r["TRANSACTION_ID"]: r["fraud_probability"] for r in tr.probabilities(m, held, ["TRANSACTION_ID"]).collect()} for m in (model, again, plain)]
+    assert scores[0] == scores[1]
+    assert sum(abs(scores[0][i] - scores[2][i]) for i in scores[0]) / len(scores[0]) < 0.02
