@@ -106,7 +106,7 @@ class RankTable:
         ids = max(ranks.values()) + 1
         self.bits = ids.bit_length()
         room = 1 << (2 * sum(map(len, rows.values())) + ids).bit_length()
-        entries = np.full(room + ids, ids << self.bits, dtype=np.int64)
+        entries = np.zeros(room + ids, dtype=np.int64)
         free, offsets, tries = np.ones(room + ids, dtype=bool), np.zeros(ids, dtype=np.int64), np.random.default_rng(5)
         for left in sorted(rows, key=lambda i: (-len(rows[i]), i)):
             rights = np.fromiter(rows[left], np.int64)
@@ -114,7 +114,7 @@ class RankTable:
             while not free[rights + offset].all():
                 offset = int(tries.integers(room))
             free[rights + offset], offsets[left] = False, offset
-            entries[rights + offset] = (left << self.bits) + np.fromiter(rows[left].values(), np.int64)
+            entries[rights + offset] = ((left + 1) << self.bits) + np.fromiter(rows[left].values(), np.int64)
         self._entries, self._offsets = self._literal(entries, "array<bigint>"), self._literal(offsets, "array<int>")
 
     @staticmethod
@@ -123,7 +123,7 @@ class RankTable:
 
     def _merged(self, left: Column, right: Column) -> Column:
         """The merged id, or a number beyond all ids."""
-        return F.get(self._entries, F.get(self._offsets, left) + right).bitwiseXOR(F.shiftleft(left.cast("long"), self.bits))
+        return F.get(self._entries, F.get(self._offsets, left) + right).bitwiseXOR(F.shiftleft(left.cast("long") + 1, self.bits))
 
     def fold(self, ids: Column) -> Column:
         """Merge the neighbours with the lowest rank, leftmost first, until none merge."""

@@ -1,6 +1,7 @@
 """Each operator against a plain version of the same rule, on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from riskweave.llm import byte_bpe, decontamination, exact_dedup, simhash, substring_dedup, suffix_dedup, token_store, toxicity
 
@@ -152,6 +154,18 @@ def test_token_store(docs):
         assert ids == [token_store.token_at(block["levels"], block["continued"], block["ranks"], k) for k in range(len(ids))]
 
 
+def test_rank_table_is_short_in_plans(spark, capsys):
+    ranks = {bytes([i]): i for i in range(256)}
+    for pair in itertools.product(b"abcdefghijklmnopqrstuvwxyz", repeat=2):
+        ranks[bytes(pair)] = len(ranks)
+    ranks[b"!!"] = len(ranks)
+    words = spark.createDataFrame([([ranks[bytes([b])] for b in b"abc\0\0!!"],)], "pieces array<int>")
+    merged = words.select(byte_bpe.RankTable(ranks).fold(F.col("pieces")).alias("merged"))
+    assert merged.first()[0] == [ranks[b"ab"], ranks[b"c"], 0, 0, ranks[b"!!"]]
+    merged.explain()
+    assert len(capsys.readouterr().out) < 25_000
+
+
 def test_byte_bpe(docs):
     import tiktoken
 
