@@ -24,13 +24,18 @@ from pyspark.sql import functions as F
 from riskweave.context import ship_package, written
 from riskweave.llm.parts import dealt
 from riskweave.llm.text_arrays import RangeHash, spread, text_slices
-from riskweave.llm.word_table import WordTable
 
 #: The fold takes time in proportion to the square of a word's length; longer words are merged by the tokenizer library.
 MOST_FOLDED_BYTES = 64
-#: Distinct words that are sent to every executor at most, about 20 bytes each; beyond, each part of the corpus gets its own words.
+#: Distinct words that are sent to every executor at most, about 17 bytes each; beyond, each part of the corpus gets its own words.
 MOST_SENT_WORDS = 4_000_000
 
+#: Bytes of text or ids that are looked up at once, in a process that also holds the vocabulary.
+LOOK_UP_BYTES = 1 << 18
+#: Words are packed by the first bits of their hashes, which spread them evenly.
+RANGE_BITS = 6
+PACKED_SCHEMA = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("ends", pa.binary()), ("ids", pa.binary()), ("wide", pa.bool_())])
+
 ENCODED_SCHEMA = "doc_id long, ids binary, decoded binary"
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
@@ -149,20 +154,28 @@ class RankTable:
 
 
 class Vocabulary:
-    """Ids of distinct words; the packed rows are unfolded once in each process that uses them."""
+    """Ids of distinct words, as packed rows that each hold one range of word hashes, in ascending order.
+
+    The rows are looked up as they arrived; nothing is sorted or copied, since every
+    process that encodes texts holds all of them.
+    """
 
-    def __init__(self, rows: list[dict[str, bytes]]) -> None:
+    def __init__(self, rows: list[dict]) -> None:
         self._rows = rows
-        self._table: WordTable | None = None
 
-    def _words(self) -> WordTable:
-        if self._table is None:
-            self._table = WordTable()
-            hashes, counts = (np.frombuffer(b"".join(row[name] for row in self._rows), kind) for name, kind in (("hashes", "<u8"), ("counts", "<u4")))
-            ids = [np.frombuffer(row["ids"], "<u4" if row["wide"] else "<u2") for row in self._rows]
-            self._table.add(hashes, counts, np.concatenate([np.empty(0, np.uint16), *ids]))
-            self._rows = []
-        return self._table
+    def _ids_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ascending distinct words, and how many each word has."""
+        ids, counts, done = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], 0
+        for row in self._rows:
+            hashes = np.frombuffer(row["hashes"], "<u8")
+            until = int(np.searchsorted(words, hashes[-1], "right")) if len(hashes) else done
+            if until > done:
+                at, ends = np.searchsorted(hashes, words[done:until]), np.frombuffer(row["ends"], "<u4")
+                starts = ends[at].astype(np.int64)
+                counts.append(ends[at + 1] - starts)
+                ids.append(np.frombuffer(row["ids"], "<u4" if row["wide"] else "<u2")[spread(starts, counts[-1])].astype(np.uint32))
+                done = until
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and for each text the number of ids before it."""
@@ -170,8 +183,9 @@ class Vocabulary:
         if not len(starts):
             return np.empty(0, np.uint32), before
         words, which = np.unique(RangeHash.of_bytes(data).hashes(starts, np.append(starts[1:], len(data))), return_inverse=True)
-        ids, ends = self._words().ids_of(words, which)
-        return ids, ends[before]
+        ids, counts = self._ids_of(words)
+        each = counts[which]
+        return ids[spread((np.cumsum(counts) - counts)[which], each)], np.append(0, np.cumsum(each))[before]
 
 
 def _new_words(texts: pa.ChunkedArray | pa.Array, seen: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -217,22 +231,45 @@ def _byte_ids(ranks: dict[bytes, int]) -> np.ndarray:
     return np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
 
 
-def _packed(rows: pa.Table | pa.RecordBatch) -> dict:
-    """Words and ids of a batch as three byte strings; ids take two bytes where they can."""
-    hashes = [RangeHash.of_bytes(data).hashes(offsets[:-1], offsets[1:]) for _, data, offsets in text_slices(rows["word"])]
-    texts = rows["ids"].to_pylist()
-    ids = np.frombuffer(b"".join(texts), "<u4")
-    wide = bool(len(ids) and ids.max() > 0xFFFF)
+def _word_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    hashes = [RangeHash.of_bytes(data).hashes(offsets[:-1], offsets[1:]) for _, data, offsets in text_slices(words)]
+    return np.concatenate([np.empty(0, np.uint64), *hashes])
+
+
+def _packed(hashes: np.ndarray, ids: pa.ChunkedArray) -> dict:
+    """Word hashes in ascending order, where the ids of each word end, and all ids, as byte strings; ids take two bytes where they can."""
+    order = np.argsort(hashes)
+    texts = ids.take(pa.array(order)).to_pylist()
+    joined = np.frombuffer(b"".join(texts), "<u4")
+    wide = bool(len(joined) and joined.max() > 0xFFFF)
     return {
-        "hashes": np.concatenate([np.empty(0, np.uint64), *hashes]).astype("<u8").tobytes(),
-        "counts": np.array([len(i) // 4 for i in texts], dtype="<u4").tobytes(),
-        "ids": ids.astype("<u4" if wide else "<u2").tobytes(),
+        "hashes": hashes[order].astype("<u8").tobytes(),
+        "ends": np.append(0, np.cumsum([len(i) // 4 for i in texts])).astype("<u4").tobytes(),
+        "ids": joined.astype("<u4" if wide else "<u2").tobytes(),
         "wide": wide,
     }
 
 
+def packed_words(vocabulary: DataFrame) -> list[dict]:
+    """The rows of a :class:`Vocabulary` from a table of distinct words (word, ids); Spark sorts and packs each range of hashes by itself."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = _word_hashes(batch["word"])
+            ranges = pa.array((hashes >> np.uint64(64 - RANGE_BITS)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([ranges, pa.array(hashes.view(np.int64)), batch["ids"]], ["range", "hash", "ids"])
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{"range": key[0].as_py(), **_packed(rows["hash"].to_numpy().view(np.uint64), rows["ids"])}], PACKED_SCHEMA)
+
+    by_range = vocabulary.mapInArrow(hashed, "range int, hash long, ids binary").groupBy("range")
+    packed = by_range.applyInArrow(pack, "range int, hashes binary, ends binary, ids binary, wide boolean")
+    rows = sorted(packed.toLocalIterator(), key=lambda row: row["range"])
+    return [{name: row[name] if name == "wide" else bytes(row[name]) for name in ("hashes", "ends", "ids", "wide")} for row in rows]
+
+
 def _encoded(doc_ids: pa.Array, texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for row, data, offsets in text_slices(texts):
+    for row, data, offsets in text_slices(texts, LOOK_UP_BYTES):
         ids, before = vocabulary.encode(data, offsets)
         raw = ids.astype("<u4").tobytes()
         own = [raw[4 * a : 4 * b] for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
@@ -264,13 +301,7 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
     words = source.select("text").mapInArrow(list_words, "pieces array<int>").distinct()
     vocabulary = written(encode_words(words, ranks), "encoded-words")
     if vocabulary.count() <= most_sent:
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist([_packed(batch)])
-
-        rows = vocabulary.mapInArrow(pack, "hashes binary, counts binary, ids binary, wide boolean").toLocalIterator()
-        sent = spark.sparkContext.broadcast(Vocabulary([{name: value if name == "wide" else bytes(value) for name, value in row.asDict().items()} for row in rows]))
+        sent = spark.sparkContext.broadcast(Vocabulary(packed_words(vocabulary)))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -286,7 +317,7 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
         return pa.table({"part": pa.array([key[0].as_py()] * len(found), pa.int32()), "word": pa.array(found, pa.binary())})
 
     def look_up_part(rows: pa.Table, own: pa.Table) -> pa.Table:
-        encoded = _encoded(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), Vocabulary([_packed(own)]))
+        encoded = _encoded(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks(), Vocabulary([_packed(_word_hashes(own["word"]), own["ids"])]))
         schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
         return pa.Table.from_batches([batch for some in encoded for batch in joiner.decoded(some)], schema)
 
@@ -307,7 +338,7 @@ class PieceJoiner:
 
     def decoded(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The batch (doc_id, ids) with the column decoded."""
-        for row, data, offsets in text_slices(batch["ids"]):
+        for row, data, offsets in text_slices(batch["ids"], LOOK_UP_BYTES):
             ids = np.frombuffer(data.tobytes(), "<u4")
             counts = self._sizes[ids]
             raw = self._bytes[spread(self._places[ids], counts)].tobytes()

@@ -6,9 +6,11 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -180,6 +182,20 @@ def test_byte_bpe(docs):
         assert sorted((r[0], bytes(r[1]), bytes(r[2])) for r in byte_bpe.encode(docs, path, most_sent=sent).collect()) == want
 
 
+def test_looking_up_words_does_not_copy_the_vocabulary(spark):
+    words = spark.range(200_000).select(F.encode(F.concat(F.lit(" w"), F.col("id")), "utf-8").alias("word"), F.unhex(F.lit("07000000")).alias("ids"))
+    words = words.union(spark.createDataFrame([(b"few", struct.pack("<2I", 5, 70_000)), (b" words", struct.pack("<I", 9))], words.schema))
+    rows = byte_bpe.packed_words(words)
+    data, offsets = np.frombuffer(b"few wordsfew", np.uint8), np.array([0, 9, 9, 12])
+    byte_bpe.Vocabulary(rows).encode(data, offsets)  # tables of characters are made once
+    tracemalloc.start()
+    ids, before = byte_bpe.Vocabulary(rows).encode(data, offsets)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (ids.tolist(), before.tolist()) == ([5, 70_000, 9, 5, 70_000], [0, 3, 3, 5])
+    assert most < sum(len(row["hashes"]) for row in rows) / 4
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(5)
     calm = [f"{a}{b}" for a in ("mor", "lin", "tas", "ve", "gol") for b in ("an", "eth", "ilo", "ur", "ash")]
